@@ -36,6 +36,14 @@ from atlaspark.functions.payload import (
 from atlaspark.schema import COUNTRY_SCHEMA
 
 
+# The declared schema plus the column Spark fills with the text of a record
+# whose values do not all fit, and the options used to type records.
+TYPED_WITH_CORRUPT = T.StructType(
+    list(COUNTRY_SCHEMA.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())]
+)
+TYPING_OPTIONS = {**STRICT_JSON, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+
+
 def dedupe_responses(responses: DataFrame) -> DataFrame:
     """One row per ``response_id``; copies of a delivery are identical."""
     return responses.dropDuplicates(["response_id"])
