@@ -133,14 +133,59 @@ def _is_nested(dt: T.DataType) -> bool:
     return isinstance(dt, (T.StructType, T.ArrayType, T.MapType))
 
 
-def flatten_any(df: DataFrame, sep: str = "_", max_rounds: int = 64) -> DataFrame:
+def _item_builder(i: int, fields, item_types):
+    """Lambda for ``transform``: wrap an element of collection ``i``."""
+
+    def item(e: Column) -> Column:
+        return F.struct(
+            *[(e if j == i else F.lit(None).cast(t)).alias(fields[j].name) for j, t in enumerate(item_types)]
+        )
+
+    return item
+
+
+def _union_items(fields) -> Column:
+    """One array holding every element of every collection column of a row.
+
+    Each item is a struct with one member per collection; only the member of
+    the collection the element came from is set.  Map entries become
+    ``struct<key, value>`` members.
+    """
+    item_types = []
+    for f in fields:
+        if isinstance(f.dataType, T.ArrayType):
+            item_types.append(f.dataType.elementType)
+        else:
+            item_types.append(
+                T.StructType([T.StructField("key", f.dataType.keyType), T.StructField("value", f.dataType.valueType)])
+            )
+    parts = []
+    for i, f in enumerate(fields):
+        col = F.col(f"`{f.name}`")
+        elems = col if isinstance(f.dataType, T.ArrayType) else F.map_entries(col)
+
+        parts.append(
+            F.coalesce(
+                F.transform(elems, _item_builder(i, fields, item_types)),
+                F.array().cast(
+                    T.ArrayType(T.StructType([T.StructField(fields[j].name, t) for j, t in enumerate(item_types)]))
+                ),
+            )
+        )
+    return F.concat(*parts) if len(parts) > 1 else parts[0]
+
+
+def flatten_any(df: DataFrame, sep: str = "_", max_rounds: int = 64, product: bool = False) -> DataFrame:
     """Flatten any schema to leaf columns.
 
-    Each round lifts struct members to ``parent{sep}member`` columns, expands
-    every array (outer, so records are never lost) and turns every map into
-    ``parent{sep}key`` and ``parent{sep}value`` rows.  Rounds repeat until no
-    struct, map or array column remains.  Several arrays or maps in one record
-    multiply into their Cartesian product.
+    Each round lifts struct members to ``parent{sep}member`` columns and
+    expands the array and map columns (map entries give ``{sep}key`` and
+    ``{sep}value`` columns); rounds repeat until no struct, map or array
+    column remains.  By default a row is produced per element of each
+    collection, with the other collections' columns NULL, so a record yields
+    as many rows as it has collection elements (at least one).  With
+    ``product=True`` the collections of a row are expanded into their
+    Cartesian product instead, which multiplies rows quickly.
     """
     out = df
     for _ in range(max_rounds):
@@ -148,27 +193,41 @@ def flatten_any(df: DataFrame, sep: str = "_", max_rounds: int = 64) -> DataFram
         if not any(_is_nested(f.dataType) for f in fields):
             return out
         cols = []
-        expand = []
+        collections = []
         for f in fields:
-            name = f.name
-            c = F.col(f"`{name}`")
+            c = F.col(f"`{f.name}`")
             if isinstance(f.dataType, T.StructType):
                 for member in f.dataType.fields:
-                    cols.append(c.getField(member.name).alias(f"{name}{sep}{member.name}"))
+                    cols.append(c.getField(member.name).alias(f"{f.name}{sep}{member.name}"))
             elif isinstance(f.dataType, (T.ArrayType, T.MapType)):
-                expand.append(f)
-                cols.append(c)
+                collections.append(f)
             else:
                 cols.append(c)
-        out = out.select(*cols)
-        for f in expand:
-            name = f.name
-            rest = [F.col(f"`{x}`") for x in out.columns if x != name]
-            if isinstance(f.dataType, T.ArrayType):
-                out = out.select(*rest, F.explode_outer(F.col(f"`{name}`")).alias(name))
+        if not collections:
+            out = out.select(*cols)
+            continue
+        if product:
+            out = out.select(*cols, *[F.col(f"`{f.name}`") for f in collections])
+            for f in collections:
+                rest = [F.col(f"`{x}`") for x in out.columns if x != f.name]
+                if isinstance(f.dataType, T.ArrayType):
+                    out = out.select(*rest, F.explode_outer(F.col(f"`{f.name}`")).alias(f.name))
+                else:
+                    out = out.select(
+                        *rest,
+                        F.explode_outer(F.col(f"`{f.name}`")).alias(f"{f.name}{sep}key", f"{f.name}{sep}value"),
+                    )
+            continue
+        items = _union_items(collections)
+        staged = out.select(*cols, F.explode_outer(items).alias("__item"))
+        keep = [F.col(f"`{c}`") for c in staged.columns if c != "__item"]
+        members = []
+        for f in collections:
+            m = F.col("__item").getField(f.name)
+            if isinstance(f.dataType, T.MapType):
+                members.append(m.getField("key").alias(f"{f.name}{sep}key"))
+                members.append(m.getField("value").alias(f"{f.name}{sep}value"))
             else:
-                out = out.select(
-                    *rest,
-                    F.explode_outer(F.col(f"`{name}`")).alias(f"{name}{sep}key", f"{name}{sep}value"),
-                )
+                members.append(m.alias(f.name))
+        out = staged.select(*keep, *members)
     raise ValueError("schema nests deeper than max_rounds")
