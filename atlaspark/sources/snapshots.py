@@ -14,15 +14,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Full microsecond precision; Spark's default JSON timestamp format stops
+# at milliseconds.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 def write_json_snapshot(df: DataFrame, path: str) -> str:
     """Write ``df`` as JSON lines to a new folder; fail if it exists."""
-    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+    (
+        df.write.mode("errorifexists")
+        .option("ignoreNullFields", "false")
+        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
+        .option("timestampFormat", TIMESTAMP_FORMAT + "XXX")
+        .json(path)
+    )
     return path
 
 
 def read_json_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a JSON snapshot folder with an explicit schema."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    return (
+        spark.read.schema(schema)
+        .option("mode", "FAILFAST")
+        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
+        .option("timestampFormat", TIMESTAMP_FORMAT + "XXX")
+        .json(path)
+    )
 
 
 def write_partitioned(df: DataFrame, path: str, by: str, folder_col: str | None = None) -> str:
