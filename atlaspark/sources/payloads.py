@@ -79,20 +79,25 @@ def split_payloads(
     type is read from a variant view of the body).
     """
     keep = list(keep)
-    base = responses.where(status_ok(F.col("http_status"))).select(
-        *keep, array_elements(F.col("body")).alias("__elems"), F.col("body")
-    ).where(F.col("__elems").isNotNull())
+    elems = F.when(status_ok(F.col("http_status")), array_elements(F.col("body")))
+    # The outer expansion keeps Catalyst from inferring filters that would
+    # parse each body again; the rows it adds for unusable bodies have no
+    # position and are dropped after the generator.
     if objects_only:
-        exploded = base.select(*keep, F.posexplode("__elems").alias("position", out))
-        return exploded.where(is_json_object_text(F.col(out))).select(
+        staged = responses.select(*keep, elems.alias("__elems"))
+        exploded = staged.select(*keep, F.posexplode_outer("__elems").alias("position", out))
+        return exploded.where(F.col("position").isNotNull() & is_json_object_text(F.col(out))).select(
             *keep, F.col("position").cast("int").alias("position"), out
         )
+    base = responses.select(*keep, elems.alias("__elems"), F.col("body"))
     is_text = F.transform(
         F.from_json(F.col("body"), "array<variant>", STRICT_JSON),
         lambda v: F.schema_of_variant(v) == F.lit("STRING"),
     )
-    staged = base.select(*keep, "__elems", is_text.alias("__is_text"))
-    exploded = staged.select(*keep, F.posexplode("__elems").alias("position", "__e"), "__is_text")
+    staged = base.select(*keep, "__elems", F.when(F.col("__elems").isNotNull(), is_text).alias("__is_text"))
+    exploded = staged.select(
+        *keep, F.posexplode_outer("__elems").alias("position", "__e"), "__is_text"
+    ).where(F.col("position").isNotNull())
     string_elem = F.coalesce(
         F.element_at(F.col("__is_text"), F.col("position") + 1),
         # Without a variant view (e.g. duplicate keys elsewhere in the body),
