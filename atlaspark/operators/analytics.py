@@ -202,3 +202,32 @@ def dense_rank_desc(df: DataFrame, value: str, out: str = "rank", bucket_bits: i
     ).select(F.lit(None).cast(dtype).alias("__v"), F.col(out))
     all_ranks = ranks.unionByName(null_rank)
     return df.join(all_ranks, v.eqNullSafe(F.col("__v")), "inner").drop("__v")
+
+
+def sql_over_view(df: DataFrame, view: str, sql: str) -> DataFrame:
+    """Register ``df`` as the temporary view ``view`` (replacing any earlier
+    view of that name) and run ``sql``, which may name ``{view}``."""
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(sql.format(view=view))
+
+
+def select_rename(df: DataFrame, mapping) -> DataFrame:
+    """Pick, order and rename columns: ``mapping`` is a sequence of
+    ``(output name, input column or Column)`` pairs, or a dict of them."""
+    items = mapping.items() if isinstance(mapping, dict) else mapping
+    cols = []
+    for out, src in items:
+        col = src if isinstance(src, Column) else _c(src)
+        cols.append(col.alias(out))
+    return df.select(*cols)
+
+
+def json_encode(df: DataFrame, cols, out: str = "json", keep: Sequence[str] = ()) -> DataFrame:
+    """Serialise chosen columns of each row to one compact JSON text column.
+
+    ``cols`` is a sequence of ``(key, column)`` pairs (or column names); keys
+    keep their order and NULL values are written as ``null``.
+    """
+    pairs = [(c, c) if isinstance(c, str) else c for c in cols]
+    doc = F.struct(*[(src if isinstance(src, Column) else _c(src)).alias(key) for key, src in pairs])
+    return df.select(*_cols(keep), F.to_json(doc, {"ignoreNullFields": "false"}).alias(out))

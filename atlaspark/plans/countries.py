@@ -103,18 +103,21 @@ def flatten_any_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------- projections
 
 
+# Output name and source column of the renamed projection, in order.
+RENAMED_COLUMNS = [
+    ("record_id", "record_id"),
+    ("snapshot_at", "snapshot_at"),
+    ("code3", "cca3"),
+    ("code2", "cca2"),
+    ("numeric_code", "ccn3"),
+    ("un_member", "unMember"),
+    ("start_of_week", "startOfWeek"),
+    ("population", "population"),
+]
+
+
 def rename_country_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _countries(spark, tables_dir)
-    return df.select(
-        "record_id",
-        "snapshot_at",
-        F.col("cca3").alias("code3"),
-        F.col("cca2").alias("code2"),
-        F.col("ccn3").alias("numeric_code"),
-        F.col("unMember").alias("un_member"),
-        F.col("startOfWeek").alias("start_of_week"),
-        "population",
-    )
+    return A.select_rename(_countries(spark, tables_dir), RENAMED_COLUMNS)
 
 
 def country_struct_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,14 +195,9 @@ def translations_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_countries_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact JSON text of chosen fields; nulls written as ``null``."""
-    df = _countries(spark, tables_dir)
-    doc = F.struct(
-        F.col("cca3"),
-        F.col("name.common").alias("common_name"),
-        F.col("tld"),
-        F.col("population"),
-    )
-    return df.select("record_id", F.to_json(doc, {"ignoreNullFields": "false"}).alias("json"))
+    fields = [("cca3", "cca3"), ("common_name", F.col("name.common")), ("tld", "tld"),
+              ("population", "population")]
+    return A.json_encode(_countries(spark, tables_dir), fields, out="json", keep=["record_id"])
 
 
 def preview_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,8 +252,7 @@ ABOVE_50M_SQL = "SELECT DISTINCT common_name FROM {view} WHERE population > 5000
 def sql_view_above_50m(spark: SparkSession, tables_dir: str, view: str = "rest_countries") -> DataFrame:
     """Register the flat rows under ``view`` (replacing any earlier view of
     that name) and ask the question in SQL."""
-    flat_names(_countries(spark, tables_dir)).createOrReplaceTempView(view)
-    return spark.sql(ABOVE_50M_SQL.format(view=view))
+    return A.sql_over_view(flat_names(_countries(spark, tables_dir)), view, ABOVE_50M_SQL)
 
 
 def max_population(spark: SparkSession, tables_dir: str) -> DataFrame:

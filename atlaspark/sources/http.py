@@ -93,9 +93,16 @@ def fetch_urls(
     timeout: float = 10.0,
     allowed_schemes=("http", "https"),
     transport: Transport | None = None,
+    on_error: str = "keep",
 ) -> DataFrame:
     """Fetch ``url_col`` of every row; add ok, status, content_type, body,
-    error and elapsed_ms.  One output row per input row, in order."""
+    error and elapsed_ms.  One output row per input row, in order.
+
+    ``on_error='keep'`` returns failures as rows with ``error`` set;
+    ``on_error='raise'`` fails the task (and so the job) on the first one.
+    """
+    if on_error not in ("keep", "raise"):
+        raise ValueError("on_error must be 'keep' or 'raise'")
     schema = T.StructType(list(df.schema.fields) + RESULT_FIELDS)
     transport = transport or urllib_transport
     schemes = tuple(s.lower() for s in allowed_schemes)
@@ -105,6 +112,10 @@ def fetch_urls(
             for pdf in batches:
                 urls = pdf[url_col].tolist()
                 results = list(pool.map(lambda u: fetch_one(u, transport, timeout, schemes), urls))
+                if on_error == "raise":
+                    failed = [(u, r["error"]) for u, r in zip(urls, results) if not r["ok"]]
+                    if failed:
+                        raise RuntimeError(f"fetch failed for {failed[0][0]!r}: {failed[0][1]}")
                 out = pdf.copy()
                 for field in RESULT_FIELDS:
                     out[field.name] = [r[field.name] for r in results]

@@ -118,14 +118,23 @@ def apply_schema(
     schema: T.StructType = COUNTRY_SCHEMA,
     corrupt_col: str = "corrupt",
     require_object: bool = False,
+    mode: str = "PERMISSIVE",
 ) -> DataFrame:
     """Replace the JSON text column with the typed fields of ``schema``.
 
     Values that do not fit their type become NULL and set ``corrupt_col``.
     With ``require_object`` a text that is not exactly one JSON object gives
-    all fields NULL and ``corrupt`` true.
+    all fields NULL and ``corrupt`` true.  ``mode='FAILFAST'`` makes the job
+    fail on the first record that does not fit instead.
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
+    if mode.upper() == "FAILFAST":
+        parsed = F.from_json(F.col(text_col), schema, {**STRICT_JSON, "mode": "FAILFAST"})
+        others = [F.col(f"`{c}`") for c in df.columns if c != text_col]
+        return df.select(*others, parsed.alias("__rec")).select(
+            *others, *[F.col("__rec").getField(f.name).alias(f.name) for f in schema.fields],
+            F.lit(False).alias(corrupt_col),
+        )
     opts = {**STRICT_JSON, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
     parsed = F.from_json(F.col(text_col), with_corrupt, opts)
     others = [F.col(f"`{c}`") for c in df.columns if c != text_col]

@@ -125,3 +125,14 @@ def test_retry_rounds_until_success(spark, sf001, scratch):
             assert r.rounds == 1 and not r.ok
         else:
             assert r.ok and r.rounds == 2
+
+
+def test_fetch_raise_policy(spark):
+    def transport(url, timeout):
+        # Made-up server answering 500 to everything.
+        return 500, "text/html", "<html></html>"
+
+    df = spark.createDataFrame([(1, "https://api.example.invalid/x")], "url_index long, url string")
+    with pytest.raises(Exception):
+        fetch_urls(df, transport=transport, on_error="raise").collect()
+    assert fetch_urls(df, transport=transport).first().status == 500

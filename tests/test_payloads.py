@@ -148,3 +148,14 @@ def test_parse_snapshot_lines_matches_python(spark, odd):
         assert got[k].population == typed["population"]
         assert got[k].cca3 == typed["cca3"]
         assert got[k].continents == typed["continents"]
+
+
+def test_failfast_typing_raises(spark):
+    import pytest
+
+    # A made-up record whose population does not fit an int.
+    df = spark.createDataFrame([(1, '{"cca3":"AAA","population":"many"}')], "id int, text string")
+    with pytest.raises(Exception):
+        payloads.apply_schema(df, "text", mode="FAILFAST").collect()
+    ok = spark.createDataFrame([(1, '{"cca3":"AAA","population":5}')], "id int, text string")
+    assert payloads.apply_schema(ok, "text", mode="FAILFAST").first().population == 5
