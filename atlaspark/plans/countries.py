@@ -410,3 +410,47 @@ def population_change_per_country(spark: SparkSession, tables_dir: str) -> DataF
         (F.col("l.population").cast("bigint") - F.col("f.population").cast("bigint")).alias("change"),
         F.col("n").alias("n_snapshots"),
     )
+
+
+# ------------------------------------------------------- data quality
+
+
+def snapshot_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each country code's newest snapshot lags the newest snapshot
+    of the whole table, to spot territories the polls stopped refreshing.
+
+    One row per non-null cca3: ``last_snapshot_at``, ``n_snapshots`` and
+    ``hours_behind`` (hours from its last snapshot to the table's newest).
+    Per-code values are a map-side aggregate; the table's newest snapshot is
+    a scalar subquery evaluated once.
+    """
+    df = _countries(spark, tables_dir)
+    per = df.where(F.col("cca3").isNotNull()).groupBy("cca3").agg(
+        F.max("snapshot_at").alias("last_snapshot_at"), F.count(F.lit(1)).alias("n_snapshots")
+    )
+    newest = df.agg(F.max("snapshot_at")).scalar()
+    lag = (F.unix_micros(newest.cast("timestamp"))
+           - F.unix_micros(F.col("last_snapshot_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    return per.select("cca3", "last_snapshot_at", "n_snapshots", lag.alias("hours_behind"))
+
+
+def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of each country code's name: ``n_spellings`` distinct raw
+    ``name.common`` values and ``n_normalised`` distinct values after
+    normalisation (case, padding, Unicode composition ignored).  A code with
+    more spellings than normalised names carries dirty variants.
+
+    Distinct (cca3, name) pairs are formed first, so the normaliser only
+    sees distinct spellings.
+    """
+    pairs = (
+        _countries(spark, tables_dir)
+        .select("cca3", F.col("name.common").alias("name"))
+        .where(F.col("cca3").isNotNull() & F.col("name").isNotNull())
+        .distinct()
+    )
+    normed = pairs.select("cca3", "name", normalise_name(F.col("name")).alias("norm"))
+    return normed.groupBy("cca3").agg(
+        F.count(F.lit(1)).alias("n_spellings"),
+        F.count_distinct("norm").alias("n_normalised"),
+    )

@@ -200,3 +200,29 @@ def undeclared_record_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n_records"))
     by_lower = F.create_map(*[x for d in declared for x in (F.lit(d.lower()), F.lit(d))])
     return counts.select("key", "n_records", F.try_element_at(by_lower, F.lower("key")).alias("case_of"))
+
+
+def endpoint_failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per endpoint, the longest run of consecutive failed fetches (by
+    fetched_at, then response_id) and when it ended.
+
+    A fetch fails unless its status is 2xx and its body is one complete JSON
+    array; each response_id counts once.  Output: url_index, n_fetches,
+    n_failed, longest_failure_run, run_ended_at.
+    """
+    from atlaspark.operators.sequences import longest_runs
+
+    rows = _responses(spark, tables_dir).select(
+        "response_id",
+        "url_index",
+        "fetched_at",
+        (~usable(F.col("http_status"), F.col("body"))).alias("failed"),
+    ).dropDuplicates(["response_id"])
+    runs = longest_runs(rows, "url_index", ["fetched_at", "response_id"], "failed", "fetched_at")
+    return runs.select(
+        "url_index",
+        F.col("n_rows").alias("n_fetches"),
+        F.col("n_flagged").alias("n_failed"),
+        F.col("longest_run").alias("longest_failure_run"),
+        "run_ended_at",
+    )

@@ -168,3 +168,14 @@ def test_top_ranks_with_ties_and_nulls(spark):
     ]
     got3 = A.top_ranks(df, ["name"], "v", k=2).collect()
     assert sorted((r.name, r.rank) for r in got3) == [("a", 1), ("b", 1), ("c", 2)]
+
+
+def test_name_variants_matches_python(spark, odd):
+    rows = C._countries(spark, odd).select("cca3", "name.common").collect()
+    want = {}
+    for cca3, name in rows:
+        if cca3 is None or name is None:
+            continue
+        want.setdefault(cca3, set()).add(name)
+    got = {r.cca3: (r.n_spellings, r.n_normalised) for r in C.name_variants(spark, odd).collect()}
+    assert got == {k: (len(v), len({normalise(x) for x in v})) for k, v in want.items()}

@@ -47,6 +47,7 @@ JOBS = {
     "undeclared_record_keys": R.undeclared_record_keys,
     "responses_top_five": R.responses_top_five,
     "check_endpoint_urls": E.check_endpoint_urls,
+    "snapshot_freshness": C.snapshot_freshness,
 }
 
 
