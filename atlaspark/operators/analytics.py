@@ -163,10 +163,11 @@ def top_ranks_by(
     )
     cond = [_c(g).eqNullSafe(F.col(f"__g{i}")) for i, g in enumerate(group)]
     cond.append(_c(value).eqNullSafe(F.col("__v")))
-    rows = df.select(*_cols(group), *_cols(keys), _c(value)).distinct()
+    rows = df.select(*_cols(group), *_cols(keys), _c(value))
+    # Join first: only rows holding a ranked value survive to the distinct.
     return rows.join(renamed, cond, "inner").select(
         *_cols(group), *_cols(keys), _c(value), F.col(out)
-    )
+    ).distinct()
 
 
 def dense_rank_desc(df: DataFrame, value: str, out: str = "rank", bucket_bits: int = 16) -> DataFrame:

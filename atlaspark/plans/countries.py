@@ -385,12 +385,25 @@ def current_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _current_for_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current rows with only the fields the flat-table questions read, so
+    the latest-per-key aggregate buffers a few small values per key."""
+    df = _countries(spark, tables_dir).select(
+        "record_id", "snapshot_at", "cca3",
+        F.struct(F.col("name.common").alias("common")).alias("name"),
+        "population", "tld",
+        F.struct(F.col("idd.suffixes").alias("suffixes")).alias("idd"),
+        "capital", "timezones", "continents",
+    )
+    return current_countries_of(df)
+
+
 def current_countries_per_continent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return countries_per_continent_of(current_countries_of(_countries(spark, tables_dir)))
+    return countries_per_continent_of(_current_for_questions(spark, tables_dir))
 
 
 def current_top_five(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_five_of(current_countries_of(_countries(spark, tables_dir)))
+    return top_five_of(_current_for_questions(spark, tables_dir))
 
 
 def population_change_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
