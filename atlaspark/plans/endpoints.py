@@ -84,11 +84,11 @@ def fetch_checked(spark: SparkSession, checked: DataFrame, concurrency: int = 4,
     return fetched.unionByName(refused)
 
 
-def fetch_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fetch_endpoints(spark: SparkSession, tables_dir: str, transport=None) -> DataFrame:
     """Fetch every endpoint row (repeats kept, errors as rows), ordered by
     url_index."""
     checked = check_urls(tables.endpoints(spark, tables_dir))
-    return fetch_checked(spark, checked).orderBy("url_index")
+    return fetch_checked(spark, checked, transport=transport).orderBy("url_index")
 
 
 def records_of_fetches(fetched: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def records_of_fetches(fetched: DataFrame) -> DataFrame:
     return payloads.apply_schema(recs, "__rec")
 
 
-def fetch_count_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fetch_count_records(spark: SparkSession, tables_dir: str, transport=None) -> DataFrame:
     """Fetch all endpoints in parallel, type the returned records, count.
 
     Records are typed inside each fetched row (a ``transform`` over the body's
@@ -113,7 +113,7 @@ def fetch_count_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``n_urls``, ``n_fetched`` (responses received), ``n_records`` (typed
     records) and ``n_corrupt`` (records with values that do not fit).
     """
-    fetched = fetch_checked(spark, check_urls(tables.endpoints(spark, tables_dir)))
+    fetched = fetch_checked(spark, check_urls(tables.endpoints(spark, tables_dir)), transport=transport)
     status = F.when(F.col("ok"), F.coalesce(F.col("status"), F.lit(200))).otherwise(F.col("status"))
     elems = F.when(status_ok(status), array_elements(F.col("body")))
     objects = F.filter(elems, is_json_object_text)

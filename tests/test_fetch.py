@@ -136,3 +136,55 @@ def test_fetch_raise_policy(spark):
     with pytest.raises(Exception):
         fetch_urls(df, transport=transport, on_error="raise").collect()
     assert fetch_urls(df, transport=transport).first().status == 500
+
+
+def _body_server(spark, tables_dir):
+    """A made-up transport answering each endpoint URL with a stored 2xx
+    body of the fetch log (or 404 when none is stored)."""
+    from atlaspark.functions.urls import normalize_url
+    from atlaspark.sources.tables import read_table
+
+    ep = read_table(spark, tables_dir, "endpoints").select("url_index", normalize_url(F.col("url")).alias("u"))
+    resp = read_table(spark, tables_dir, "responses").where("http_status between 200 and 299 and body is not null")
+    pairs = ep.join(resp.select("url_index", "body"), "url_index").groupBy("u").agg(F.max("body").alias("body"))
+    served = {r.u: r.body for r in pairs.collect()}
+
+    def transport(url, timeout):
+        if url in served:
+            return 200, "application/json", served[url]
+        return 404, "application/json", '{"status":404}'
+
+    return transport, served
+
+
+def test_fetch_endpoints_one_row_per_endpoint(spark, sf001):
+    transport, _ = _body_server(spark, sf001)
+    got = E.fetch_endpoints(spark, sf001, transport=transport).collect()
+    checked = {r.url_index: r for r in E.check_endpoint_urls(spark, sf001).collect()}
+    assert sorted(r.url_index for r in got) == sorted(checked)
+    for r in got:
+        if not checked[r.url_index].allowed:
+            assert r.error == "url not allowed" and r.status is None
+
+
+def test_fetch_count_records_counts_typed_records(spark, sf001):
+    from tests.reference import convert, usable_body
+    from atlaspark.schema import COUNTRY_SCHEMA
+
+    transport, served = _body_server(spark, sf001)
+    got = E.fetch_count_records(spark, sf001, transport=transport).first()
+    checked = E.check_endpoint_urls(spark, sf001).collect()
+    n_records = n_corrupt = n_fetched = 0
+    for r in checked:
+        if not r.allowed:
+            continue
+        body = served.get(r.normalized)
+        if body is None:
+            continue
+        n_fetched += 1
+        for e in usable_body(200, body) or []:
+            if isinstance(e, dict):
+                n_records += 1
+                n_corrupt += convert(e, COUNTRY_SCHEMA)[1]
+    assert got.n_urls == len(checked)
+    assert (got.n_fetched, got.n_records, got.n_corrupt) == (n_fetched, n_records, n_corrupt)

@@ -159,3 +159,37 @@ def test_failfast_typing_raises(spark):
         payloads.apply_schema(df, "text", mode="FAILFAST").collect()
     ok = spark.createDataFrame([(1, '{"cca3":"AAA","population":5}')], "id int, text string")
     assert payloads.apply_schema(ok, "text", mode="FAILFAST").first().population == 5
+
+
+def test_flatten_responses_row_counts(spark, odd):
+    raw = read_table(spark, odd, "responses")
+    expected = _expected_records([r.asDict() for r in raw.collect()])
+    want = {}
+    for key, (typed, _) in expected.items():
+        n = 1
+        for arr in (typed["tld"], (typed["idd"] or {}).get("suffixes"), typed["capital"], typed["capital"],
+                    typed["timezones"], typed["continents"]):
+            n *= len(arr or [])
+        if n:
+            want[key] = n
+    flat = R.flatten_responses(spark, odd)
+    assert flat.columns[:2] == ["response_id", "position"] and len(flat.columns) == 37
+    got = {(r.response_id, r.position): r["count"] for r in flat.groupBy("response_id", "position").count().collect()}
+    assert got == want
+
+
+def test_endpoint_latency_quantiles_rank_error(spark, sf001):
+    import math
+
+    raw = read_table(spark, sf001, "responses").select("response_id", "url_index", "elapsed_ms").collect()
+    seen = {r.response_id: r for r in raw}
+    by = {}
+    for r in seen.values():
+        by.setdefault(r.url_index, []).append(r.elapsed_ms)
+    for r in R.endpoint_latency_quantiles(spark, sf001).collect():
+        vals = sorted(by[r.url_index])
+        assert r.n == len(vals)
+        for q, v in ((0.5, r.p50), (0.95, r.p95)):
+            target = math.ceil(q * len(vals))
+            tol = max(1, 0.01 * len(vals))
+            assert any(abs(i + 1 - target) <= tol for i, x in enumerate(vals) if x == v)
