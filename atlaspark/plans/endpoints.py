@@ -132,14 +132,35 @@ def fetch_count_records(spark: SparkSession, tables_dir: str, transport=None) ->
     )
 
 
-def read_api_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read the distinct allowed endpoint URLs through the ``country_api``
-    data source (one input partition per URL) as typed records."""
+# Largest URL list planned as one data-source partition per URL; the list
+# travels in the read options, so longer lists are fetched by the
+# distributed fetcher instead.
+MAX_SOURCE_URLS = 10_000
+
+
+def read_api_endpoints(spark: SparkSession, tables_dir: str, max_source_urls: int = MAX_SOURCE_URLS,
+                       transport=None) -> DataFrame:
+    """Typed records from the distinct allowed endpoint URLs.
+
+    Up to ``max_source_urls`` URLs are read through the ``country_api`` data
+    source, one input partition per URL.  Beyond that the URL list is not
+    gathered on the Spark driver at all: the URLs are fetched by
+    :func:`fetch_checked` on executors.
+    """
     checked = check_urls(tables.endpoints(spark, tables_dir)).where(F.col("allowed"))
-    urls = [r.normalized for r in checked.select("normalized").distinct().orderBy("normalized").collect()]
-    register_api_source(spark)
-    raw = spark.read.format("country_api").option("urls", json.dumps(urls)).load()
-    return records_of_fetches(raw.withColumn("content_type", F.lit(None).cast("string")))
+    distinct_urls = checked.select("normalized").distinct()
+    if transport is None and distinct_urls.count() <= max_source_urls:
+        urls = [r.normalized for r in distinct_urls.orderBy("normalized").collect()]
+        register_api_source(spark)
+        raw = spark.read.format("country_api").option("urls", json.dumps(urls)).load()
+        return records_of_fetches(raw.withColumn("content_type", F.lit(None).cast("string")))
+    one_each = distinct_urls.select(
+        F.xxhash64("normalized").alias("url_index"),
+        F.col("normalized").alias("url"),
+        "normalized",
+        F.lit(True).alias("allowed"),
+    )
+    return records_of_fetches(fetch_checked(spark, one_each, transport=transport))
 
 
 def retry_failed_fetches(spark: SparkSession, tables_dir: str, max_rounds: int = MAX_RETRY_ROUNDS,

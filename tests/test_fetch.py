@@ -188,3 +188,30 @@ def test_fetch_count_records_counts_typed_records(spark, sf001):
                 n_corrupt += convert(e, COUNTRY_SCHEMA)[1]
     assert got.n_urls == len(checked)
     assert (got.n_fetched, got.n_records, got.n_corrupt) == (n_fetched, n_records, n_corrupt)
+
+
+def test_read_api_endpoints_both_paths_agree(spark, sf001):
+    transport, _ = _body_server(spark, sf001)
+    # Beyond the size check the URLs are fetched on executors.
+    distributed = E.read_api_endpoints(spark, sf001, max_source_urls=0, transport=transport)
+    def key(t):
+        return tuple((x is None, x if x is not None else 0) for x in t)
+
+    got = sorted(((r.cca3, r.population, r.corrupt) for r in distributed.collect()), key=key)
+    assert got, "stored bodies hold records"
+    # The data-source path, fed the same bodies through local files.
+    import tempfile
+
+    folder = tempfile.mkdtemp(dir="/tmp")
+    served = {}
+    _, bodies = _body_server(spark, sf001)
+    for i, (u, body) in enumerate(sorted(bodies.items())):
+        path = os.path.join(folder, f"{i}.json")
+        with open(path, "w") as fh:
+            fh.write(body)
+        served[u] = f"file://{path}"
+    register(spark)
+    raw = spark.read.format("country_api").option("urls", json.dumps(sorted(served.values()))) \
+        .option("schemes", "file").load()
+    via_source = E.records_of_fetches(raw.withColumn("content_type", F.lit(None).cast("string")))
+    assert sorted(((r.cca3, r.population, r.corrupt) for r in via_source.collect()), key=key) == got
