@@ -467,3 +467,27 @@ def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_spellings"),
         F.count_distinct("norm").alias("n_normalised"),
     )
+
+
+def population_outliers(spark: SparkSession, tables_dir: str, factor: float = 10.0,
+                        accuracy: int = 10000) -> DataFrame:
+    """Snapshots whose population is more than ``factor`` times above or
+    below the median population of the same cca3, flagging mis-typed values
+    such as an extra or missing digit.
+
+    The per-code median is a mergeable ``percentile_approx`` sketch (rank
+    error at most ``n / accuracy``), so a code holding a large share of the
+    history costs one sketch per task.  Output: record_id, cca3, snapshot_at,
+    population, median_population, ratio (population / median).
+    """
+    df = _countries(spark, tables_dir).where(
+        F.col("cca3").isNotNull() & F.col("population").isNotNull()
+    ).select("record_id", "cca3", "snapshot_at", "population")
+    medians = df.groupBy("cca3").agg(
+        F.percentile_approx("population", 0.5, accuracy).alias("median_population")
+    )
+    ratio = F.col("population").cast("double") / F.col("median_population").cast("double")
+    joined = df.join(medians, "cca3").where(F.col("median_population") > 0)
+    return joined.select(
+        "record_id", "cca3", "snapshot_at", "population", "median_population", ratio.alias("ratio")
+    ).where((F.col("ratio") > factor) | (F.col("ratio") < 1.0 / factor))

@@ -179,3 +179,33 @@ def test_name_variants_matches_python(spark, odd):
         want.setdefault(cca3, set()).add(name)
     got = {r.cca3: (r.n_spellings, r.n_normalised) for r in C.name_variants(spark, odd).collect()}
     assert got == {k: (len(v), len({normalise(x) for x in v})) for k, v in want.items()}
+
+
+def test_population_outliers(spark, sf001):
+    rows = C._countries(spark, sf001).select("record_id", "cca3", "population").collect()
+    by = {}
+    for r in rows:
+        if r.cca3 is not None and r.population is not None:
+            by.setdefault(r.cca3, []).append((r.record_id, r.population))
+    got = C.population_outliers(spark, sf001).collect()
+    assert got, "the history holds mis-typed populations"
+    for r in got:
+        assert _rank_ok([p for _, p in by[r.cca3]], 0.5, r.median_population)
+        assert abs(r.ratio - r.population / r.median_population) < 1e-9
+        assert r.ratio > 10 or r.ratio < 0.1
+    flagged = {r.record_id for r in got}
+
+    def off(p, m):
+        return m > 0 and (p / m > 10 or p / m < 0.1)
+
+    for cca3, items in by.items():
+        vals = sorted(p for _, p in items)
+        n = len(vals)
+        target = math.ceil(0.5 * n)
+        tol = max(1, 0.01 * n)
+        candidates = {v for i, v in enumerate(vals) if abs(i + 1 - target) <= tol}
+        for rid, p in items:
+            if all(off(p, m) for m in candidates):
+                assert rid in flagged
+            if not any(off(p, m) for m in candidates):
+                assert rid not in flagged
