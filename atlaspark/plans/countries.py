@@ -469,20 +469,18 @@ def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def population_outliers(spark: SparkSession, tables_dir: str, factor: float = 10.0,
-                        accuracy: int = 10000) -> DataFrame:
+def population_outliers_of(countries: DataFrame, factor: float = 2.0, accuracy: int = 10000) -> DataFrame:
     """Snapshots whose population is more than ``factor`` times above or
-    below the median population of the same cca3, flagging mis-typed values
-    such as an extra or missing digit.
+    below the median population of the same cca3.
 
     The per-code median is a mergeable ``percentile_approx`` sketch (rank
     error at most ``n / accuracy``), so a code holding a large share of the
-    history costs one sketch per task.  Output: record_id, cca3, snapshot_at,
-    population, median_population, ratio (population / median).
+    history costs one sketch per task; the medians (one row per code) are
+    joined back on cca3.
     """
-    df = _countries(spark, tables_dir).where(
-        F.col("cca3").isNotNull() & F.col("population").isNotNull()
-    ).select("record_id", "cca3", "snapshot_at", "population")
+    df = countries.where(F.col("cca3").isNotNull() & F.col("population").isNotNull()).select(
+        "record_id", "cca3", "snapshot_at", "population"
+    )
     medians = df.groupBy("cca3").agg(
         F.percentile_approx("population", 0.5, accuracy).alias("median_population")
     )
@@ -491,3 +489,11 @@ def population_outliers(spark: SparkSession, tables_dir: str, factor: float = 10
     return joined.select(
         "record_id", "cca3", "snapshot_at", "population", "median_population", ratio.alias("ratio")
     ).where((F.col("ratio") > factor) | (F.col("ratio") < 1.0 / factor))
+
+
+def population_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshots whose population is more than twice or less than half the
+    median of their cca3: a population does not double between polls, so
+    these are conflicting or mis-typed values.  Output: record_id, cca3,
+    snapshot_at, population, median_population, ratio."""
+    return population_outliers_of(_countries(spark, tables_dir))

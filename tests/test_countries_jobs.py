@@ -181,22 +181,15 @@ def test_name_variants_matches_python(spark, odd):
     assert got == {k: (len(v), len({normalise(x) for x in v})) for k, v in want.items()}
 
 
-def test_population_outliers(spark, sf001):
-    rows = C._countries(spark, sf001).select("record_id", "cca3", "population").collect()
-    by = {}
-    for r in rows:
-        if r.cca3 is not None and r.population is not None:
-            by.setdefault(r.cca3, []).append((r.record_id, r.population))
-    got = C.population_outliers(spark, sf001).collect()
-    assert got, "the history holds mis-typed populations"
+def _check_outliers(by, got, factor):
     for r in got:
         assert _rank_ok([p for _, p in by[r.cca3]], 0.5, r.median_population)
         assert abs(r.ratio - r.population / r.median_population) < 1e-9
-        assert r.ratio > 10 or r.ratio < 0.1
+        assert r.ratio > factor or r.ratio < 1 / factor
     flagged = {r.record_id for r in got}
 
     def off(p, m):
-        return m > 0 and (p / m > 10 or p / m < 0.1)
+        return m > 0 and (p / m > factor or p / m < 1 / factor)
 
     for cca3, items in by.items():
         vals = sorted(p for _, p in items)
@@ -209,3 +202,33 @@ def test_population_outliers(spark, sf001):
                 assert rid in flagged
             if not any(off(p, m) for m in candidates):
                 assert rid not in flagged
+
+
+def test_population_outliers_on_tables(spark, sf001):
+    rows = C._countries(spark, sf001).select("record_id", "cca3", "population").collect()
+    by = {}
+    for r in rows:
+        if r.cca3 is not None and r.population is not None:
+            by.setdefault(r.cca3, []).append((r.record_id, r.population))
+    _check_outliers(by, C.population_outliers(spark, sf001).collect(), 2.0)
+
+
+def test_population_outliers_made_up(spark):
+    # Made-up histories: AAA has an extra digit and a dropped digit.
+    pops = {"AAA": [1000, 1010, 990, 10000, 100, 1005, 995], "BBB": [50, 51, 49], "CCC": [0, 0, 7]}
+    rows, rid = [], 0
+    for code, values in pops.items():
+        for v in values:
+            rows.append((rid, code, v))
+            rid += 1
+    rows.append((rid, None, 5))
+    df = spark.createDataFrame(rows, "record_id long, cca3 string, population int").withColumn(
+        "snapshot_at", F.lit(None).cast("timestamp_ntz")
+    )
+    got = C.population_outliers_of(df).collect()
+    assert sorted(r.population for r in got) == [100, 10000]
+    by = {}
+    for r_id, code, v in rows:
+        if code is not None:
+            by.setdefault(code, []).append((r_id, v))
+    _check_outliers(by, got, 2.0)
