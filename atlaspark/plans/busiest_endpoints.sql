@@ -1,4 +1,4 @@
--- Reference result of busiest endpoints.
+-- Expected rows of busiest endpoints.
 WITH r AS (
   SELECT * FROM responses QUALIFY row_number() OVER (PARTITION BY response_id) = 1
 ), o AS (

@@ -1,4 +1,4 @@
--- Reference result of count distinct countries.
+-- Expected rows of count distinct countries.
 WITH flat AS (
   SELECT c.record_id, c.name.common AS common_name, c.population, n.v AS continents
   FROM countries c, unnest(c.tld) t(v), unnest(c.idd.suffixes) s(v), unnest(c.capital) c1(v),

@@ -1,4 +1,4 @@
--- Reference result of current countries per continent.
+-- Expected rows of current countries per continent.
 WITH cur AS (
   SELECT * FROM countries WHERE cca3 IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY cca3 ORDER BY snapshot_at DESC, record_id DESC) = 1

@@ -1,4 +1,4 @@
--- Reference result of fetch outcomes by endpoint.
+-- Expected rows of fetch outcomes by endpoint.
 WITH r AS (
   SELECT * FROM responses QUALIFY row_number() OVER (PARTITION BY response_id) = 1
 ), o AS (

@@ -1,4 +1,4 @@
--- Reference result of latest response per endpoint.
+-- Expected rows of latest response per endpoint.
 WITH r AS (
   SELECT * FROM responses QUALIFY row_number() OVER (PARTITION BY response_id) = 1
 ), o AS (

@@ -1,4 +1,4 @@
--- Reference result of payload record counts.
+-- Expected rows of payload record counts.
 WITH r AS (
   SELECT * FROM responses QUALIFY row_number() OVER (PARTITION BY response_id) = 1
 ), o AS (

@@ -1,4 +1,4 @@
--- Reference result of quarantine responses.
+-- Expected rows of quarantine responses.
 WITH r AS (
   SELECT * FROM responses QUALIFY row_number() OVER (PARTITION BY response_id) = 1
 ), o AS (

@@ -1,4 +1,4 @@
--- Reference result of records per endpoint day.
+-- Expected rows of records per endpoint day.
 WITH r AS (
   SELECT * FROM responses QUALIFY row_number() OVER (PARTITION BY response_id) = 1
 ), o AS (

@@ -1,4 +1,4 @@
--- Reference result of undeclared record keys.
+-- Expected rows of undeclared record keys.
 WITH r AS (
   SELECT * FROM responses QUALIFY row_number() OVER (PARTITION BY response_id) = 1
 ), o AS (
