@@ -17,7 +17,6 @@ from atlaspark.functions.text import normalise_name
 from atlaspark.functions.words import number_to_words
 from atlaspark.operators import analytics as A
 from atlaspark.operators.countries import (
-    FLAT_COUNTRY_SPEC,
     eligible_records,
     first_missing_array,
     flat_names,

@@ -187,7 +187,7 @@ def retry_failed_fetches(spark: SparkSession, tables_dir: str, max_rounds: int =
     for rnd in range(1, max_rounds + 1):
         fetched = fetch_checked(spark, todo, transport=transport)
         path = f"{work}/round={rnd}"
-        fetched.drop("body").withColumn("rounds", F.lit(rnd)).write.mode("errorifexists").parquet(path)
+        fetched.withColumn("rounds", F.lit(rnd)).write.mode("errorifexists").parquet(path)
         result = spark.read.parquet(path)
         final = F.col("ok") | (F.col("error") == "url not allowed")
         settled = result.where(final)

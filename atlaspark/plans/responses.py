@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atlaspark.functions.payload import (
-    array_elements,
-    is_json_object_text,
-    quarantine_reason,
     record_count,
     status_ok,
     usable,

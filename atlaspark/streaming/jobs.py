@@ -23,7 +23,7 @@ from atlaspark.plans.responses import flatten_records
 from atlaspark.schema import RESPONSES_SCHEMA
 from atlaspark.sources import payloads
 from atlaspark.sources.tables import path_exists
-from atlaspark.streaming.sinks import read_batches, sum_increments, write_batch
+from atlaspark.streaming.sinks import sum_increments, write_batch
 
 DEFAULT_LATENESS = "6 hours"
 
