@@ -185,19 +185,21 @@ CONTINENT_SCHEMA = T.StructType([
 def start_continent_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                            available_now: bool = True, interval: str | None = None,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Distinct cca3 per continent.  Each new (continent, cca3) pair is kept
-    once in the dedupe state (bounded by the pairs that exist, not by rows),
-    and each batch writes how many new pairs each continent gained."""
+    """Distinct non-null cca3 per continent listed by the records.  Each new
+    (continent, cca3) pair is kept once in the dedupe state (bounded by the
+    pairs that exist, not by rows), and each batch writes how many new
+    countries each continent gained."""
     src = fetch_log_stream(spark, source_dir, max_files_per_trigger)
     recs = payloads.ingest(src, dedupe=False)
     pairs = (
         recs.select(F.explode("continents").alias("continent"), "cca3")
-        .where(F.col("continent").isNotNull() & F.col("cca3").isNotNull())
+        .where(F.col("continent").isNotNull())
         .dropDuplicates(["continent", "cca3"])
     )
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        inc = batch.groupBy("continent").agg(F.count(F.lit(1)).alias("n_countries"))
+        # A pair with no cca3 adds the continent with zero countries.
+        inc = batch.groupBy("continent").agg(F.count("cca3").alias("n_countries"))
         write_batch(inc, out_dir, batch_id)
 
     return _trigger(
