@@ -116,10 +116,12 @@ RENAMED_COLUMNS = [
 
 
 def rename_country_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level columns picked, ordered and renamed; values unchanged."""
     return A.select_rename(_countries(spark, tables_dir), RENAMED_COLUMNS)
 
 
 def country_struct_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Struct members lifted to columns; a NULL struct gives NULL members."""
     df = _countries(spark, tables_dir)
     return df.select(
         "record_id",
@@ -132,6 +134,7 @@ def country_struct_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latlng_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latitude and longitude by zero-based position; past the end is NULL."""
     df = _countries(spark, tables_dir)
     return df.select(
         "record_id",
@@ -141,6 +144,7 @@ def latlng_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flag_and_arms_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Image links by case-sensitive map key; a missing key is NULL."""
     df = _countries(spark, tables_dir)
     return df.select(
         "record_id",
@@ -152,6 +156,7 @@ def flag_and_arms_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def capital_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capital coordinates: map key ``latlng``, then array position."""
     df = _countries(spark, tables_dir)
     return df.select(
         "record_id",
@@ -161,6 +166,7 @@ def capital_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def explode_tld(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per top-level domain; null or empty arrays give no rows."""
     df = _countries(spark, tables_dir).select("record_id", "cca3", "tld")
     return explode_product(df.withColumnRenamed("tld", "__tld"), {"tld": ("__tld",)}).select(
         "record_id", "cca3", "tld"
@@ -168,6 +174,7 @@ def explode_tld(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def explode_dialling_suffixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per dialling suffix inside the ``idd`` struct."""
     df = _countries(spark, tables_dir).select(
         "record_id", "cca3", F.col("idd.root").alias("root_idd"), F.col("idd.suffixes").alias("__s")
     )
@@ -175,6 +182,7 @@ def explode_dialling_suffixes(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def explode_tld_timezone_continent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cartesian product of three arrays per record (not a zip)."""
     df = _countries(spark, tables_dir).select(
         "record_id",
         F.col("tld").alias("__t"),
@@ -186,6 +194,7 @@ def explode_tld_timezone_continent(spark: SparkSession, tables_dir: str) -> Data
 
 
 def translations_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per record and translation language."""
     df = _countries(spark, tables_dir).select("record_id", "translations")
     return df.select("record_id", F.explode("translations").alias("lang", "__t")).select(
         "record_id", "lang", F.col("__t.official").alias("official"), F.col("__t.common").alias("common")
@@ -205,6 +214,7 @@ def preview_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def population_in_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record's population spelled in English words."""
     df = _countries(spark, tables_dir)
     return df.select("record_id", "population", number_to_words(F.col("population")).alias("words"))
 
@@ -226,6 +236,7 @@ def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def countries_lost_in_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records the flat table drops, with the first null or empty array."""
     df = _countries(spark, tables_dir)
     return (
         df.select("record_id", "cca3", first_missing_array().alias("missing"))
@@ -241,6 +252,7 @@ def countries_above_50m_of(countries: DataFrame) -> DataFrame:
 
 
 def countries_above_50m(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct names of flat rows with population above fifty million."""
     return countries_above_50m_of(_countries(spark, tables_dir))
 
 
@@ -255,24 +267,29 @@ def sql_view_above_50m(spark: SparkSession, tables_dir: str, view: str = "rest_c
 
 
 def max_population(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Greatest population among flat rows (NULL if none)."""
     return A.max_value(flat_names(_countries(spark, tables_dir)), "population", "max_population")
 
 
 def most_populous_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct (name, population) tied at the maximum population."""
     return A.rows_at_max(flat_names(_countries(spark, tables_dir)), ["common_name"], "population")
 
 
 def distinct_continents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct continents of the flat table (NULL once if present)."""
     return A.distinct_values(flat_names_by_continent(_countries(spark, tables_dir)), "continents")
 
 
 def name_continent_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (name, continent) pairs, undoing the row multiplication."""
     return A.distinct_rows(
         flat_names_by_continent(_countries(spark, tables_dir)), ["common_name", "continents"]
     )
 
 
 def count_distinct_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of distinct names among flat rows, NULL counting as one."""
     return A.count_distinct(flat_names(_countries(spark, tables_dir)), ["common_name"], out="n")
 
 
@@ -283,6 +300,7 @@ def countries_per_continent_of(countries: DataFrame) -> DataFrame:
 
 
 def countries_per_continent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct names per continent, in a column named ``count``."""
     return countries_per_continent_of(_countries(spark, tables_dir))
 
 
@@ -297,10 +315,12 @@ def top_five_of(countries: DataFrame) -> DataFrame:
 
 
 def top_five_populous(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names holding the five highest distinct populations, dense-ranked."""
     return top_five_of(_countries(spark, tables_dir))
 
 
 def top_five_per_continent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per continent, names holding its five highest distinct populations."""
     return A.top_ranks_by(
         flat_names_by_continent(_countries(spark, tables_dir)),
         ["continents"],
@@ -334,6 +354,7 @@ def approx_distinct_countries(spark: SparkSession, tables_dir: str, rsd: float =
 
 
 def approx_countries_per_continent(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct names per continent."""
     df = flat_names_by_continent(_countries(spark, tables_dir))
     return df.groupBy("continents").agg(
         F.approx_count_distinct("common_name", rsd).cast("double").alias("n_estimate")
@@ -398,10 +419,12 @@ def _current_for_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_countries_per_continent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct names per continent over each code's latest snapshot."""
     return countries_per_continent_of(_current_for_questions(spark, tables_dir))
 
 
 def current_top_five(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top five population ranks over each code's latest snapshot."""
     return top_five_of(_current_for_questions(spark, tables_dir))
 
 

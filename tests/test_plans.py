@@ -49,7 +49,22 @@ def test_current_state_uses_aggregate_not_window(spark, sf001):
     assert "Aggregate" in p
 
 
+def formatted(df) -> str:
+    jvm = df.sparkSession.sparkContext._jvm
+    mode = jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
+
+
+def _exchange_inputs(text: str) -> list[str]:
+    """The detail blocks of every Exchange node of a formatted plan."""
+    blocks = [b.strip() for b in text.split("\n\n") if b.strip()]
+    return [b for b in blocks if ") Exchange" in b.splitlines()[0]]
+
+
 def test_aggregates_of_fetch_log_do_not_shuffle_bodies(spark, sf001):
-    p = plan(R.records_per_endpoint_day(spark, sf001))
-    exchanges = [line for line in p.splitlines() if "Exchange" in line]
-    assert exchanges and all("body" not in line for line in exchanges)
+    for job in (R.records_per_endpoint_day, R.payload_record_counts, R.fetch_outcomes_by_endpoint,
+                R.endpoint_latency_quantiles):
+        text = formatted(job(spark, sf001))
+        exchanges = _exchange_inputs(text)
+        assert exchanges, text
+        assert all("body" not in block for block in exchanges), job.__name__
