@@ -15,7 +15,7 @@ from typing import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -141,6 +141,75 @@ def longest_runs(
     return slices.groupBy(key).applyInPandas(fold, out_schema)
 
 
+
+
+def changed_rows(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str,
+    keep: Sequence[str] = (),
+    partitions: int | None = None,
+) -> DataFrame:
+    """Rows whose ``value`` (compared as text, NULL-safe) differs from the
+    previous row of the same ``key`` in ``order``; a key's first row is never
+    reported.  Output: ``key``, ``order``, ``keep`` columns, ``previous`` and
+    ``value`` (both text).
+
+    Each task compares consecutive rows of its range slice and emits, besides
+    the changes, the first and last row of every key slice; only a slice's
+    first row needs the previous slice's last value, found with a window over
+    those edge rows (at most two per task and key).
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keep = list(keep)
+    cols = [key, *order, *keep]
+    ordered = (
+        df.select(*cols, F.col(value).cast("string").alias("__v"))
+        .repartitionByRange(n_parts, key, *order)
+        .sortWithinPartitions(key, *order)
+        .withColumn("__pid", F.spark_partition_id())
+    )
+    out_fields = [f for f in ordered.schema.fields] + [
+        T.StructField("__prev", T.StringType()),
+        T.StructField("__kind", T.StringType()),
+    ]
+    out_schema = T.StructType(out_fields)
+    names = [f.name for f in out_schema.fields]
+
+    def scan(batches):
+        parts = [b for b in batches if len(b)]
+        if not parts:
+            return
+        pdf = pd.concat(parts, ignore_index=True)
+        out = []
+        for _, g in pdf.groupby(key, sort=False, dropna=False):
+            g = g.reset_index(drop=True)
+            v = g["__v"].astype(object).where(g["__v"].notna(), None).tolist()
+            first = g.iloc[[0]].assign(__prev=None, __kind="first")
+            last = g.iloc[[len(g) - 1]].assign(__prev=None, __kind="last")
+            changed = [i for i in range(1, len(v)) if v[i] != v[i - 1]]
+            inner = g.iloc[changed].assign(__prev=[v[i - 1] for i in changed], __kind="change")
+            out.extend([first, last, inner])
+        yield pd.concat(out, ignore_index=True)[names]
+
+    marked = ordered.mapInPandas(scan, out_schema)
+    inner = marked.where(F.col("__kind") == "change")
+    edges = marked.where(F.col("__kind") != "change")
+    w = (
+        Window.partitionBy(key)
+        .orderBy("__pid", F.when(F.col("__kind") == "first", 0).otherwise(1))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    prev_last = F.last(F.when(F.col("__kind") == "last", F.struct(F.col("__v").alias("v"))), ignorenulls=True).over(w)
+    firsts = edges.withColumn("__pl", prev_last).where(
+        (F.col("__kind") == "first") & F.col("__pl").isNotNull() & ~F.col("__v").eqNullSafe(F.col("__pl.v"))
+    ).withColumn("__prev", F.col("__pl.v"))
+    result = inner.unionByName(firsts.drop("__pl"))
+    return result.select(*cols, F.col("__prev").alias("previous"), F.col("__v").alias("value"))
+
+
 def _ship_by_value() -> None:
     import sys
 

@@ -519,3 +519,24 @@ def population_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     these are conflicting or mis-typed values.  Output: record_id, cca3,
     snapshot_at, population, median_population, ratio."""
     return population_outliers_of(_countries(spark, tables_dir))
+
+
+def currency_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshots whose set of currency codes differs from the previous
+    snapshot of the same cca3 (by snapshot_at, then record_id).
+
+    Output: cca3, record_id, snapshot_at, previous_currencies and currencies,
+    each the sorted codes joined by commas (empty text for an empty map, NULL
+    for a missing one).  A code's first snapshot is not reported.
+    """
+    from atlaspark.operators.sequences import changed_rows
+
+    df = _countries(spark, tables_dir).where(F.col("cca3").isNotNull()).select(
+        "cca3", "snapshot_at", "record_id",
+        F.array_join(F.array_sort(F.map_keys("currencies")), ",").alias("codes"),
+    )
+    changes = changed_rows(df, "cca3", ["snapshot_at", "record_id"], "codes")
+    return changes.select(
+        "cca3", "record_id", "snapshot_at",
+        F.col("previous").alias("previous_currencies"), F.col("value").alias("currencies"),
+    )

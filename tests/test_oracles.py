@@ -49,6 +49,7 @@ JOBS = {
     "check_endpoint_urls": E.check_endpoint_urls,
     "snapshot_freshness": C.snapshot_freshness,
     "population_in_words": C.population_in_words,
+    "currency_changes": C.currency_changes,
     "endpoint_failure_streaks": R.endpoint_failure_streaks,
 }
 

@@ -52,3 +52,26 @@ def test_endpoint_failure_streaks_matches_python(spark, odd):
     got = {r.url_index: (r.n_fetches, r.n_failed, r.longest_failure_run, r.run_ended_at)
            for r in R.endpoint_failure_streaks(spark, odd).collect()}
     assert got == brute(rows)
+
+
+def test_changed_rows_random_with_hot_key(spark):
+    from atlaspark.operators.sequences import changed_rows
+
+    rnd = random.Random(5)
+    rows = []
+    for i in range(3000):
+        k = "HOT" if rnd.random() < 0.5 else f"K{rnd.randint(1, 20)}"
+        rows.append((k, rnd.randint(0, 10**6), i, rnd.choice(["a", "b", None, "a,b"])))
+    df = spark.createDataFrame(rows, "k string, t long, id long, v string")
+    got = sorted((r.k, r.t, r.id, r.previous, r.value)
+                 for r in changed_rows(df, "k", ["t", "id"], "v", partitions=16).collect())
+    by = {}
+    for r in rows:
+        by.setdefault(r[0], []).append(r)
+    want = []
+    for k, seq in by.items():
+        seq.sort(key=lambda r: (r[1], r[2]))
+        for prev, cur in zip(seq, seq[1:]):
+            if prev[3] != cur[3]:
+                want.append((k, cur[1], cur[2], prev[3], cur[3]))
+    assert got == sorted(want)
