@@ -24,6 +24,29 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for large clusters (hundreds of executors, tens of TB).  Shuffle
+# partitions start high and adaptive execution coalesces them to about
+# 256 MB each; file splits of 256 MB keep scan tasks few but small enough to
+# parse in memory (one response body is at most a few MB); skewed join
+# partitions are split at run time; broadcasts stay at Spark's default
+# threshold, checked against measured stage sizes.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+}
+
+
+def apply_cluster_conf(spark: SparkSession) -> SparkSession:
+    """Apply :data:`CLUSTER_CONF` to a running session (runtime SQL settings)."""
+    for key, value in CLUSTER_CONF.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf) -> SparkSession:
     """Create (or reuse) a session with adaptive execution and UTC timestamps."""
     builder = SparkSession.builder.master(master).appName("atlaspark")
