@@ -74,6 +74,35 @@ def register(spark) -> None:
     spark.dataSource.register(CountryApiDataSource)
 
 
+def read_json_api(spark, urls, schema: T.StructType | None = None, timeout: float = 10.0,
+                  schemes=("http", "https")):
+    """Typed records of the JSON arrays served at ``urls`` (one partition per
+    URL): ``url_index`` (position in ``urls``), ``position`` (element index),
+    the fields of ``schema`` (default: the country schema) and ``corrupt``.
+    Unusable responses (errors, non-2xx, bodies that are not one complete
+    JSON array) give no records."""
+    from pyspark.sql import functions as F
+
+    from atlaspark.schema import COUNTRY_SCHEMA
+    from atlaspark.sources.payloads import apply_schema, split_payloads
+
+    register(spark)
+    raw = (
+        spark.read.format("country_api")
+        .option("urls", json.dumps(list(urls)))
+        .option("timeout", str(timeout))
+        .option("schemes", ",".join(schemes))
+        .load()
+    )
+    responses = raw.select(
+        "url_index",
+        F.when(F.col("ok"), F.coalesce(F.col("status"), F.lit(200))).otherwise(F.col("status")).alias("http_status"),
+        "body",
+    )
+    records = split_payloads(responses, keep=("url_index",), out="__rec", objects_only=True)
+    return apply_schema(records, "__rec", schema or COUNTRY_SCHEMA)
+
+
 def _ship_by_value() -> None:
     import sys
 

@@ -215,3 +215,13 @@ def test_read_api_endpoints_both_paths_agree(spark, sf001):
         .option("schemes", "file").load()
     via_source = E.records_of_fetches(raw.withColumn("content_type", F.lit(None).cast("string")))
     assert sorted(((r.cca3, r.population, r.corrupt) for r in via_source.collect()), key=key) == got
+
+
+def test_read_json_api_types_records(spark, scratch):
+    from atlaspark.sources.api_source import read_json_api
+
+    urls = _write_payloads(f"{scratch}/p")
+    chosen = [urls["a.json"], urls["c.json"], urls["b.json"], f"file://{scratch}/p/none.json"]
+    recs = read_json_api(spark, chosen, schemes=("file",))
+    got = sorted((r.url_index, r.position, r.cca3, r.population) for r in recs.collect())
+    assert got == [(0, 0, "AAA", 1), (0, 1, "BBB", 2)]
