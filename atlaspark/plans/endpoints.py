@@ -59,36 +59,42 @@ def check_endpoint_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fetch_checked(spark: SparkSession, checked: DataFrame, concurrency: int = 4, timeout: float = 10.0,
                   transport=None) -> DataFrame:
-    """Fetch the allowed rows of a checked URL table; disallowed rows get an
-    error row without any request.  One output row per input row."""
+    """Fetch the allowed rows of a checked URL table, in ``url_index`` order.
+
+    The URL table is range-partitioned and sorted by ``url_index`` *before*
+    fetching, so the fetched rows come out in order without a sort after the
+    fetch (a sort samples its input, which would fetch every URL twice).
+    Rows that are not allowed pass through the same tasks and get the error
+    ``url not allowed`` without any request.  One output row per input row.
+    """
     parallelism = spark.sparkContext.defaultParallelism
-    allowed = checked.where(F.col("allowed")).repartition(parallelism, "url_index")
+    ordered = checked.repartitionByRange(parallelism, "url_index").sortWithinPartitions("url_index")
+    staged = ordered.select(
+        "url_index", "url", "normalized", "allowed",
+        F.when(F.col("allowed"), F.col("normalized")).alias("__fetch_url"),
+    )
     fetched = fetch_urls(
-        allowed.select("url_index", "url", "normalized"),
-        url_col="normalized",
-        concurrency=concurrency,
-        timeout=timeout,
-        transport=transport,
+        staged, url_col="__fetch_url", concurrency=concurrency, timeout=timeout, transport=transport
     )
-    refused = checked.where(~F.col("allowed")).select(
+    refused = ~F.col("allowed")
+    return fetched.select(
         "url_index",
         "url",
         "normalized",
-        F.lit(False).alias("ok"),
-        F.lit(None).cast("int").alias("status"),
-        F.lit(None).cast("string").alias("content_type"),
-        F.lit(None).cast("string").alias("body"),
-        F.lit("url not allowed").alias("error"),
-        F.lit(0).alias("elapsed_ms"),
+        F.when(refused, F.lit(False)).otherwise(F.col("ok")).alias("ok"),
+        "status",
+        "content_type",
+        "body",
+        F.when(refused, F.lit("url not allowed")).otherwise(F.col("error")).alias("error"),
+        F.when(refused, F.lit(0)).otherwise(F.col("elapsed_ms")).alias("elapsed_ms"),
     )
-    return fetched.unionByName(refused)
 
 
 def fetch_endpoints(spark: SparkSession, tables_dir: str, transport=None) -> DataFrame:
-    """Fetch every endpoint row (repeats kept, errors as rows), ordered by
-    url_index."""
+    """Fetch every endpoint row (repeats kept, errors as rows); partitions
+    hold consecutive url_index ranges, so the rows come back in order."""
     checked = check_urls(tables.endpoints(spark, tables_dir))
-    return fetch_checked(spark, checked, transport=transport).orderBy("url_index")
+    return fetch_checked(spark, checked, transport=transport)
 
 
 def records_of_fetches(fetched: DataFrame) -> DataFrame:

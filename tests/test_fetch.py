@@ -225,3 +225,21 @@ def test_read_json_api_types_records(spark, scratch):
     recs = read_json_api(spark, chosen, schemes=("file",))
     got = sorted((r.url_index, r.position, r.cca3, r.population) for r in recs.collect())
     assert got == [(0, 0, "AAA", 1), (0, 1, "BBB", 2)]
+
+
+def test_fetch_endpoints_fetches_each_url_once_in_order(spark, sf001, scratch):
+    log = f"{scratch}/calls"
+    os.makedirs(log, exist_ok=True)
+
+    def counting(url, timeout):
+        # Made-up server that records every request it receives.
+        import uuid
+
+        open(os.path.join(log, uuid.uuid4().hex), "w").write(url)
+        return 200, "application/json", "[]"
+
+    rows = E.fetch_endpoints(spark, sf001, transport=counting).collect()
+    ids = [r.url_index for r in rows]
+    assert ids == sorted(ids)
+    allowed = sum(1 for r in E.check_endpoint_urls(spark, sf001).collect() if r.allowed)
+    assert len(os.listdir(log)) == allowed
