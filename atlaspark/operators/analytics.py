@@ -79,15 +79,15 @@ def max_value(df: DataFrame, value: str, out: str | None = None) -> DataFrame:
 def rows_at_max(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Distinct ``(keys, value)`` rows tied at the maximum of ``value``.
 
-    The maximum is a one-row aggregate, joined back by value equality as a
-    broadcast (its size is one row by construction).  Empty or all-NULL input
-    gives no rows.
+    The input is de-duplicated once; the maximum (a one-row aggregate) and
+    the matching rows both read that single shuffle, and the maximum is
+    joined back by value equality as a broadcast of one row.  Empty or
+    all-NULL input gives no rows.
     """
-    top = df.agg(F.max(_c(value)).alias("__max"))
-    hit = df.select(*_cols(keys), _c(value)).join(
-        F.broadcast(top), _c(value) == F.col("__max"), "inner"
-    )
-    return hit.select(*_cols(keys), _c(value)).distinct()
+    pairs = _counted_pairs(df, [*keys, value])
+    top = pairs.agg(F.max(F.when(F.col("__n") > 0, _c(value))).alias("__max"))
+    hit = pairs.join(F.broadcast(top), _c(value) == F.col("__max"), "inner")
+    return hit.where(F.col("__n") > 0).select(*_cols(keys), _c(value))
 
 
 def preview(df: DataFrame, n: int = 2, order_by: Sequence[str] | None = None) -> DataFrame:
@@ -97,21 +97,37 @@ def preview(df: DataFrame, n: int = 2, order_by: Sequence[str] | None = None) ->
     return df.limit(n)
 
 
-def _top_value_ranks(df: DataFrame, value: str, k: int, out: str) -> DataFrame:
-    """Dense ranks of the ``k`` greatest distinct values, plus NULL if it ranks
-    within ``k``.  At most ``k + 1`` rows."""
+def _counted_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct ``cols`` with their row count ``__n``.
+
+    Later steps reference ``__n``, which keeps the optimizer from dropping
+    this aggregate as redundant: every branch then reads the same shuffle
+    and the input is computed once.
+    """
+    return df.groupBy(*_cols(cols)).agg(F.count(F.lit(1)).alias("__n"))
+
+
+def _top_value_ranks(pairs: DataFrame, value: str, k: int, out: str) -> DataFrame:
+    """Dense ranks of the ``k`` greatest distinct values of counted pairs,
+    plus NULL if it ranks within ``k``.  At most ``k + 1`` rows."""
+    # NULL is filtered only after a limit, so no filter is pushed into the
+    # shared pairs and both branches keep reading the same shuffle.
     top = (
-        df.select(_c(value))
+        pairs.groupBy(_c(value))
+        .agg(F.sum("__n").alias("__n"))
+        .where(F.col("__n") > 0)
+        .orderBy(_c(value).desc_nulls_last())
+        .limit(k + 1)
         .where(_c(value).isNotNull())
-        .distinct()
         .orderBy(_c(value).desc())
         .limit(k)
+        .select(_c(value))
     )
     ranked = top.withColumn(out, F.dense_rank().over(Window.orderBy(_c(value).desc())))
     null_rank = (
         top.agg((F.count(F.lit(1)) + 1).alias(out))
         .where(F.col(out) <= k)
-        .select(F.lit(None).cast(df.schema[value].dataType).alias(value), F.col(out))
+        .select(F.lit(None).cast(pairs.schema[value].dataType).alias(value), F.col(out))
     )
     return ranked.unionByName(null_rank).withColumn(out, F.col(out).cast(T.IntegerType()))
 
@@ -122,15 +138,16 @@ def top_ranks(
     """Distinct ``(keys, value, rank)`` for the ``k`` highest distinct values.
 
     Dense rank, descending, NULL last; ties can give more than ``k`` rows.
-    Only the ``k`` best distinct values are ranked; they are broadcast back
-    (at most ``k + 1`` rows) and the matching rows are de-duplicated with a
-    map-side aggregate.
+    The input is de-duplicated once (map-side); the ``k`` best distinct
+    values are taken from those pairs (``TakeOrderedAndProject``) and
+    broadcast back (at most ``k + 1`` rows), so an expensive input is
+    computed only once.
     """
-    ranks = _top_value_ranks(df, value, k, out)
-    rows = df.select(*_cols(keys), _c(value))
-    hit = rows.join(F.broadcast(ranks.withColumnRenamed(value, "__v")),
-                    _c(value).eqNullSafe(F.col("__v")), "inner")
-    return hit.select(*_cols(keys), _c(value), F.col(out)).distinct()
+    pairs = _counted_pairs(df, [*keys, value])
+    ranks = _top_value_ranks(pairs, value, k, out)
+    hit = pairs.join(F.broadcast(ranks.withColumnRenamed(value, "__v")),
+                     _c(value).eqNullSafe(F.col("__v")), "inner")
+    return hit.where(F.col("__n") > 0).select(*_cols(keys), _c(value), F.col(out))
 
 
 def top_ranks_by(
@@ -144,12 +161,14 @@ def top_ranks_by(
     """Per group, distinct ``(group, keys, value, rank)`` for the ``k`` highest
     distinct values of the group (dense rank, descending, NULL last).
 
-    Distinct ``(group, value)`` pairs are ranked with a window whose rank
-    filter Spark turns into a ``WindowGroupLimit`` applied before the
-    shuffle, so each task ships at most ``k`` values per group.
+    The input is de-duplicated once; distinct ``(group, value)`` pairs are
+    derived from that and ranked with a window whose rank filter Spark turns
+    into a ``WindowGroupLimit`` applied before the shuffle, so each task
+    ships at most ``k`` values per group.
     """
     group = list(group)
-    pairs = df.select(*_cols(group), _c(value)).distinct()
+    rows = _counted_pairs(df, [*group, *keys, value])
+    pairs = rows.groupBy(*_cols(group), _c(value)).agg(F.sum("__n").alias("__n")).where(F.col("__n") > 0)
     w = Window.partitionBy(*_cols(group)).orderBy(_c(value).desc_nulls_last())
     ranked = (
         pairs.withColumn(out, F.dense_rank().over(w))
@@ -163,11 +182,8 @@ def top_ranks_by(
     )
     cond = [_c(g).eqNullSafe(F.col(f"__g{i}")) for i, g in enumerate(group)]
     cond.append(_c(value).eqNullSafe(F.col("__v")))
-    rows = df.select(*_cols(group), *_cols(keys), _c(value))
-    # Join first: only rows holding a ranked value survive to the distinct.
-    return rows.join(renamed, cond, "inner").select(
-        *_cols(group), *_cols(keys), _c(value), F.col(out)
-    ).distinct()
+    hit = rows.join(renamed, cond, "inner").where(F.col("__n") > 0)
+    return hit.select(*_cols(group), *_cols(keys), _c(value), F.col(out))
 
 
 def dense_rank_desc(df: DataFrame, value: str, out: str = "rank", bucket_bits: int = 16) -> DataFrame:

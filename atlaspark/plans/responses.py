@@ -85,9 +85,18 @@ def flatten_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def responses_top_five(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five highest distinct populations over the flat rows of the responses."""
+    """Five highest distinct populations over the flat rows of the responses.
+
+    The distinct (name, population) pairs of the typed records are written
+    to the shared checkpoint folder first, so response bodies are parsed
+    exactly once; the ranking then reads that small table.
+    """
     records = payloads.ingest(_responses(spark, tables_dir))
-    return A.top_ranks(flat_names(records), ["common_name"], "population", k=5, out="rank")
+    pairs = flat_names(records).select("common_name", "population").distinct()
+    path = new_work_dir(spark, "top_five_pairs")
+    pairs.write.mode("errorifexists").parquet(path)
+    written = spark.read.schema(pairs.schema).parquet(path)
+    return A.top_ranks(written, ["common_name"], "population", k=5, out="rank")
 
 
 def latest_response_per_endpoint_of(responses: DataFrame) -> DataFrame:

@@ -138,7 +138,10 @@ def apply_schema(
     opts = {**STRICT_JSON, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
     parsed = F.from_json(F.col(text_col), with_corrupt, opts)
     others = [F.col(f"`{c}`") for c in df.columns if c != text_col]
-    staged = df.select(*others, parsed.alias("__rec"), F.col(text_col).alias("__text"))
+    # Typing is a generator step: filters on typed fields cannot be pushed
+    # below it, so each text is parsed once instead of once per condition.
+    one = F.array(F.struct(parsed.alias("__rec"), F.col(text_col).alias("__text")))
+    staged = df.select(*others, F.inline(one))
     if require_object:
         ok = json_object_line(F.col("__text"))
         fields = [F.when(ok, F.col("__rec").getField(f.name)).alias(f.name) for f in schema.fields]

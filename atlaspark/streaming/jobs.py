@@ -241,11 +241,19 @@ def start_top_five(spark: SparkSession, source_dir: str, table_dir: str, checkpo
     def merge(batch: DataFrame, batch_id: int) -> None:
         from atlaspark.operators.current import current_version, version_path
 
-        base = current_version(spark, table_dir, below=batch_id)
-        pool = _keep_top(batch, k)
-        if base is not None:
-            pool = pool.unionByName(spark.read.schema(CANDIDATE_SCHEMA).parquet(version_path(table_dir, base)))
-        _keep_top(pool, k).write.mode("overwrite").parquet(version_path(table_dir, batch_id))
+        # The ranking reads the batch in several branches; keep the parsed
+        # batch instead of parsing its bodies again for each.
+        batch.persist()
+        try:
+            base = current_version(spark, table_dir, below=batch_id)
+            pool = _keep_top(batch, k)
+            if base is not None:
+                pool = pool.unionByName(
+                    spark.read.schema(CANDIDATE_SCHEMA).parquet(version_path(table_dir, base))
+                )
+            _keep_top(pool, k).write.mode("overwrite").parquet(version_path(table_dir, batch_id))
+        finally:
+            batch.unpersist()
 
     return _trigger(
         names.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir),
