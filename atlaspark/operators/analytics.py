@@ -101,8 +101,10 @@ def _counted_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Distinct ``cols`` with their row count ``__n``.
 
     Later steps reference ``__n``, which keeps the optimizer from dropping
-    this aggregate as redundant: every branch then reads the same shuffle
-    and the input is computed once.
+    this aggregate as redundant, so the ranking branches reuse its shuffle
+    instead of scanning and de-duplicating the input again.  (Reuse needs
+    identical input plans; when an input's nested fields are pruned
+    differently per branch, write the pairs out first.)
     """
     return df.groupBy(*_cols(cols)).agg(F.count(F.lit(1)).alias("__n"))
 
