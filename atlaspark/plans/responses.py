@@ -18,6 +18,7 @@ from atlaspark.functions.payload import (
     usable,
 )
 from atlaspark.operators import analytics as A
+from atlaspark.operators.columns import compute_once
 from atlaspark.operators.countries import flat_names, flatten_countries
 from atlaspark.operators.current import latest_per_key, upsert_latest
 from atlaspark.schema import COUNTRY_FIELDS, CURRENCY_MEMBERS
@@ -100,11 +101,13 @@ def responses_top_five(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_response_per_endpoint_of(responses: DataFrame) -> DataFrame:
-    ok = responses.where(usable(F.col("http_status"), F.col("body"))).select(
-        "url_index",
-        "response_id",
-        "fetched_at",
-        record_count(F.col("http_status"), F.col("body")).alias("n_records"),
+    counted = compute_once(
+        responses.select("url_index", "response_id", "fetched_at", "http_status", "body"),
+        n_records=record_count(F.col("http_status"), F.col("body")),
+    )
+    # A count exists exactly for usable responses (2xx, one complete array).
+    ok = counted.where(F.col("n_records").isNotNull()).select(
+        "url_index", "response_id", "fetched_at", "n_records"
     )
     return latest_per_key(ok, ["url_index"], ["fetched_at", "response_id"])
 

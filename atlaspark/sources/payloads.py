@@ -33,6 +33,7 @@ from atlaspark.functions.payload import (
     record_count,
     status_ok,
 )
+from atlaspark.operators.columns import compute_once
 from atlaspark.schema import COUNTRY_SCHEMA
 
 
@@ -136,12 +137,12 @@ def apply_schema(
             F.lit(False).alias(corrupt_col),
         )
     opts = {**STRICT_JSON, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
-    parsed = F.from_json(F.col(text_col), with_corrupt, opts)
     others = [F.col(f"`{c}`") for c in df.columns if c != text_col]
-    # Typing is a generator step: filters on typed fields cannot be pushed
-    # below it, so each text is parsed once instead of once per condition.
-    one = F.array(F.struct(parsed.alias("__rec"), F.col(text_col).alias("__text")))
-    staged = df.select(*others, F.inline(one))
+    # Filters on typed fields must not parse the text again per condition.
+    staged = compute_once(
+        df.select(*others, F.col(text_col).alias("__text")),
+        __rec=F.from_json(F.col("__text"), with_corrupt, opts),
+    )
     if require_object:
         ok = json_object_line(F.col("__text"))
         fields = [F.when(ok, F.col("__rec").getField(f.name)).alias(f.name) for f in schema.fields]
@@ -174,9 +175,8 @@ def ingest(responses: DataFrame, dedupe: bool = True) -> DataFrame:
 def quarantine(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     """Responses that cannot yield records, with the first failing reason."""
     reason = quarantine_reason(F.col("http_status"), F.col("body"))
-    df = responses.select("response_id", "url_index", "http_status", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    df = compute_once(responses.select("response_id", "url_index", "http_status", "body"), reason=reason)
+    df = df.where(F.col("reason").isNotNull()).select("response_id", "url_index", "http_status", "reason")
     return df.dropDuplicates(["response_id"]) if dedupe else df
 
 

@@ -68,3 +68,13 @@ def test_aggregates_of_fetch_log_do_not_shuffle_bodies(spark, sf001):
         exchanges = _exchange_inputs(text)
         assert exchanges, text
         assert all("body" not in block for block in exchanges), job.__name__
+
+
+def test_bodies_and_records_are_parsed_once(spark, sf001):
+    from atlaspark.sources import payloads, tables
+
+    raw = tables.responses(spark, sf001)
+    for df, want in ((payloads.ingest(raw), 2), (payloads.quarantine(raw), 2),
+                     (R.latest_response_per_endpoint_of(raw), 1)):
+        p = df._jdf.queryExecution().executedPlan().toString()
+        assert p.count("from_json(") == want, p
