@@ -26,6 +26,7 @@ from atlaspark.functions.payload import (
     CORRUPT_FIELD,
     STRICT_JSON,
     array_elements,
+    blank,
     is_json_object_text,
     json_object_line,
     quarantine_reason,
@@ -100,7 +101,7 @@ def split_payloads(
         *keep, F.posexplode_outer("__elems").alias("position", "__e"), "__is_text"
     ).where(F.col("position").isNotNull())
     string_elem = F.coalesce(
-        F.element_at(F.col("__is_text"), F.col("position") + 1),
+        F.try_element_at(F.col("__is_text"), F.col("position") + 1),
         # Without a variant view (e.g. duplicate keys elsewhere in the body),
         # any element text that is not another JSON value was a string.
         ~F.regexp_like(F.col("__e"), F.lit(r"^([\[{].*|true|false|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?)$")),
@@ -136,12 +137,11 @@ def apply_schema(
             *others, *[F.col("__rec").getField(f.name).alias(f.name) for f in schema.fields],
             F.lit(False).alias(corrupt_col),
         )
-    opts = {**STRICT_JSON, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
     others = [F.col(f"`{c}`") for c in df.columns if c != text_col]
     # Filters on typed fields must not parse the text again per condition.
     staged = compute_once(
         df.select(*others, F.col(text_col).alias("__text")),
-        __rec=F.from_json(F.col("__text"), with_corrupt, opts),
+        __rec=F.from_json(F.col("__text"), with_corrupt, TYPING_OPTIONS),
     )
     if require_object:
         ok = json_object_line(F.col("__text"))
@@ -183,7 +183,5 @@ def quarantine(responses: DataFrame, dedupe: bool = True) -> DataFrame:
 def parse_json_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     """Type JSON-lines text: blank lines give no row, damaged lines (not one
     complete JSON object) give all fields NULL and ``corrupt`` true."""
-    from atlaspark.functions.payload import blank
-
     kept = lines.where(~blank(F.col(text_col)))
     return apply_schema(kept, text_col, require_object=True)
