@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atlaspark.functions.text import normalise_name
+from atlaspark.functions.time import micros_between
 from atlaspark.functions.words import number_to_words
 from atlaspark.operators import analytics as A
 from atlaspark.operators.countries import (
@@ -464,8 +465,8 @@ def snapshot_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("snapshot_at").alias("last_snapshot_at"), F.count(F.lit(1)).alias("n_snapshots")
     )
     newest = df.agg(F.max("snapshot_at")).scalar()
-    lag = (F.unix_micros(newest.cast("timestamp"))
-           - F.unix_micros(F.col("last_snapshot_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    # Wall-clock difference, independent of the session time zone.
+    lag = micros_between(F.col("last_snapshot_at"), newest) / F.lit(3_600_000_000.0)
     return per.select("cca3", "last_snapshot_at", "n_snapshots", lag.alias("hours_behind"))
 
 

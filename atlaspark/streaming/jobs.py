@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from atlaspark.functions.payload import status_ok
+from atlaspark.functions.time import hour_start, wall_micros
 from atlaspark.operators.analytics import top_ranks
 from atlaspark.operators.countries import eligible_records
 from atlaspark.operators.current import read_current, upsert_latest
@@ -45,11 +46,13 @@ def fetch_log_stream(spark: SparkSession, source_dir: str, max_files_per_trigger
 def deliveries_once(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Drop repeated deliveries of a response, in any batch.
 
-    The watermark runs on the arrival time (``logged_at`` read as a session
-    time-zone timestamp); copies share it, so a copy is either still in the
-    dedupe state or older than the watermark and dropped as late.
+    The watermark runs on the arrival time ``logged_at``; copies share it,
+    so a copy is either still in the dedupe state or older than the
+    watermark and dropped as late.
     """
-    arrived = stream.withColumn("__arrived", F.col("logged_at").cast("timestamp"))
+    # Arrival time as an instant, reading the wall clock as UTC so that the
+    # session time zone (and its daylight-saving gaps) plays no part.
+    arrived = stream.withColumn("__arrived", F.timestamp_micros(wall_micros(F.col("logged_at"))))
     return (
         arrived.withWatermark("__arrived", lateness)
         .dropDuplicates(["response_id", "__arrived"])
@@ -150,7 +153,7 @@ def start_fetch_health(spark: SparkSession, source_dir: str, out_dir: str, check
     """
     s = F.col("http_status")
     rows = deliveries_once(fetch_log_stream(spark, source_dir, max_files_per_trigger)).select(
-        "url_index", F.date_trunc("hour", "fetched_at").cast("timestamp_ntz").alias("hour"), s
+        "url_index", hour_start(F.col("fetched_at")).alias("hour"), s
     )
 
     def count(batch: DataFrame, batch_id: int) -> None:

@@ -232,3 +232,14 @@ def test_population_outliers_made_up(spark):
         if code is not None:
             by.setdefault(code, []).append((r_id, v))
     _check_outliers(by, got, 2.0)
+
+
+def test_snapshot_freshness_ignores_session_time_zone(spark, odd):
+    before = {r.cca3: r.hours_behind for r in C.snapshot_freshness(spark, odd).collect()}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = {r.cca3: r.hours_behind for r in C.snapshot_freshness(spark, odd).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert after == before
