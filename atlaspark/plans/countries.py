@@ -34,7 +34,7 @@ from atlaspark.operators.flatten import (
     nested_path,
     struct_field,
 )
-from atlaspark.schema import COUNTRIES_TABLE_SCHEMA
+from atlaspark.schema import COUNTRIES_TABLE_SCHEMA, COUNTRY_FIELDS
 from atlaspark.session import new_work_dir
 from atlaspark.sources import tables
 from atlaspark.sources.snapshots import (
@@ -541,3 +541,27 @@ def currency_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "cca3", "record_id", "snapshot_at",
         F.col("previous").alias("previous_currencies"), F.col("value").alias("currencies"),
     )
+
+
+def snapshot_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshots loaded more than once: one row per (cca3, snapshot_at) with
+    several rows, with ``n_rows``, ``n_contents`` (distinct record contents,
+    the 27 fields compared as JSON text) and ``n_populations`` (distinct
+    non-null populations).  ``n_contents`` of 1 is a plain double load;
+    ``n_populations`` above 1 is a conflict to resolve.
+
+    Grouping by code *and* time spreads a hot code over many groups; the
+    distinct counts are two-phase aggregates.
+    """
+    df = _countries(spark, tables_dir).where(F.col("cca3").isNotNull())
+    content = F.to_json(F.struct(*[F.col(c) for c in COUNTRY_FIELDS]), {"ignoreNullFields": "false"})
+    keyed = df.select("cca3", "snapshot_at", "population", content.alias("__content"))
+    return (
+        keyed.groupBy("cca3", "snapshot_at")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_distinct("__content").alias("n_contents"),
+            F.count_distinct("population").alias("n_populations"),
+        )
+        .where(F.col("n_rows") > 1)
+    )

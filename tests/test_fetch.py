@@ -86,6 +86,7 @@ def test_api_data_source_one_partition_per_url(spark, scratch):
 
 
 def test_check_urls_made_up(spark):
+    # Made-up endpoint URLs covering each normalisation rule.
     rows = [
         (1, "  HTTPS://Example.COM/Path?Q=1 "), (2, "https://example.com/Path?Q=1"),
         (3, "file:///var/x.json"), (4, "htps:/example.com/a"), (5, None), (6, "http://"),

@@ -50,6 +50,7 @@ JOBS = {
     "snapshot_freshness": C.snapshot_freshness,
     "population_in_words": C.population_in_words,
     "currency_changes": C.currency_changes,
+    "snapshot_conflicts": C.snapshot_conflicts,
     "endpoint_failure_streaks": R.endpoint_failure_streaks,
 }
 
