@@ -175,39 +175,43 @@ def _union_items(fields) -> Column:
     return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 
+def _lift_structs(df: DataFrame, sep: str) -> DataFrame:
+    """Replace struct columns by ``parent{sep}member`` columns, at any depth."""
+    while any(isinstance(f.dataType, T.StructType) for f in df.schema.fields):
+        cols = []
+        for f in df.schema.fields:
+            c = F.col(f"`{f.name}`")
+            if isinstance(f.dataType, T.StructType):
+                cols += [c.getField(m.name).alias(f"{f.name}{sep}{m.name}") for m in f.dataType.fields]
+            else:
+                cols.append(c)
+        df = df.select(*cols)
+    return df
+
+
 def flatten_any(df: DataFrame, sep: str = "_", max_rounds: int = 64, product: bool = False) -> DataFrame:
     """Flatten any schema to leaf columns.
 
-    Each round lifts struct members to ``parent{sep}member`` columns and
-    expands the array and map columns (map entries give ``{sep}key`` and
-    ``{sep}value`` columns); rounds repeat until no struct, map or array
-    column remains.  By default a row is produced per element of each
-    collection, with the other collections' columns NULL, so a record yields
-    as many rows as it has collection elements (at least one).  With
+    Each round first lifts struct members, at any depth, to
+    ``parent{sep}member`` columns, then expands every array and map column
+    (map entries give ``{sep}key`` and ``{sep}value`` columns); rounds
+    repeat until no struct, map or array column remains.  By default a row
+    is produced per element of each collection, with the other collections'
+    columns NULL, so a record yields as many rows as it has collection
+    elements (at least one), and a collection nested in an element only
+    multiplies that element's row.  With
     ``product=True`` the collections of a row are expanded into their
     Cartesian product instead, which multiplies rows quickly.
     """
     out = df
     for _ in range(max_rounds):
+        out = _lift_structs(out, sep)
         fields = out.schema.fields
-        if not any(_is_nested(f.dataType) for f in fields):
-            return out
-        cols = []
-        collections = []
-        for f in fields:
-            c = F.col(f"`{f.name}`")
-            if isinstance(f.dataType, T.StructType):
-                for member in f.dataType.fields:
-                    cols.append(c.getField(member.name).alias(f"{f.name}{sep}{member.name}"))
-            elif isinstance(f.dataType, (T.ArrayType, T.MapType)):
-                collections.append(f)
-            else:
-                cols.append(c)
+        collections = [f for f in fields if isinstance(f.dataType, (T.ArrayType, T.MapType))]
         if not collections:
-            out = out.select(*cols)
-            continue
+            return out
+        scalars = [F.col(f"`{f.name}`") for f in fields if f not in collections]
         if product:
-            out = out.select(*cols, *[F.col(f"`{f.name}`") for f in collections])
             for f in collections:
                 rest = [F.col(f"`{x}`") for x in out.columns if x != f.name]
                 if isinstance(f.dataType, T.ArrayType):
@@ -219,8 +223,7 @@ def flatten_any(df: DataFrame, sep: str = "_", max_rounds: int = 64, product: bo
                     )
             continue
         items = _union_items(collections)
-        staged = out.select(*cols, F.explode_outer(items).alias("__item"))
-        keep = [F.col(f"`{c}`") for c in staged.columns if c != "__item"]
+        staged = out.select(*scalars, F.explode_outer(items).alias("__item"))
         members = []
         for f in collections:
             m = F.col("__item").getField(f.name)
@@ -229,5 +232,5 @@ def flatten_any(df: DataFrame, sep: str = "_", max_rounds: int = 64, product: bo
                 members.append(m.getField("value").alias(f"{f.name}{sep}value"))
             else:
                 members.append(m.alias(f.name))
-        out = staged.select(*keep, *members)
+        out = staged.select(*scalars, *members)
     raise ValueError("schema nests deeper than max_rounds")

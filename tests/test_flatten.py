@@ -172,3 +172,31 @@ def test_flatten_any_row_count_is_sum_of_elements(spark):
     assert got == want
     product = flatten_any(df, product=True)
     assert product.where("id = 1").count() == 6
+
+
+def _leaf_rows(value, dtype):
+    """Rows the generic flatten gives a value: the element counts of all its
+    collections (found through structs) summed recursively, at least one."""
+    def collections(v, t):
+        if isinstance(t, T.StructType):
+            for f in t.fields:
+                yield from collections(None if v is None else v.get(f.name), f.dataType)
+        elif isinstance(t, (T.ArrayType, T.MapType)):
+            yield v, t
+
+    total = 0
+    for v, t in collections(value, dtype):
+        if v is None:
+            continue
+        if isinstance(t, T.ArrayType):
+            total += sum(_leaf_rows(e, t.elementType) for e in v)
+        else:
+            total += sum(_leaf_rows(e, t.valueType) for e in v.values())
+    return max(1, total)
+
+
+def test_flatten_any_rows_per_record(spark, odd):
+    src = C._countries(spark, odd)
+    want = {r["record_id"]: _leaf_rows(r, src.schema) for r in (x.asDict(recursive=True) for x in src.collect())}
+    got = {r.record_id: r["count"] for r in C.flatten_any_schema(spark, odd).groupBy("record_id").count().collect()}
+    assert got == want
