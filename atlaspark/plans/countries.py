@@ -550,17 +550,21 @@ def snapshot_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     non-null populations).  ``n_contents`` of 1 is a plain double load;
     ``n_populations`` above 1 is a conflict to resolve.
 
-    Grouping by code *and* time spreads a hot code over many groups; the
-    distinct counts are two-phase aggregates.
+    Grouping by code *and* time spreads a hot code over many groups.
     """
     df = _countries(spark, tables_dir).where(F.col("cca3").isNotNull())
     content = F.to_json(F.struct(*[F.col(c) for c in COUNTRY_FIELDS]), {"ignoreNullFields": "false"})
-    keyed = df.select("cca3", "snapshot_at", "population", content.alias("__content"))
+    # The content fixes the population, so one map-side pre-aggregation per
+    # (code, time, content) gives all three counts without expanding rows
+    # once per distinct count.
+    per_content = df.groupBy("cca3", "snapshot_at", content.alias("__content"), "population").agg(
+        F.count(F.lit(1)).alias("__n")
+    )
     return (
-        keyed.groupBy("cca3", "snapshot_at")
+        per_content.groupBy("cca3", "snapshot_at")
         .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("__content").alias("n_contents"),
+            F.sum("__n").cast("bigint").alias("n_rows"),
+            F.count(F.lit(1)).alias("n_contents"),
             F.count_distinct("population").alias("n_populations"),
         )
         .where(F.col("n_rows") > 1)
