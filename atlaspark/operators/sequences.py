@@ -32,6 +32,15 @@ _SLICE_FIELDS = [
 ]
 
 
+def _default_partitions(spark) -> int:
+    """The session's shuffle partition count, or its default parallelism
+    when the setting is not a number (some platforms use ``auto``)."""
+    try:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism
+
+
 def _summarise(flags: np.ndarray, times: pd.Series) -> tuple:
     """Prefix, suffix and best run of True in one key's ordered slice."""
     n = len(flags)
@@ -74,7 +83,7 @@ def longest_runs(
     when no row is flagged).
     """
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = partitions or _default_partitions(spark)
     key_type = df.schema[key].dataType
     ordered = (
         df.select(key, *order, F.col(flag).cast("boolean").alias("__flag"), F.col(time_col).alias("__t"))
@@ -162,7 +171,7 @@ def changed_rows(
     those edge rows (at most two per task and key).
     """
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = partitions or _default_partitions(spark)
     keep = list(keep)
     cols = [key, *order, *keep]
     ordered = (
