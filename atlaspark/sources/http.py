@@ -94,12 +94,14 @@ def fetch_urls(
     allowed_schemes=("http", "https"),
     transport: Transport | None = None,
     on_error: str = "keep",
+    slice_size: int = 64,
 ) -> DataFrame:
     """Fetch ``url_col`` of every row; add ok, status, content_type, body,
     error and elapsed_ms.  One output row per input row, in order.
 
     ``on_error='keep'`` returns failures as rows with ``error`` set;
     ``on_error='raise'`` fails the task (and so the job) on the first one.
+    At most ``slice_size`` responses are held in memory per task at a time.
     """
     if on_error not in ("keep", "raise"):
         raise ValueError("on_error must be 'keep' or 'raise'")
@@ -109,19 +111,23 @@ def fetch_urls(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-            for pdf in batches:
-                urls = pdf[url_col].tolist()
-                results = list(pool.map(lambda u: fetch_one(u, transport, timeout, schemes), urls))
-                if on_error == "raise":
-                    failed = [(u, r["error"]) for u, r in zip(urls, results) if not r["ok"]]
-                    if failed:
-                        raise RuntimeError(f"fetch failed for {failed[0][0]!r}: {failed[0][1]}")
-                out = pdf.copy()
-                for field in RESULT_FIELDS:
-                    out[field.name] = [r[field.name] for r in results]
-                out["status"] = out["status"].astype("Int32")
-                out["elapsed_ms"] = out["elapsed_ms"].astype("Int32")
-                yield out
+            for batch in batches:
+                # Fetch and emit in small slices: bodies can be megabytes each,
+                # so memory per task stays bounded whatever the batch size.
+                for start in range(0, len(batch), slice_size):
+                    pdf = batch.iloc[start:start + slice_size]
+                    urls = pdf[url_col].tolist()
+                    results = list(pool.map(lambda u: fetch_one(u, transport, timeout, schemes), urls))
+                    if on_error == "raise":
+                        failed = [(u, r["error"]) for u, r in zip(urls, results) if not r["ok"]]
+                        if failed:
+                            raise RuntimeError(f"fetch failed for {failed[0][0]!r}: {failed[0][1]}")
+                    out = pdf.copy()
+                    for field in RESULT_FIELDS:
+                        out[field.name] = [r[field.name] for r in results]
+                    out["status"] = out["status"].astype("Int32")
+                    out["elapsed_ms"] = out["elapsed_ms"].astype("Int32")
+                    yield out
 
     return df.mapInPandas(run, schema)
 
