@@ -191,7 +191,7 @@ def test_fetch_count_records_counts_typed_records(spark, sf001):
     assert (got.n_fetched, got.n_records, got.n_corrupt) == (n_fetched, n_records, n_corrupt)
 
 
-def test_read_api_endpoints_both_paths_agree(spark, sf001):
+def test_read_api_endpoints_both_paths_agree(spark, sf001, scratch):
     transport, _ = _body_server(spark, sf001)
     # Beyond the size check the URLs are fetched on executors.
     distributed = E.read_api_endpoints(spark, sf001, max_source_urls=0, transport=transport)
@@ -201,9 +201,8 @@ def test_read_api_endpoints_both_paths_agree(spark, sf001):
     got = sorted(((r.cca3, r.population, r.corrupt) for r in distributed.collect()), key=key)
     assert got, "stored bodies hold records"
     # The data-source path, fed the same bodies through local files.
-    import tempfile
-
-    folder = tempfile.mkdtemp(dir="/tmp")
+    folder = f"{scratch}/served"
+    os.makedirs(folder)
     served = {}
     _, bodies = _body_server(spark, sf001)
     for i, (u, body) in enumerate(sorted(bodies.items())):
