@@ -1,4 +1,5 @@
-"""Streaming jobs: typed records, flat table, current state, health counts.
+"""Streaming jobs: typed records and quarantine, flat table, current state,
+health counts, continent counts, the live top five and snapshot files.
 
 Sources are folders of parquet files holding fetch-log rows (landing in
 ``logged_at`` order) or folders of JSON-lines snapshot files.  Copies of a
@@ -24,7 +25,7 @@ from atlaspark.plans.responses import flatten_records
 from atlaspark.schema import RESPONSES_SCHEMA
 from atlaspark.sources import payloads
 from atlaspark.sources.tables import path_exists
-from atlaspark.streaming.sinks import sum_increments, write_batch
+from atlaspark.streaming.sinks import read_batches, sum_increments, write_batch
 
 DEFAULT_LATENESS = "6 hours"
 
@@ -67,24 +68,42 @@ def record_stream(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFr
 
 def start_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                  available_now: bool = True, interval: str | None = None,
-                 max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Append typed records to ``{out_dir}/records`` and unusable responses
-    to ``{out_dir}/quarantine`` (two file sinks, exactly-once each)."""
-    src = fetch_log_stream(spark, source_dir, max_files_per_trigger)
-    records = record_stream(src)
-    q1 = _trigger(
-        records.writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint_dir}/records")
-        .outputMode("append"), available_now, interval,
-    ).start(f"{out_dir}/records")
-    bad = payloads.quarantine(deliveries_once(fetch_log_stream(spark, source_dir, max_files_per_trigger)),
-                              dedupe=False)
-    q2 = _trigger(
-        bad.writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-        .outputMode("append"), available_now, interval,
-    ).start(f"{out_dir}/quarantine")
-    return [q1, q2]
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Type arriving responses into ``{out_dir}/records`` and set unusable
+    ones aside in ``{out_dir}/quarantine``.
+
+    One query reads the log once; each micro-batch (persisted for its two
+    writes) is written to a folder named by its batch id in both outputs, so
+    a batch replayed after a failure replaces its own unfinished output.
+    """
+    rows = deliveries_once(fetch_log_stream(spark, source_dir, max_files_per_trigger))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_batch(payloads.ingest(batch, dedupe=False), f"{out_dir}/records", batch_id)
+            write_batch(payloads.quarantine(batch, dedupe=False), f"{out_dir}/quarantine", batch_id)
+        finally:
+            batch.unpersist()
+
+    return _trigger(
+        rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir),
+        available_now, interval,
+    ).start()
+
+
+def _empty_log(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], RESPONSES_SCHEMA)
+
+
+def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Typed records committed by :func:`start_ingest`."""
+    return read_batches(spark, f"{out_dir}/records", payloads.ingest(_empty_log(spark)).schema)
+
+
+def read_quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Unusable responses committed by :func:`start_ingest`."""
+    return read_batches(spark, f"{out_dir}/quarantine", payloads.quarantine(_empty_log(spark)).schema)
 
 
 def start_flat_table(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
