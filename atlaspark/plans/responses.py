@@ -235,3 +235,26 @@ def endpoint_failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("longest_run").alias("longest_failure_run"),
         "run_ended_at",
     )
+
+
+def record_field_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each declared field, how many fetched records carry a value.
+
+    Records are those of :func:`ingest_responses`; a field counts as present
+    when its typed value is not NULL (missing keys, JSON null and values that
+    do not fit their type are absent).  One aggregate pass counts all fields
+    at once and the one-row result is unpivoted: field, n_records,
+    n_present, present_share.
+    """
+    records = payloads.ingest(_responses(spark, tables_dir))
+    counts = records.agg(
+        F.count(F.lit(1)).alias("__n"),
+        *[F.count(F.col(f)).alias(f) for f in COUNTRY_FIELDS],
+    )
+    long = counts.unpivot("__n", list(COUNTRY_FIELDS), "field", "n_present")
+    return long.select(
+        "field",
+        F.col("__n").alias("n_records"),
+        "n_present",
+        F.when(F.col("__n") > 0, F.col("n_present") / F.col("__n")).alias("present_share"),
+    )

@@ -193,3 +193,17 @@ def test_endpoint_latency_quantiles_rank_error(spark, sf001):
             target = math.ceil(q * len(vals))
             tol = max(1, 0.01 * len(vals))
             assert any(abs(i + 1 - target) <= tol for i, x in enumerate(vals) if x == v)
+
+
+def test_record_field_coverage_matches_python(spark, odd):
+    from atlaspark.schema import COUNTRY_FIELDS
+
+    raw = read_table(spark, odd, "responses")
+    expected = _expected_records([r.asDict() for r in raw.collect()])
+    n = len(expected)
+    want = {f: sum(1 for typed, _ in expected.values() if typed[f] is not None) for f in COUNTRY_FIELDS}
+    got = {r.field: r for r in R.record_field_coverage(spark, odd).collect()}
+    assert set(got) == set(COUNTRY_FIELDS)
+    for f in COUNTRY_FIELDS:
+        assert got[f].n_records == n and got[f].n_present == want[f], f
+        assert abs(got[f].present_share - want[f] / n) < 1e-12
