@@ -569,3 +569,30 @@ def snapshot_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .where(F.col("n_rows") > 1)
     )
+
+
+def name_code_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised country names used by more than one cca3 across the
+    snapshot history: name, n_codes, and the smallest and largest code."""
+    return name_code_conflicts_of(_countries(spark, tables_dir))
+
+
+def name_code_conflicts_of(countries: DataFrame) -> DataFrame:
+    """Distinct (cca3, name) pairs are formed first, so the normaliser sees
+    distinct spellings only; both aggregates are map-side."""
+    pairs = (
+        countries
+        .select("cca3", F.col("name.common").alias("raw"))
+        .where(F.col("cca3").isNotNull() & F.col("raw").isNotNull())
+        .distinct()
+    )
+    normed = pairs.select("cca3", normalise_name(F.col("raw")).alias("name")).where(F.col("name") != "")
+    return (
+        normed.groupBy("name")
+        .agg(
+            F.count_distinct("cca3").alias("n_codes"),
+            F.min("cca3").alias("first_code"),
+            F.max("cca3").alias("last_code"),
+        )
+        .where(F.col("n_codes") > 1)
+    )

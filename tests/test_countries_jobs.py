@@ -243,3 +243,27 @@ def test_snapshot_freshness_ignores_session_time_zone(spark, odd):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert after == before
+
+
+def test_name_code_conflicts_matches_python(spark, odd):
+    rows = C._countries(spark, odd).select("cca3", "name.common").collect()
+    by = {}
+    for cca3, name in rows:
+        if cca3 is None or name is None:
+            continue
+        key = normalise(name)
+        if key:
+            by.setdefault(key, set()).add(cca3)
+    want = {k: (len(v), min(v), max(v)) for k, v in by.items() if len(v) > 1}
+    got = {r.name: (r.n_codes, r.first_code, r.last_code) for r in C.name_code_conflicts(spark, odd).collect()}
+    assert got == want
+
+
+def test_name_code_conflicts_made_up(spark):
+    # Made-up names: "Avel" under two codes (one padded and upper-case).
+    rows = [("AVL", "Avel"), ("AVX", "  AVEL "), ("BOR", "Bor"), ("BOR", "bor"), (None, "Avel"), ("CEN", None)]
+    df = spark.createDataFrame(rows, "cca3 string, common string").select(
+        "cca3", F.struct(F.col("common")).alias("name")
+    )
+    got = [tuple(r) for r in C.name_code_conflicts_of(df).collect()]
+    assert got == [("avel", 2, "AVL", "AVX")]
