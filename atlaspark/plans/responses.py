@@ -258,3 +258,73 @@ def record_field_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_present",
         F.when(F.col("__n") > 0, F.col("n_present") / F.col("__n")).alias("present_share"),
     )
+
+
+# Poll scheduling: an endpoint is polled again ``POLL_BASE_SECONDS`` after its
+# last attempt, doubled for each failure since its last usable fetch, with at
+# most ``MAX_BACKOFF_DOUBLINGS`` doublings (15 minutes up to 16 hours).
+POLL_BASE_SECONDS = 900
+MAX_BACKOFF_DOUBLINGS = 6
+
+
+def poll_backoff_of(responses: DataFrame, endpoints: DataFrame, base_seconds: int = POLL_BASE_SECONDS,
+                    max_doublings: int = MAX_BACKOFF_DOUBLINGS) -> DataFrame:
+    """Next poll time of each active endpoint from its fetch history.
+
+    Fetches are ordered by (fetched_at, response_id); each response_id counts
+    once.  The trailing failures of an endpoint are its fetches after its
+    newest usable one (all of them when none was usable).  Any fetch ordered
+    after the newest usable one is a failure by definition, so only the
+    first, aggregate pass reads and parses bodies: it keeps per endpoint the
+    last attempt and the newest usable key (partial aggregation before the
+    shuffle).  The second pass joins the narrow log (no body) with that
+    one-row-per-endpoint table (Spark broadcasts whichever side its measured
+    size allows, or splits a skewed endpoint's partition) and counts
+    distinct response ids past the key; the distinct count shuffles on
+    (url_index, response_id) first, so a hot endpoint is spread over many
+    tasks.
+
+    Endpoints whose ``active`` flag is false are not scheduled (NULL counts
+    as active); one never fetched is due at ``added_at``.  Output:
+    url_index, url, last_attempt_at, last_success_at, trailing_failures,
+    backoff_seconds, next_poll_at.
+    """
+    key = F.struct("fetched_at", "response_id")
+    ok = F.coalesce(usable(F.col("http_status"), F.col("body")), F.lit(False))
+    last = responses.groupBy("url_index").agg(
+        F.max("fetched_at").alias("last_attempt_at"),
+        F.max(F.when(ok, key)).alias("__last_ok"),
+    )
+    narrow = responses.select("url_index", "response_id", "fetched_at")
+    # Rows from the newest usable fetch on (every row when none was usable):
+    # each fetched endpoint keeps at least one row, so ``last`` is consumed
+    # once and its aggregate is computed once.
+    from_ok = narrow.join(last, "url_index").where(
+        F.col("__last_ok").isNull() | (key >= F.col("__last_ok"))
+    )
+    after_ok = F.col("__last_ok").isNull() | (key > F.col("__last_ok"))
+    stats = from_ok.groupBy("url_index", "last_attempt_at", "__last_ok").agg(
+        F.countDistinct(F.when(after_ok, F.col("response_id"))).alias("trailing_failures")
+    )
+    active = endpoints.where(F.coalesce(F.col("active"), F.lit(True))).select("url_index", "url", "added_at")
+    failures = F.coalesce(F.col("trailing_failures"), F.lit(0)).cast("long")
+    doublings = F.least(failures, F.lit(max_doublings)).cast("int")
+    backoff = F.lit(base_seconds).cast("long") * F.pow(F.lit(2), doublings).cast("long")
+    return active.join(stats, "url_index", "left").select(
+        "url_index",
+        "url",
+        "last_attempt_at",
+        F.col("__last_ok").getField("fetched_at").alias("last_success_at"),
+        failures.alias("trailing_failures"),
+        backoff.alias("backoff_seconds"),
+        F.coalesce(
+            F.col("last_attempt_at") + F.make_dt_interval(secs=backoff),
+            F.col("added_at"),
+        ).alias("next_poll_at"),
+    )
+
+
+def endpoint_poll_backoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When to poll each active endpoint next, backing off exponentially
+    after consecutive failed fetches (see :func:`poll_backoff_of`)."""
+    return poll_backoff_of(_responses(spark, tables_dir), tables.endpoints(spark, tables_dir))

@@ -52,6 +52,7 @@ JOBS = {
     "currency_changes": C.currency_changes,
     "snapshot_conflicts": C.snapshot_conflicts,
     "endpoint_failure_streaks": R.endpoint_failure_streaks,
+    "endpoint_poll_backoff": R.endpoint_poll_backoff,
 }
 
 
