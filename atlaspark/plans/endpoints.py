@@ -204,3 +204,100 @@ def retry_failed_fetches(spark: SparkSession, tables_dir: str, max_rounds: int =
             break
         todo = remaining.select("url_index", "url", "normalized", F.lit(True).alias("allowed"))
     return done.select("url_index", "url", "rounds", "ok", "status", "error")
+
+
+# A paged endpoint's normalised URL: the region's URL, then exactly one query
+# parameter ``page`` holding a page number of one to nine digits.
+PAGED_URL = r"^([^?#]+)\?page=([0-9]{1,9})$"
+
+
+def paged_endpoints(endpoints: DataFrame) -> DataFrame:
+    """``url_index, region_url, page`` of the allowed paged endpoint URLs
+    (page numbers from 1)."""
+    n = normalize_url(F.col("url"))
+    paged = endpoints.select(
+        "url_index",
+        n.alias("__n"),
+        url_allowed(F.col("url")).alias("__allowed"),
+    ).where(F.col("__allowed") & F.col("__n").rlike(PAGED_URL))
+    return paged.select(
+        "url_index",
+        F.regexp_extract("__n", PAGED_URL, 1).alias("region_url"),
+        F.regexp_extract("__n", PAGED_URL, 2).cast("int").alias("page"),
+    ).where(F.col("page") >= 1)
+
+
+def page_completeness_of(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Per paged region, how its pages stand after each page's latest fetch.
+
+    A page is ok when the latest fetch (by fetched_at, then response_id) of
+    one of its endpoints is usable.  Usability is computed where the body is
+    read, and the latest fetch per endpoint is a map-side ``max_by``, so
+    bodies never cross a shuffle.  Every later step holds one row per
+    endpoint, page or region; the page table is written once and read back,
+    so the fetch log is scanned once.  The first missing page is the smallest page
+    from 1 that is not ok, found among the candidates ``1`` and ``p + 1``
+    for every ok page ``p``: the smallest candidate that is not an ok page
+    (an anti-join), so no page range is ever generated.
+
+    Output: region_url, n_pages (distinct listed pages), max_page,
+    n_ok_pages, n_failed_pages (fetched, latest not usable),
+    n_unfetched_pages (never fetched), n_unlisted_pages (below max_page but
+    not listed), first_missing_page, complete (every page up to max_page is
+    ok).
+    """
+    fetches = responses.select(
+        "url_index",
+        "response_id",
+        "fetched_at",
+        F.coalesce(usable(F.col("http_status"), F.col("body")), F.lit(False)).alias("ok"),
+    )
+    latest = latest_per_key(fetches, ["url_index"], ["fetched_at", "response_id"])
+    paged = paged_endpoints(endpoints).join(latest.select("url_index", "ok"), "url_index", "left")
+    pages = paged.groupBy("region_url", "page").agg(
+        F.bool_or(F.coalesce(F.col("ok"), F.lit(False))).alias("ok"),
+        F.bool_or(F.col("ok").isNotNull()).alias("fetched"),
+    )
+    # The page table (one row per page) feeds four branches; writing it once
+    # to the shared work folder keeps the fetch log to a single scan.
+    spark = responses.sparkSession
+    path = new_work_dir(spark, "region_pages")
+    pages.write.mode("errorifexists").parquet(path)
+    pages = spark.read.parquet(path)
+    ok_pages = pages.where("ok").select("region_url", "page")
+    candidates = pages.select("region_url", F.lit(1).alias("page")).unionByName(
+        ok_pages.select("region_url", (F.col("page") + 1).alias("page"))
+    )
+    first_missing = (
+        candidates.join(ok_pages, ["region_url", "page"], "left_anti")
+        .groupBy("region_url")
+        .agg(F.min("page").alias("first_missing_page"))
+    )
+
+    def n(cond):
+        return F.count(F.when(cond, F.lit(1)))
+
+    per_region = pages.groupBy("region_url").agg(
+        F.count(F.lit(1)).alias("n_pages"),
+        F.max("page").alias("max_page"),
+        n(F.col("ok")).alias("n_ok_pages"),
+        n(F.col("fetched") & ~F.col("ok")).alias("n_failed_pages"),
+        n(~F.col("fetched")).alias("n_unfetched_pages"),
+    )
+    return per_region.join(first_missing, "region_url").select(
+        "region_url",
+        "n_pages",
+        "max_page",
+        "n_ok_pages",
+        "n_failed_pages",
+        "n_unfetched_pages",
+        (F.col("max_page") - F.col("n_pages")).alias("n_unlisted_pages"),
+        "first_missing_page",
+        (F.col("first_missing_page") > F.col("max_page")).alias("complete"),
+    )
+
+
+def region_page_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every page of each paged region endpoint was fetched usably
+    in its latest fetch, and which page to poll first if not."""
+    return page_completeness_of(tables.responses(spark, tables_dir), tables.endpoints(spark, tables_dir))

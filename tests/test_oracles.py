@@ -53,6 +53,7 @@ JOBS = {
     "snapshot_conflicts": C.snapshot_conflicts,
     "endpoint_failure_streaks": R.endpoint_failure_streaks,
     "endpoint_poll_backoff": R.endpoint_poll_backoff,
+    "region_page_completeness": E.region_page_completeness,
 }
 
 
