@@ -17,6 +17,7 @@ from atlaspark.functions.text import normalise_name
 from atlaspark.functions.time import micros_between
 from atlaspark.functions.words import number_to_words
 from atlaspark.operators import analytics as A
+from atlaspark.operators.columns import spread_thin_input
 from atlaspark.operators.countries import (
     eligible_records,
     first_missing_array,
@@ -96,8 +97,11 @@ def write_json_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_any_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every leaf of the country record as its own column (generic flatten)."""
-    return flatten_any(_countries(spark, tables_dir))
+    """Every leaf of the country record as its own column (generic flatten).
+
+    The flatten multiplies each record into one row per collection element,
+    so a thinly split input is spread over all cores first."""
+    return flatten_any(spread_thin_input(_countries(spark, tables_dir)))
 
 
 # ----------------------------------------------------------- projections

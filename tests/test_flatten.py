@@ -200,3 +200,14 @@ def test_flatten_any_rows_per_record(spark, odd):
     want = {r["record_id"]: _leaf_rows(r, src.schema) for r in (x.asDict(recursive=True) for x in src.collect())}
     got = {r.record_id: r["count"] for r in C.flatten_any_schema(spark, odd).groupBy("record_id").count().collect()}
     assert got == want
+
+
+def test_spread_thin_input_only_widens_narrow_inputs(spark):
+    from atlaspark.operators.columns import spread_thin_input
+
+    target = spark.sparkContext.defaultParallelism
+    thin = spark.range(100).coalesce(1)
+    wide = spark.range(0, 100, 1, target * 2)
+    assert spread_thin_input(thin).rdd.getNumPartitions() == target
+    assert spread_thin_input(wide) is wide
+    assert sorted(r.id for r in spread_thin_input(thin).collect()) == list(range(100))
