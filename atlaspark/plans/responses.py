@@ -278,11 +278,12 @@ def poll_backoff_of(responses: DataFrame, endpoints: DataFrame, base_seconds: in
     first, aggregate pass reads and parses bodies: it keeps per endpoint the
     last attempt and the newest usable key (partial aggregation before the
     shuffle).  The second pass joins the narrow log (no body) with that
-    one-row-per-endpoint table (Spark broadcasts whichever side its measured
-    size allows, or splits a skewed endpoint's partition) and counts
-    distinct response ids past the key; the distinct count shuffles on
-    (url_index, response_id) first, so a hot endpoint is spread over many
-    tasks.
+    one-row-per-endpoint table and counts distinct response ids from the
+    key on.  When Spark's runtime size check broadcasts the endpoint table,
+    the distinct count shuffles on (url_index, response_id) first, so a hot
+    endpoint is spread over many tasks; with a sort-merge join, a hot
+    endpoint's rows past its newest usable fetch are streamed through one
+    task's hash aggregate, never collected.
 
     Endpoints whose ``active`` flag is false are not scheduled (NULL counts
     as active); one never fetched is due at ``added_at``.  Output:
