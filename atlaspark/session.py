@@ -28,14 +28,17 @@ DEFAULT_CONF = {
 # partitions start high and adaptive execution coalesces them to about
 # 256 MB each; file splits of 256 MB keep scan tasks few but small enough to
 # parse in memory (one response body is at most a few MB); skewed join
-# partitions are split at run time; broadcasts stay at Spark's default
-# threshold, checked against measured stage sizes.
+# partitions are split at run time, also when an aggregate on the join key
+# follows the join (the split then costs one extra shuffle, cheaper than one
+# task holding a hot key); broadcasts stay at Spark's default threshold,
+# checked against measured stage sizes.
 CLUSTER_CONF = {
     "spark.sql.shuffle.partitions": "4000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
 }
 

@@ -110,3 +110,30 @@ def test_random_log_with_hot_endpoint(spark):
         for k in range(1, 46)
     ]
     assert run(spark, responses, endpoints) == brute(responses, endpoints)
+
+
+def test_sort_merge_path_under_cluster_settings(spark):
+    from atlaspark.session import CLUSTER_CONF
+
+    rnd = random.Random(12)
+    base = dt.datetime(2026, 2, 1)
+    responses = [
+        (i, 1 if rnd.random() < 0.4 else rnd.randint(2, 20), base + dt.timedelta(seconds=rnd.randint(0, 900)),
+         rnd.choice([200, 500, None]), rnd.choice(["[]", None, "{}"]))
+        for i in range(1500)
+    ]
+    endpoints = [(k, f"https://host{k}.example/x", base, True) for k in range(1, 22)]
+    settings = {**CLUSTER_CONF, "spark.sql.shuffle.partitions": "8",
+                "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert run(spark, responses, endpoints) == brute(responses, endpoints)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -141,3 +141,26 @@ def test_random_pages_with_hot_region(spark):
             if rnd.random() < 0.1:
                 responses.append(row)
     assert run(spark, responses, endpoints) == brute(responses, endpoints)
+
+
+def test_without_broadcasts(spark):
+    rnd = random.Random(8)
+    base = dt.datetime(2026, 2, 1)
+    endpoints = [(i, f"https://api.example.org/v2/region/r{rnd.randint(1, 6)}?page={rnd.randint(1, 12)}")
+                 for i in range(1, 120)]
+    responses = [(i, rnd.randint(1, 130), base + dt.timedelta(seconds=rnd.randint(0, 99)),
+                  rnd.choice([200, 503]), rnd.choice(["[]", "[1,"]))
+                 for i in range(600)]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert run(spark, responses, endpoints) == brute(responses, endpoints)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
