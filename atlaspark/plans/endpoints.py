@@ -19,7 +19,8 @@ from atlaspark.functions.payload import (
     status_ok,
     usable,
 )
-from atlaspark.functions.urls import normalize_url, url_allowed
+from atlaspark.functions.urls import normalize_url, url_allowed, url_parts
+from atlaspark.operators.columns import compute_once
 from atlaspark.operators.current import latest_per_key
 from atlaspark.session import new_work_dir
 from atlaspark.sources import payloads, tables
@@ -301,3 +302,42 @@ def region_page_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether every page of each paged region endpoint was fetched usably
     in its latest fetch, and which page to poll first if not."""
     return page_completeness_of(tables.responses(spark, tables_dir), tables.endpoints(spark, tables_dir))
+
+
+def mirror_agreement_of(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Per endpoint path served by more than one host, whether the hosts'
+    latest usable responses list the same country codes.
+
+    The path is an allowed URL's text after its host (path and query, as
+    written).  Each usable response is reduced, where its body is read, to
+    the sorted list of its elements' ``cca3`` values (NULL for elements
+    without one), so bodies never cross a shuffle; the latest usable
+    response per endpoint (by fetched_at, then response_id) is a map-side
+    ``max_by``.  The rest holds one row per endpoint or path.
+
+    Output: path, n_hosts (distinct hosts listing the path), n_hosts_with_data
+    (those with a usable response), n_versions (distinct code lists among
+    the path's endpoints), agree (at most one version).
+    """
+    matches, scheme, host, rest = url_parts(F.col("url"))
+    listed = endpoints.where(url_allowed(F.col("url"))).select(
+        "url_index", host.alias("host"), rest.alias("path")
+    )
+    codes = F.array_sort(F.transform(array_elements(F.col("body")), lambda e: F.get_json_object(e, "$.cca3")))
+    fetched = compute_once(
+        responses.where(status_ok(F.col("http_status"))).select("url_index", "response_id", "fetched_at", "body"),
+        codes=codes,
+    ).where(F.col("codes").isNotNull())
+    latest = latest_per_key(fetched.drop("body"), ["url_index"], ["fetched_at", "response_id"])
+    joined = listed.join(latest.select("url_index", "codes"), "url_index", "left")
+    per_path = joined.groupBy("path").agg(
+        F.countDistinct("host").alias("n_hosts"),
+        F.countDistinct(F.when(F.col("codes").isNotNull(), F.col("host"))).alias("n_hosts_with_data"),
+        F.countDistinct("codes").alias("n_versions"),
+    )
+    return per_path.where(F.col("n_hosts") >= 2).withColumn("agree", F.col("n_versions") <= 1)
+
+
+def mirror_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Do mirror hosts serving the same path return the same countries?"""
+    return mirror_agreement_of(tables.responses(spark, tables_dir), tables.endpoints(spark, tables_dir))

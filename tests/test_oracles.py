@@ -54,6 +54,7 @@ JOBS = {
     "endpoint_failure_streaks": R.endpoint_failure_streaks,
     "endpoint_poll_backoff": R.endpoint_poll_backoff,
     "region_page_completeness": E.region_page_completeness,
+    "mirror_agreement": E.mirror_agreement,
 }
 
 
@@ -65,3 +66,13 @@ def test_matches_reference_sql(spark, name, scale):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     cols, rows = duckdb_rows(reference_sql(name), tables_dir)
     assert_same(JOBS[name](spark, tables_dir), cols, rows)
+
+
+def test_mirror_agreement_at_sf01(spark):
+    """The smaller tables list no path under two hosts; sf0.1 does."""
+    import os
+
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    cols, rows = duckdb_rows(reference_sql("mirror_agreement"), tables_dir)
+    assert rows
+    assert_same(E.mirror_agreement(spark, tables_dir), cols, rows)
