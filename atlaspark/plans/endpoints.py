@@ -19,6 +19,7 @@ from atlaspark.functions.payload import (
     status_ok,
     usable,
 )
+from atlaspark.functions.time import hour_start
 from atlaspark.functions.urls import normalize_url, url_allowed, url_parts
 from atlaspark.operators.columns import compute_once
 from atlaspark.operators.current import latest_per_key
@@ -341,3 +342,43 @@ def mirror_agreement_of(responses: DataFrame, endpoints: DataFrame) -> DataFrame
 def mirror_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Do mirror hosts serving the same path return the same countries?"""
     return mirror_agreement_of(tables.responses(spark, tables_dir), tables.endpoints(spark, tables_dir))
+
+
+def host_outages_of(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Per host and wall-clock hour, how many of its endpoints fetched in
+    that hour had every fetch fail.
+
+    A fetch succeeds when it is usable (2xx and one complete JSON array).
+    Per (endpoint, hour) the job keeps only whether any fetch succeeded, a
+    map-side ``bool_or`` that repeated deliveries cannot change, so the log
+    is never de-duplicated or shuffled row by row.  Endpoints get their host
+    (lower-cased) from the allowed URLs of the endpoint list; the per-host
+    counts are partial aggregates, so a busy host costs one row per task.
+
+    Output: host, hour, n_endpoints, n_failed_endpoints, failed_share, and
+    outage: two or more endpoints fetched and all of them failed, which
+    tells a host outage from single broken endpoints.
+    """
+    per_endpoint = responses.groupBy("url_index", hour_start(F.col("fetched_at")).alias("hour")).agg(
+        F.bool_or(F.coalesce(usable(F.col("http_status"), F.col("body")), F.lit(False))).alias("any_ok")
+    )
+    _, _, host, _ = url_parts(F.col("url"))
+    hosts = endpoints.where(url_allowed(F.col("url"))).select("url_index", host.alias("host"))
+    joined = per_endpoint.join(hosts, "url_index")
+    counts = joined.groupBy("host", "hour").agg(
+        F.count(F.lit(1)).alias("n_endpoints"),
+        F.count(F.when(~F.col("any_ok"), F.lit(1))).alias("n_failed_endpoints"),
+    )
+    return counts.select(
+        "host",
+        "hour",
+        "n_endpoints",
+        "n_failed_endpoints",
+        (F.col("n_failed_endpoints") / F.col("n_endpoints")).alias("failed_share"),
+        ((F.col("n_endpoints") >= 2) & (F.col("n_failed_endpoints") == F.col("n_endpoints"))).alias("outage"),
+    )
+
+
+def host_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a host failed on all the endpoints fetched from it."""
+    return host_outages_of(tables.responses(spark, tables_dir), tables.endpoints(spark, tables_dir))

@@ -55,6 +55,7 @@ JOBS = {
     "endpoint_poll_backoff": R.endpoint_poll_backoff,
     "region_page_completeness": E.region_page_completeness,
     "mirror_agreement": E.mirror_agreement,
+    "host_outages": E.host_outages,
 }
 
 
