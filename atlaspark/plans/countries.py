@@ -600,3 +600,38 @@ def name_code_conflicts_of(countries: DataFrame) -> DataFrame:
         )
         .where(F.col("n_codes") > 1)
     )
+
+
+def snapshot_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each declared field of a country changed between
+    consecutive snapshots of its cca3 (by snapshot_at, then record_id).
+
+    A field's value is compared as JSON text (maps in stored entry order;
+    NULL differs from every value).  All 27 field texts of a snapshot travel
+    as one text through :func:`changed_rows`, which range-partitions by
+    (code, time) so a hot code spans many tasks; the snapshots it reports as
+    changed are compared field by field.  Every code gets one row per field
+    from a generator, without a join to a field table.
+
+    Output: cca3, field, n_snapshots, n_changes.
+    """
+    from atlaspark.operators.sequences import changed_rows
+
+    fields = list(COUNTRY_FIELDS)
+    df = _countries(spark, tables_dir).where(F.col("cca3").isNotNull())
+    texts = F.to_json(F.array(*[F.to_json(F.struct(F.col(f).alias("v"))) for f in fields]))
+    changes = changed_rows(df.select("cca3", "snapshot_at", "record_id", texts.alias("__t")),
+                           "cca3", ["snapshot_at", "record_id"], "__t")
+    prev = F.from_json("previous", "array<string>")
+    cur = F.from_json("value", "array<string>")
+    names = F.array(*[F.lit(f) for f in fields])
+    per_field = changes.select(
+        "cca3",
+        F.arrays_zip(names.alias("field"), prev.alias("p"), cur.alias("c")).alias("__z"),
+    ).select("cca3", F.inline("__z")).where(~F.col("p").eqNullSafe(F.col("c")))
+    counts = per_field.groupBy("cca3", "field").agg(F.count(F.lit(1)).alias("n_changes"))
+    codes = df.groupBy("cca3").agg(F.count(F.lit(1)).alias("n_snapshots"))
+    every = codes.select("cca3", F.explode(names).alias("field"), "n_snapshots")
+    return every.join(counts, ["cca3", "field"], "left").select(
+        "cca3", "field", "n_snapshots", F.coalesce(F.col("n_changes"), F.lit(0)).alias("n_changes")
+    )

@@ -56,6 +56,7 @@ JOBS = {
     "region_page_completeness": E.region_page_completeness,
     "mirror_agreement": E.mirror_agreement,
     "host_outages": E.host_outages,
+    "snapshot_field_changes": C.snapshot_field_changes,
 }
 
 
