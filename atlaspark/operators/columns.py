@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -35,3 +36,40 @@ def spread_thin_input(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def sorted_maps(col: Column, dtype: T.DataType) -> Column:
+    """``col`` with the entries of every map, at any depth, in key order.
+
+    Map keys are unique, so the result is the same for maps that hold the
+    same entries in a different order; serialised with ``to_json`` it
+    compares maps by content.
+    """
+    if isinstance(dtype, T.MapType):
+        values = F.transform_values(col, lambda _, v: sorted_maps(v, dtype.valueType))
+        return F.map_from_entries(F.array_sort(F.map_entries(values), _by_key))
+    if isinstance(dtype, T.StructType):
+        if not any(_has_map(f.dataType) for f in dtype.fields):
+            return col
+        members = [sorted_maps(col.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields]
+        return F.when(col.isNotNull(), F.struct(*members))
+    if isinstance(dtype, T.ArrayType) and _has_map(dtype.elementType):
+        return F.transform(col, lambda e: sorted_maps(e, dtype.elementType))
+    return col
+
+
+def _by_key(left: Column, right: Column) -> Column:
+    """Order map entries by key alone (keys are unique; values may be maps,
+    which Spark cannot order)."""
+    lk, rk = left.getField("key"), right.getField("key")
+    return F.when(lk < rk, -1).when(lk > rk, 1).otherwise(0)
+
+
+def _has_map(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.MapType):
+        return True
+    if isinstance(dtype, T.StructType):
+        return any(_has_map(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, T.ArrayType):
+        return _has_map(dtype.elementType)
+    return False

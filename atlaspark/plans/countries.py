@@ -17,7 +17,7 @@ from atlaspark.functions.text import normalise_name
 from atlaspark.functions.time import micros_between
 from atlaspark.functions.words import number_to_words
 from atlaspark.operators import analytics as A
-from atlaspark.operators.columns import spread_thin_input
+from atlaspark.operators.columns import sorted_maps, spread_thin_input
 from atlaspark.operators.countries import (
     eligible_records,
     first_missing_array,
@@ -606,8 +606,8 @@ def snapshot_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each declared field of a country changed between
     consecutive snapshots of its cca3 (by snapshot_at, then record_id).
 
-    A field's value is compared as JSON text (maps in stored entry order;
-    NULL differs from every value).  All 27 field texts of a snapshot travel
+    A field's value is compared as JSON text with map entries in key order,
+    so maps compare by content (NULL differs from every value).  All 27 field texts of a snapshot travel
     as one text through :func:`changed_rows`, which range-partitions by
     (code, time) so a hot code spans many tasks; the snapshots it reports as
     changed are compared field by field.  Every code gets one row per field
@@ -619,7 +619,10 @@ def snapshot_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     fields = list(COUNTRY_FIELDS)
     df = _countries(spark, tables_dir).where(F.col("cca3").isNotNull())
-    texts = F.to_json(F.array(*[F.to_json(F.struct(F.col(f).alias("v"))) for f in fields]))
+    schema = df.schema
+    texts = F.to_json(F.array(*[
+        F.to_json(F.struct(sorted_maps(F.col(f), schema[f].dataType).alias("v"))) for f in fields
+    ]))
     changes = changed_rows(df.select("cca3", "snapshot_at", "record_id", texts.alias("__t")),
                            "cca3", ["snapshot_at", "record_id"], "__t")
     prev = F.from_json("previous", "array<string>")

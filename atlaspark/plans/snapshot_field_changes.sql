@@ -1,9 +1,9 @@
 -- Expected rows of snapshot field changes: per cca3 and declared field, the
--- snapshots (by snapshot_at, then record_id) whose field JSON differs from
--- the previous snapshot of the same code.
+-- snapshots (by snapshot_at, then record_id) whose field JSON, with map
+-- entries in key order, differs from the previous snapshot of the same code.
 WITH c AS (
   SELECT cca3, snapshot_at, record_id,
-         to_json("name") AS "name",
+         to_json(CASE WHEN name IS NOT NULL THEN struct_pack(common := name.common, official := name.official, nativeName := map_from_entries(list_sort(map_entries(name.nativeName)))) END) AS "name",
          to_json("tld") AS "tld",
          to_json("cca2") AS "cca2",
          to_json("ccn3") AS "ccn3",
@@ -11,25 +11,25 @@ WITH c AS (
          to_json("independent") AS "independent",
          to_json("status") AS "status",
          to_json("unMember") AS "unMember",
-         to_json("currencies") AS "currencies",
+         to_json(map_from_entries(list_sort(map_entries("currencies")))) AS "currencies",
          to_json("idd") AS "idd",
          to_json("capital") AS "capital",
          to_json("altSpellings") AS "altSpellings",
-         to_json("translations") AS "translations",
+         to_json(map_from_entries(list_sort(map_entries("translations")))) AS "translations",
          to_json("latlng") AS "latlng",
          to_json("landlocked") AS "landlocked",
          to_json("area") AS "area",
-         to_json("demonyms") AS "demonyms",
+         to_json(map_from_entries(list_sort(map_entries("demonyms")))) AS "demonyms",
          to_json("flag") AS "flag",
          to_json("maps") AS "maps",
          to_json("population") AS "population",
          to_json("car") AS "car",
          to_json("timezones") AS "timezones",
          to_json("continents") AS "continents",
-         to_json("flags") AS "flags",
-         to_json("coatOfArms") AS "coatOfArms",
+         to_json(map_from_entries(list_sort(map_entries("flags")))) AS "flags",
+         to_json(map_from_entries(list_sort(map_entries("coatOfArms")))) AS "coatOfArms",
          to_json("startOfWeek") AS "startOfWeek",
-         to_json("capitalInfo") AS "capitalInfo"
+         to_json(map_from_entries(list_sort(map_entries("capitalInfo")))) AS "capitalInfo"
   FROM countries WHERE cca3 IS NOT NULL
 ), l AS (
   SELECT *,

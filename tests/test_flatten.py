@@ -211,3 +211,22 @@ def test_spread_thin_input_only_widens_narrow_inputs(spark):
     assert spread_thin_input(thin).rdd.getNumPartitions() == target
     assert spread_thin_input(wide) is wide
     assert sorted(r.id for r in spread_thin_input(thin).collect()) == list(range(100))
+
+
+def test_sorted_maps_compares_maps_by_content(spark):
+    from pyspark.sql import functions as F
+
+    from atlaspark.operators.columns import sorted_maps
+
+    schema = "k long, s struct<a: string, m: map<string, map<string, int>>>"
+    rows = [
+        (1, ("x", {"b": {"z": 1, "y": 2}, "a": {}})),
+        (2, ("x", {"a": {}, "b": {"y": 2, "z": 1}})),
+        (3, None),
+        (4, ("x", None)),
+    ]
+    df = spark.createDataFrame(rows, schema)
+    out = df.select("k", F.to_json(sorted_maps(F.col("s"), df.schema["s"].dataType)).alias("j"))
+    got = {r.k: r.j for r in out.collect()}
+    assert got[1] == got[2] == '{"a":"x","m":{"a":{},"b":{"y":2,"z":1}}}'
+    assert got[3] is None and got[4] == '{"a":"x"}'
