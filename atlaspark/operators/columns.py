@@ -46,8 +46,9 @@ def sorted_maps(col: Column, dtype: T.DataType) -> Column:
     compares maps by content.
     """
     if isinstance(dtype, T.MapType):
-        values = F.transform_values(col, lambda _, v: sorted_maps(v, dtype.valueType))
-        return F.map_from_entries(F.array_sort(F.map_entries(values), _by_key))
+        keys = F.array_sort(F.map_keys(col))
+        values = F.transform(keys, lambda k: sorted_maps(F.element_at(col, k), dtype.valueType))
+        return F.when(col.isNotNull(), F.map_from_arrays(keys, values))
     if isinstance(dtype, T.StructType):
         if not any(_has_map(f.dataType) for f in dtype.fields):
             return col
@@ -58,13 +59,6 @@ def sorted_maps(col: Column, dtype: T.DataType) -> Column:
     return col
 
 
-def _by_key(left: Column, right: Column) -> Column:
-    """Order map entries by key alone (keys are unique; values may be maps,
-    which Spark cannot order)."""
-    lk, rk = left.getField("key"), right.getField("key")
-    return F.when(lk < rk, -1).when(lk > rk, 1).otherwise(0)
-
-
 def _has_map(dtype: T.DataType) -> bool:
     if isinstance(dtype, T.MapType):
         return True
