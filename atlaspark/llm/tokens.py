@@ -16,7 +16,10 @@ from itertools import chain
 import numpy as np
 
 VOCABULARY = "byte_bpe_50k.json"
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 2_000_000
+# A byte-level vocabulary writes bytes that aren't printable as characters from 256 on, in order.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {byte: 256 + k for k, byte in enumerate(x for x in range(256) if x not in PRINTABLE)}
 _UNSAFE = re.compile(r" \s|\s ")
 
 
@@ -38,14 +41,33 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.model = self.tokenizer.model
+        self.marks = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ",."}
         self.kept = kept
         self.codes: dict[str, int] = {}
         self.ids, self.ends = np.empty(1 << 16, np.uint32), np.zeros(1 << 12, np.int64)
 
+    def _word(self, piece: str) -> list[int] | None:
+        """The ids of a space and a Latin word, with a comma or full stop or without; None for other pieces.
+
+        The vocabulary keeps letters together and apart from other characters,
+        so the model can be asked directly, which takes a third of the time.
+        """
+        mark = piece[-1:] if piece[-1:] in self.marks else ""
+        word = piece[:-1] if mark else piece
+        if not word.isalpha() or max(word) > "\u024f":
+            return None
+        ids = [token.id for token in self.model.tokenize(f" {word}".encode().decode("latin-1").translate(BYTE_CHARACTERS))]
+        return ids + self.marks[mark] if mark else ids
+
     def _learn(self, pieces: list[str]) -> dict[str, int]:
         """Encode new pieces, each after a space, and number them behind the kept ones, as far as there is room for good."""
         code = len(self.codes)
-        found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast([f" {piece}" for piece in pieces], add_special_tokens=False)]
+        found = list(map(self._word, pieces))
+        others = [k for k, ids in enumerate(found) if ids is None]
+        encodings = self.tokenizer.encode_batch_fast([f" {pieces[k]}" for k in others], add_special_tokens=False)
+        for k, encoding in zip(others, encodings):
+            found[k] = encoding.ids
         ends = self.ends[code] + np.cumsum([len(ids) for ids in found])
         while ends[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
