@@ -16,6 +16,11 @@ is one component; only documents of different components that still share a key
 are compared in pairs.  A group of thousands of near copies so costs one
 comparison for each of them, and no link between components is lost.
 
+Documents that merely share a passage have a few common keys, alike ones many;
+how many they need follows from their sizes, and only pairs that have them are
+compared.  If the smallest document isn't the same for all their keys, the pair
+waits for the second step, which counts all of them.
+
 Every comparison counts the common shingles of both whole texts.
 
 Defined results: a document with fewer words than a shingle has its whole word
@@ -44,7 +49,7 @@ PERCENT = 75
 # Tokens that a task has seen in so many of the documents that it reads are
 # frequent.  The order of tokens only decides speed, so this may be a guess, and
 # the list that all tasks get may end at a fixed size.
-FREQUENT_DOCUMENTS, FREQUENT_TOKENS = 12, 250_000
+FREQUENT_DOCUMENTS, FREQUENT_TOKENS = 4, 1_000_000
 SHORT = 64  # shingles of a document that has pairs of frequent tokens as keys
 
 
@@ -101,6 +106,20 @@ def prefix_keys(tokens: np.ndarray, rank: np.ndarray, percent: int = PERCENT) ->
     return np.unique(np.concatenate(keys))
 
 
+def least_common(percent: int) -> str:
+    """Whether ``common`` keys are enough for documents of n_a and n_b shingles.
+
+    Of the document whose prefix ends first, every token of the prefix that isn't
+    common is missing in the other one.  So at most the tokens behind the prefix
+    and the common ones are shared, and alike sets share
+    percent / (100 + percent) of both sizes together.  Documents with pairs of
+    tokens as keys, and ids with several texts, need one common key.
+    """
+    behind = "greatest({0} * n_a, {0} * n_b) div 100 + 1".format(percent)
+    counted = f"100 * least(n_a, n_b) >= {percent * SHORT} AND n_a = most_a AND n_b = most_b"
+    return f"NOT ({counted}) OR {100 + percent} * (common + {behind}) >= {percent} * (n_a + n_b)"
+
+
 def sketches(docs: DataFrame, frequent: np.ndarray, width: int, percent: int) -> DataFrame:
     """(doc_id, n_shingles, set_key, keys) of each document; set_key is missing for empty sets."""
     held = docs.sparkSession.sparkContext.broadcast(frequent)  # of bounded size
@@ -169,10 +188,17 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
     same = copies.select("doc_id").join(several, "doc_id", "left_anti")
     met = keys.join(shared.drop("most"), "key").join(same, "doc_id", "left_anti")
     met = saved(met, "met")
-    texts = saved(docs.select("doc_id", "text").join(met.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
+    texts = docs.select("doc_id", "text").filter("doc_id IS NOT NULL")
+    sizes = sketch.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("n_shingles").alias("n"), F.max("n_shingles").alias("most"))
+
+    def enough(pairs: DataFrame) -> DataFrame:
+        """Pairs (a, b) of the rows, one for each common key, that have as many keys in common as alike texts do."""
+        counted = pairs.groupBy("a", "b").agg(F.count("*").alias("common"))
+        of_a, of_b = (sizes.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("most").alias(f"most_{x}")) for x in "ab")
+        return counted.join(of_b, "b").join(of_a, "a").filter(least_common(percent)).select("a", "b")
 
-    stars = met.filter("doc_id <> least").select(F.col("least").alias("a"), F.col("doc_id").alias("b")).distinct()
-    found = saved(linked(stars, texts, width, percent), "stars")
+    stars = saved(enough(met.filter("doc_id <> least").select(F.col("least").alias("a"), F.col("doc_id").alias("b"))), "stars")
+    found = saved(linked(stars, texts, width, percent), "near")
     groups = components(found)
     # documents of different components that share a key
     at = met.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
@@ -181,7 +207,7 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
     other = at.select("key", *(F.col(name).alias(f"{name}_b") for name in ("doc_id", "n_shingles", "component")))
     pairs = at.join(other, "key").filter("doc_id < doc_id_b AND component <> component_b")
     pairs = pairs.filter(f"100 * least(n_shingles, n_shingles_b) >= {percent} * greatest(n_shingles, n_shingles_b)")
-    pairs = pairs.select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
+    pairs = enough(pairs.select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"))).join(stars, ["a", "b"], "left_anti")
     found = found.union(saved(linked(pairs, texts, width, percent), "pairs"))
     ids = components(found.union(copies.select("doc_id", "class_id")))
     return (
