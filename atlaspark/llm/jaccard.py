@@ -50,6 +50,7 @@ PERCENT = 75
 # frequent.  The order of tokens only decides speed, so this may be a guess, and
 # the list that all tasks get may end at a fixed size.
 FREQUENT_DOCUMENTS, FREQUENT_TOKENS = 4, 1_000_000
+BROADCAST_IDS = 2_000_000  # up to so many documents are picked where their texts are read, more by a shuffle
 SHORT = 64  # shingles of a document that has pairs of frequent tokens as keys
 
 
@@ -163,6 +164,9 @@ def linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
                 alike.append(100 * common >= percent * (len(one) + len(other) - common) and common > 0)
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    few = ids.count() <= BROADCAST_IDS
+    texts = texts.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
     both = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     both = both.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
@@ -195,9 +199,11 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
         """Pairs (a, b) of the rows, one for each common key, that have as many keys in common as alike texts do."""
         counted = pairs.groupBy("a", "b").agg(F.count("*").alias("common"))
         of_a, of_b = (sizes.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("most").alias(f"most_{x}")) for x in "ab")
-        return counted.join(of_b, "b").join(of_a, "a").filter(least_common(percent)).select("a", "b")
+        return counted.join(of_b, "b").join(of_a, "a").filter(least_common(percent)).select("a", "b", "common")
 
-    stars = saved(enough(met.filter("doc_id <> least").select(F.col("least").alias("a"), F.col("doc_id").alias("b"))), "stars")
+    stars = enough(met.filter("doc_id <> least").select(F.col("least").alias("a"), F.col("doc_id").alias("b")))
+    # of several smallest documents, the one with the most keys in common
+    stars = saved(stars.groupBy("b").agg(F.max_by("a", "common").alias("a")).select("a", "b"), "stars")
     found = saved(linked(stars, texts, width, percent), "near")
     groups = components(found)
     # documents of different components that share a key
@@ -207,8 +213,8 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
     other = at.select("key", *(F.col(name).alias(f"{name}_b") for name in ("doc_id", "n_shingles", "component")))
     pairs = at.join(other, "key").filter("doc_id < doc_id_b AND component <> component_b")
     pairs = pairs.filter(f"100 * least(n_shingles, n_shingles_b) >= {percent} * greatest(n_shingles, n_shingles_b)")
-    pairs = enough(pairs.select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"))).join(stars, ["a", "b"], "left_anti")
-    found = found.union(saved(linked(pairs, texts, width, percent), "pairs"))
+    pairs = enough(pairs.select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"))).select("a", "b").join(stars, ["a", "b"], "left_anti")
+    found = found.union(saved(linked(saved(pairs, "pairs"), texts, width, percent), "others"))
     ids = components(found.union(copies.select("doc_id", "class_id")))
     return (
         sketch.join(ids.withColumnRenamed("node", "doc_id").dropDuplicates(["doc_id"]), "doc_id", "left")

@@ -27,6 +27,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from atlaspark.llm.ordering import numbered
 from atlaspark.session import new_work_dir
@@ -80,6 +81,18 @@ def text_key(text: str | None) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+def with_text_key(docs: DataFrame, name: str) -> DataFrame:
+    """Add the fingerprint of each text to the rows of ``docs`` as ``name``."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.array(map(text_key, batch.column(at).to_pylist()), pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, keys], names=[*batch.schema.names, name])
+
+    at = docs.columns.index("text")
+    return docs.mapInArrow(add, StructType([*docs.schema.fields, StructField(name, LongType())]))
+
+
 def ranked(suffixes: DataFrame, by: list[str], folder: str) -> DataFrame:
     """(place, rank) of the suffixes that share the columns ``by`` with another one, ranked by these."""
     groups = suffixes.groupBy(*by).agg(F.count("*").alias("n")).filter("n > 1").drop("n")
@@ -128,13 +141,6 @@ def without_lines(text: str, runs: list[tuple[int, int]]) -> tuple[str, int, int
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Rows (doc_id, text_key, n_lines, n_removed, text) with the text that is left of each row of (doc_id, text)."""
     runs = later_copies(docs, min_words).groupBy("doc_id", "text_key").agg(F.collect_list("start").alias("starts"), F.collect_list("length").alias("lengths"))
-    schema = "doc_id long, text_key long, text string"
-
-    def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.array(map(text_key, batch.column(1).to_pylist()), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), keys, batch.column(1)], names=["doc_id", "text_key", "text"])
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -147,7 +153,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
             columns = [pa.array(lines, pa.int64()), pa.array(removed, pa.int64()), pa.array(text, pa.string())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names=["doc_id", "text_key", "n_lines", "n_removed", "text"])
 
-    keyed = docs.select("doc_id", "text").mapInArrow(key, schema)
+    keyed = with_text_key(docs.select("doc_id", "text"), "text_key")
     runs = runs.withColumnsRenamed({"doc_id": "run_id", "text_key": "run_key"})
     same = F.col("doc_id").eqNullSafe(F.col("run_id")) & (F.col("text_key") == F.col("run_key"))
     return (

@@ -1,5 +1,79 @@
-"""From raw documents to packed token sequences: the stages of a training corpus."""
+"""From raw documents to packed token sequences: the stages of a training corpus.
+
+Each stage takes (spark, docs, sf_dir) and returns a DataFrame; :func:`run` writes
+the result of each as Parquet below the session's shared folder and reads it
+again, so a later stage never depends on the executors of an earlier one.
+
+Rows without a doc_id can't be told apart and are left out by the first stage.
+Other missing values, empty texts and additional columns pass through.
+"""
 
 from __future__ import annotations
 
-STAGES = []
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from atlaspark.llm import decontaminate, jaccard, lines, packing, toxicity
+from atlaspark.llm.tokens import vocabulary_path
+from atlaspark.session import new_work_dir
+
+
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the toxicity model doesn't reject."""
+    docs = docs.filter("doc_id IS NOT NULL")
+    scored = toxicity.score(docs, toxicity.trained_on_labels(spark, sf_dir), output="_toxicity")
+    return scored.filter(F.col("_toxicity") < toxicity.THRESHOLD).select(*docs.columns)
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the runs of lines that an earlier one has.
+
+    A document of which no word is left was a copy and goes; one that had no word
+    before stays.  ``n_chars`` follows the text.
+    """
+    kept = lines.drop_repeated_lines(docs).filter("n_removed > 0").dropDuplicates(["doc_id", "text_key"])
+    kept = kept.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("text").alias("_text"))
+    keyed = lines.with_text_key(docs, "_text_key")
+    joined = keyed.join(kept, (F.col("doc_id") == F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left")
+    joined = joined.filter("_id IS NULL OR _text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'")
+    changed = {"text": F.coalesce("_text", "text"), "n_chars": F.when(F.col("_id").isNull(), F.col("n_chars")).otherwise(F.length("_text"))}
+    return joined.select(*(changed[name].alias(name) if name in changed else F.col(f"`{name}`") for name in docs.columns))
+
+
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near copies: the one with the smallest doc_id."""
+    groups = jaccard.similar_documents(docs)
+    kept = docs.dropDuplicates(["doc_id"])
+    return _without(kept, groups.filter("doc_id <> component_id"))
+
+
+def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no passage of the benchmark."""
+    return _without(docs, decontaminate.contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+
+
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 1,024 tokens."""
+    return packing.pack_documents(docs, vocabulary_path())
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("line dedup", drop_repeated_lines),
+    ("n-gram Jaccard join", keep_one_of_similar),
+    ("benchmark decontamination", drop_benchmark_passages),
+    ("best-fit packing", pack),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the table of documents."""
+    docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), new_work_dir(spark, "pipeline")
+    for k, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{k}")
+        docs = spark.read.parquet(f"{folder}/{k}")
+    return docs
