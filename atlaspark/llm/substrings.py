@@ -21,7 +21,6 @@ stays empty.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np

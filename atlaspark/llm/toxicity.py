@@ -29,7 +29,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 TERM_BITS = 18
 FACTORS = 4
-MAX_TRAINING = 20_000
+MAX_TRAINING = 10_000
 EPOCHS = 30
 BATCH = 64
 RATE = 0.05
@@ -93,9 +93,8 @@ class FactorizationMachine:
 
     def fit(self, documents: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> FactorizationMachine:
         rate = np.clip(labels.mean(), 1e-3, 1 - 1e-3)
-        terms, sizes = np.concatenate(documents), [len(x) for x in documents]
-        among = np.bincount(terms, minlength=1 << TERM_BITS)
-        toxic = np.bincount(terms, np.repeat(labels, sizes), 1 << TERM_BITS)
+        toxic, clean = (np.bincount(np.concatenate([np.empty(0, np.int32), *(x for x, y in zip(documents, labels) if (y > 0) == which)]), minlength=1 << TERM_BITS) for which in (True, False))
+        among = toxic + clean
         deviation = np.abs(toxic - among * rate) / np.sqrt(np.maximum(among, 1) * rate * (1 - rate))
         self.counted = (among >= MIN_DOCUMENTS) & (deviation >= MIN_DEVIATION)
         documents = [x[self.counted[x]] for x in documents]

@@ -157,7 +157,7 @@ def parse_record(record: bytes) -> tuple:
     return (
         _page_id(warc["warc-record-id"]), warc["warc-target-uri"], int(http["content-length"]), stated,
         warc["warc-type"], _page_id(warc.get("warc-refers-to")), verified, payload,
-    )
+    )
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
