@@ -37,15 +37,20 @@ def status_ok(status: Column) -> Column:
 
 
 def one_value(text: Column) -> Column:
-    """True when ``text`` holds exactly one JSON value (white space allowed)."""
-    wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
-    return F.coalesce(F.json_array_length(wrapped) == 2, F.lit(False))
+    """True when ``text`` holds exactly one JSON value (white space allowed).
+
+    The reader ignores what follows a complete array.  Text behind the value
+    shows with another element after it, a bracket in it without one.
+    """
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    return F.coalesce((followed == 2) & (alone == 1), F.lit(False))
 
 
 def strict_one_value(text: Column) -> Column:
     """As :func:`one_value`, with strict JSON syntax throughout."""
-    wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
-    return F.coalesce(F.size(F.from_json(wrapped, "array<string>", STRICT_JSON)) == 2, F.lit(False))
+    followed = F.concat(F.lit("["), text, F.lit(",0]"))
+    return one_value(text) & F.coalesce(F.size(F.from_json(followed, "array<string>", STRICT_JSON)) == 2, F.lit(False))
 
 
 def array_elements(body: Column) -> Column:

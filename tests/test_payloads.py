@@ -207,3 +207,15 @@ def test_record_field_coverage_matches_python(spark, odd):
     for f in COUNTRY_FIELDS:
         assert got[f].n_records == n and got[f].n_present == want[f], f
         assert abs(got[f].present_share - want[f] / n) < 1e-12
+
+
+def test_text_behind_an_array_is_not_one_value(spark):
+    """Bodies damaged on purpose for this test."""
+    from pyspark.sql import functions as F
+
+    from atlaspark.functions.payload import one_value, strict_one_value
+
+    bodies = {'[{"cca3":"BBB"}]': True, '[{"cca3":"BBB"}],0]': False, '[1]]': False, '[1][2]': False, '[1],[2]': False, "{}": True}
+    rows = spark.createDataFrame([(body,) for body in bodies], "body string")
+    got = rows.select("body", one_value(F.col("body")).alias("one"), strict_one_value(F.col("body")).alias("strict")).collect()
+    assert {r.body: r.one for r in got} == {r.body: r.strict for r in got} == bodies
