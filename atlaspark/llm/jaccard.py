@@ -41,7 +41,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlaspark.llm.components import components
-from atlaspark.llm.words import WordHashes, mixed, rolling
+from atlaspark.llm.words import MULTIPLIER, FoldedWords, distinct, mixed
 from atlaspark.session import new_work_dir
 
 SHINGLE_WORDS = 5
@@ -54,21 +54,24 @@ BROADCAST_IDS = 2_000_000  # up to so many documents are picked where their text
 SHORT = 64  # shingles of a document that has pairs of frequent tokens as keys
 
 
-def shingles(text: str | None, hashes: WordHashes, width: int) -> np.ndarray:
+def shingles(text: str | None, words: FoldedWords, width: int) -> np.ndarray:
     """The distinct shingles of a text as sorted fingerprints."""
-    words = text.encode("utf-8", "surrogatepass").lower().split() if text else []
-    if not words:
-        return np.empty(0, np.uint64)
-    found = hashes.of(words)
-    with np.errstate(over="ignore"):
-        return np.unique(mixed(rolling(found, min(width, len(words)))))
+    found = words.of(text)
+    width = min(width, len(found))
+    if not width:
+        return found
+    total = found[: len(found) - width + 1].copy()
+    for k in range(1, width):
+        total *= MULTIPLIER
+        total += found[k : len(found) - width + 1 + k]
+    return distinct(mixed(total))
 
 
 def frequent_tokens(docs: DataFrame, width: int) -> np.ndarray:
     """Tokens that many documents share, the least frequent first; at most ``FREQUENT_TOKENS``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, held, size = WordHashes(), [], 0
+        words, held, size = FoldedWords(), [], 0
 
         def shared() -> pa.RecordBatch:
             tokens, n = np.unique(np.concatenate(held), return_counts=True)
@@ -77,7 +80,7 @@ def frequent_tokens(docs: DataFrame, width: int) -> np.ndarray:
 
         for batch in batches:
             for text in batch.column("text").to_pylist():
-                held.append(shingles(text, hashes, width))
+                held.append(shingles(text, words, width))
                 size += len(held[-1])
                 if size > 4_000_000:
                     yield shared()
@@ -104,7 +107,7 @@ def prefix_keys(tokens: np.ndarray, rank: np.ndarray, percent: int = PERCENT) ->
         frequent = tokens[longer[rank[longer] > 0]]
         first, second = np.triu_indices(len(frequent), 1)
         keys.append(mixed(frequent[first] * np.uint64(3) + frequent[second]))
-    return np.unique(np.concatenate(keys))
+    return distinct(np.concatenate(keys))
 
 
 def least_common(percent: int) -> str:
@@ -126,12 +129,12 @@ def sketches(docs: DataFrame, frequent: np.ndarray, width: int, percent: int) ->
     held = docs.sparkSession.sparkContext.broadcast(frequent)  # of bounded size
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, by_token = WordHashes(), np.argsort(held.value)
+        words, by_token = FoldedWords(), np.argsort(held.value)
         common = held.value[by_token]
         for batch in batches:
             rows = []
             for text in batch.column("text").to_pylist():
-                tokens = shingles(text, hashes, width)
+                tokens = shingles(text, words, width)
                 if not len(tokens):
                     rows.append((0, None, None))
                     continue
@@ -153,14 +156,14 @@ def linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
     """Those of the ``pairs`` (a, b) whose texts are alike."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, last, one = WordHashes(), None, np.empty(0, np.uint64)
+        words, last, one = FoldedWords(), None, np.empty(0, np.uint64)
         for batch in batches:
             alike = []
             for a, text_a, text_b in zip(*(batch.column(k).to_pylist() for k in ("a", "text_a", "text_b"))):
                 if (a, text_a) != last:
-                    last, one = (a, text_a), shingles(text_a, hashes, width)
-                other = shingles(text_b, hashes, width)
-                common = len(one) + len(other) - len(np.union1d(one, other))
+                    last, one = (a, text_a), shingles(text_a, words, width)
+                other = shingles(text_b, words, width)
+                common = len(one) + len(other) - len(distinct(np.concatenate((one, other))))
                 alike.append(100 * common >= percent * (len(one) + len(other) - common) and common > 0)
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 

@@ -36,6 +36,44 @@ def split_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").split() if text else []
 
 
+class FoldedWords:
+    """64-bit fingerprints of the words of a text, with A-Z read as a-z.
+
+    A word's fingerprint is a polynomial over random values of its bytes.  All
+    words of a text are added up in one pass, and a factor for the first byte of
+    each makes the sum independent of where the word stands.
+    """
+
+    def __init__(self):
+        self.values = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
+        self.values[ord("A") : ord("Z") + 1] = self.values[ord("a") : ord("z") + 1]
+        self.values[[0x20, *range(0x09, 0x0E)]] = 0  # between words
+        self.powers = self.inverse = np.ones(1, np.uint64)
+
+    def of(self, text: str | None) -> np.ndarray:
+        data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+        if len(data) > len(self.powers):
+            steps = np.full(max(len(data), 1 << 16), MULTIPLIER)
+            self.powers = np.cumprod(steps)
+            steps[:] = pow(int(MULTIPLIER), -1, 1 << 64)
+            self.inverse = np.cumprod(steps)
+        values = self.values[data]
+        inside = values != 0
+        starts = np.flatnonzero(inside[1:] > inside[:-1]) + 1
+        if len(inside) and inside[0]:
+            starts = np.concatenate(([0], starts))
+        if not len(starts):
+            return np.empty(0, np.uint64)
+        values *= self.powers[: len(data)]
+        return mixed(np.add.reduceat(values, starts) * self.inverse[starts])
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted values, each once."""
+    values = np.sort(values)
+    return values[np.concatenate(([True], values[1:] != values[:-1]))] if len(values) else values
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit fingerprints, so that their order is random."""
     values = values ^ (values >> np.uint64(32))
