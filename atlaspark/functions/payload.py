@@ -89,7 +89,22 @@ def quarantine_reason(status: Column, body: Column) -> Column:
 def is_json_object_text(text: Column) -> Column:
     """True when element text is a JSON object (Spark re-serialises element
     objects compactly, so the text starts with ``{``)."""
-    return F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
+    return F.coalesce(text.startswith("{"), F.lit(False))
+
+
+def string_elements(body: Column) -> Column:
+    """For each element of an array body, whether it is a JSON string.
+
+    NULL if the body has no variant view, as when an object repeats a key.
+    """
+    return F.transform(
+        F.from_json(body, "array<variant>", STRICT_JSON), lambda v: F.schema_of_variant(v) == F.lit("STRING")
+    )
+
+
+def may_quote_objects(body: Column) -> Column:
+    """False when no string in ``body`` starts with ``{``, plain or escaped."""
+    return body.contains('"{') | F.regexp_like(body, F.lit(r'"\\u007[bB]'))
 
 
 def json_object_line(line: Column) -> Column:

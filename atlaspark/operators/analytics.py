@@ -86,7 +86,8 @@ def rows_at_max(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """
     pairs = _counted_pairs(df, [*keys, value])
     top = pairs.agg(F.max(F.when(F.col("__n") > 0, _c(value))).alias("__max"))
-    hit = pairs.join(F.broadcast(top), _c(value) == F.col("__max"), "inner")
+    # A plain equality would filter NULLs in one branch only, and the input be read twice.
+    hit = pairs.join(F.broadcast(top.where("__max IS NOT NULL")), _c(value).eqNullSafe(F.col("__max")), "inner")
     return hit.where(F.col("__n") > 0).select(*_cols(keys), _c(value))
 
 

@@ -35,7 +35,7 @@ from atlaspark.operators.flatten import (
     nested_path,
     struct_field,
 )
-from atlaspark.schema import COUNTRIES_TABLE_SCHEMA, COUNTRY_FIELDS
+from atlaspark.schema import COUNTRIES_TABLE_SCHEMA, COUNTRY_FIELDS, COUNTRY_SCHEMA
 from atlaspark.session import new_work_dir
 from atlaspark.sources import tables
 from atlaspark.sources.snapshots import (
@@ -511,18 +511,18 @@ def population_outliers_of(countries: DataFrame, factor: float = 2.0, accuracy:
     medians = df.groupBy("cca3").agg(
         F.percentile_approx("population", 0.5, accuracy).alias("median_population")
     )
-    ratio = F.col("population").cast("double") / F.col("median_population").cast("double")
-    joined = df.join(medians, "cca3").where(F.col("median_population") > 0)
-    return joined.select(
-        "record_id", "cca3", "snapshot_at", "population", "median_population", ratio.alias("ratio")
-    ).where((F.col("ratio") > factor) | (F.col("ratio") < 1.0 / factor))
+    value, median = F.col("population").cast("double"), F.col("median_population").cast("double")
+    return df.join(medians, "cca3").where((value > median * factor) | (value * factor < median)).select(
+        "record_id", "cca3", "snapshot_at", "population", "median_population",
+        F.try_divide(value, median).alias("ratio"),
+    )
 
 
 def population_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshots whose population is more than twice or less than half the
     median of their cca3: a population does not double between polls, so
     these are conflicting or mis-typed values.  Output: record_id, cca3,
-    snapshot_at, population, median_population, ratio."""
+    snapshot_at, population, median_population, ratio (NULL if the median is 0)."""
     return population_outliers_of(_countries(spark, tables_dir))
 
 
@@ -550,14 +550,15 @@ def currency_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshots loaded more than once: one row per (cca3, snapshot_at) with
     several rows, with ``n_rows``, ``n_contents`` (distinct record contents,
-    the 27 fields compared as JSON text) and ``n_populations`` (distinct
+    the 27 fields, map entries in any order) and ``n_populations`` (distinct
     non-null populations).  ``n_contents`` of 1 is a plain double load;
     ``n_populations`` above 1 is a conflict to resolve.
 
     Grouping by code *and* time spreads a hot code over many groups.
     """
     df = _countries(spark, tables_dir).where(F.col("cca3").isNotNull())
-    content = F.to_json(F.struct(*[F.col(c) for c in COUNTRY_FIELDS]), {"ignoreNullFields": "false"})
+    record = F.struct(*[sorted_maps(F.col(f.name), f.dataType).alias(f.name) for f in COUNTRY_SCHEMA.fields])
+    content = F.sha2(F.to_json(record, {"ignoreNullFields": "false"}), 256)
     # The content fixes the population, so one map-side pre-aggregation per
     # (code, time, content) gives all three counts without expanding rows
     # once per distinct count.

@@ -31,7 +31,8 @@ DEFAULT_CONF = {
 # partitions are split at run time, also when an aggregate on the join key
 # follows the join (the split then costs one extra shuffle, cheaper than one
 # task holding a hot key); broadcasts stay at Spark's default threshold,
-# checked against measured stage sizes.
+# checked against measured stage sizes.  Streams keep their state on the
+# executors' disks, as it holds an id for every response seen.
 CLUSTER_CONF = {
     "spark.sql.shuffle.partitions": "4000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
@@ -40,6 +41,8 @@ CLUSTER_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -16,9 +16,11 @@ Unusable responses are set aside with a reason by :func:`quarantine`.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,10 +31,12 @@ from atlaspark.functions.payload import (
     blank,
     is_json_object_text,
     json_object_line,
+    may_quote_objects,
     quarantine_reason,
     quote_json_string,
     record_count,
     status_ok,
+    string_elements,
 )
 from atlaspark.operators.columns import compute_once
 from atlaspark.schema import COUNTRY_SCHEMA
@@ -86,16 +90,19 @@ def split_payloads(
     # parse each body again; the rows it adds for unusable bodies have no
     # position and are dropped after the generator.
     if objects_only:
-        staged = responses.select(*keep, elems.alias("__elems"))
-        exploded = staged.select(*keep, F.posexplode_outer("__elems").alias("position", out))
+        # A string that quotes an object reads like one; only bodies that may
+        # hold such strings are looked at a second time.
+        quoted = F.when(may_quote_objects(F.col("body")), string_elements(F.col("body")))
+        staged = responses.select(*keep, elems.alias("__elems"), quoted.alias("__quoted"))
+        unquoted = F.zip_with("__elems", "__quoted", lambda e, text: F.when(~F.coalesce(text, F.lit(False)), e))
+        exploded = staged.select(
+            *keep, F.posexplode_outer(F.coalesce(unquoted, F.col("__elems"))).alias("position", out)
+        )
         return exploded.where(F.col("position").isNotNull() & is_json_object_text(F.col(out))).select(
             *keep, F.col("position").cast("int").alias("position"), out
         )
     base = responses.select(*keep, elems.alias("__elems"), F.col("body"))
-    is_text = F.transform(
-        F.from_json(F.col("body"), "array<variant>", STRICT_JSON),
-        lambda v: F.schema_of_variant(v) == F.lit("STRING"),
-    )
+    is_text = string_elements(F.col("body"))
     staged = base.select(*keep, "__elems", F.when(F.col("__elems").isNotNull(), is_text).alias("__is_text"))
     exploded = staged.select(
         *keep, F.posexplode_outer("__elems").alias("position", "__e"), "__is_text"
@@ -114,6 +121,39 @@ def split_payloads(
     return exploded.select(*keep, F.col("position").cast("int").alias("position"), record.alias(out))
 
 
+def _overflows(value: Column, kind: T.DataType) -> Column | None:
+    """Whether a typed value holds an infinite float; None if its type has no floats.
+
+    JSON has no infinity, so it stands for a number beyond the type's range.
+    """
+    if isinstance(kind, (T.FloatType, T.DoubleType)):
+        return F.coalesce(F.abs(value) == float("inf"), F.lit(False))
+    if isinstance(kind, T.StructType):
+        found = [_overflows(value.getField(f.name), f.dataType) for f in kind.fields]
+        return reduce(operator.or_, [f for f in found if f is not None]) if any(f is not None for f in found) else None
+    if isinstance(kind, (T.ArrayType, T.MapType)):
+        inner = kind.elementType if isinstance(kind, T.ArrayType) else kind.valueType
+        if _overflows(F.lit(None), inner) is None:
+            return None
+        values = value if isinstance(kind, T.ArrayType) else F.map_values(value)
+        return F.coalesce(F.exists(values, lambda v: _overflows(v, inner)), F.lit(False))
+    return None
+
+
+def _finite(value: Column, kind: T.DataType) -> Column:
+    """The value with NULL in place of infinite floats, at any depth."""
+    if _overflows(F.lit(None), kind) is None:
+        return value
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda v: _finite(v, kind.elementType))
+    if isinstance(kind, T.MapType):
+        return F.transform_values(value, lambda _, v: _finite(v, kind.valueType))
+    if isinstance(kind, T.StructType):
+        fields = [_finite(value.getField(f.name), f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return F.when(F.abs(value) != float("inf"), value)
+
+
 def apply_schema(
     df: DataFrame,
     text_col: str,
@@ -143,13 +183,15 @@ def apply_schema(
         df.select(*others, F.col(text_col).alias("__text")),
         __rec=F.from_json(F.col("__text"), with_corrupt, TYPING_OPTIONS),
     )
+    typed = {f.name: _finite(F.col("__rec").getField(f.name), f.dataType) for f in schema.fields}
+    overflows = [_overflows(F.col("__rec").getField(f.name), f.dataType) for f in schema.fields]
+    corrupt = F.col("__rec").getField(CORRUPT_FIELD).isNotNull()
+    corrupt = reduce(operator.or_, [o for o in overflows if o is not None], corrupt)
     if require_object:
         ok = json_object_line(F.col("__text"))
-        fields = [F.when(ok, F.col("__rec").getField(f.name)).alias(f.name) for f in schema.fields]
-        corrupt = ~ok | F.col("__rec").getField(CORRUPT_FIELD).isNotNull()
-    else:
-        fields = [F.col("__rec").getField(f.name).alias(f.name) for f in schema.fields]
-        corrupt = F.col("__rec").getField(CORRUPT_FIELD).isNotNull()
+        typed = {name: F.when(ok, value) for name, value in typed.items()}
+        corrupt = ~ok | corrupt
+    fields = [value.alias(name) for name, value in typed.items()]
     return staged.select(*[F.col(f"`{c}`") for c in df.columns if c != text_col], *fields,
                          F.coalesce(corrupt, F.lit(True)).alias(corrupt_col))
 

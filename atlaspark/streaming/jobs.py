@@ -2,11 +2,9 @@
 health counts, continent counts, the live top five and snapshot files.
 
 Sources are folders of parquet files holding fetch-log rows (landing in
-``logged_at`` order) or folders of JSON-lines snapshot files.  Copies of a
-delivery are exact, so they share ``logged_at``; de-duplicating on
-``(response_id, logged_at)`` under a watermark on ``logged_at`` drops copies
-in any batch, across restarts, while the dedupe state stays bounded by the
-watermark delay.
+any order) or folders of JSON-lines snapshot files.  Copies of a delivery are
+dropped in any batch and across restarts, and a response may land any time
+after others: the ids seen so far are kept in the query's state, without bodies.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from atlaspark.functions.payload import status_ok
-from atlaspark.functions.time import hour_start, wall_micros
+from atlaspark.functions.time import hour_start
 from atlaspark.operators.analytics import top_ranks
 from atlaspark.operators.countries import eligible_records
 from atlaspark.operators.current import read_current, upsert_latest
@@ -27,8 +25,6 @@ from atlaspark.sources import payloads
 from atlaspark.sources.tables import path_exists
 from atlaspark.streaming.sinks import read_batches, sum_increments, write_batch
 
-DEFAULT_LATENESS = "6 hours"
-
 
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
@@ -44,26 +40,19 @@ def fetch_log_stream(spark: SparkSession, source_dir: str, max_files_per_trigger
     return reader.parquet(source_dir)
 
 
-def deliveries_once(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def deliveries_once(stream: DataFrame) -> DataFrame:
     """Drop repeated deliveries of a response, in any batch.
 
-    The watermark runs on the arrival time ``logged_at``; copies share it,
-    so a copy is either still in the dedupe state or older than the
-    watermark and dropped as late.
+    There is no watermark, as it would discard responses that land late.  The
+    state holds one id for each response; on large logs, keep it on the
+    executors' disks (``apply_cluster_conf`` chooses such a state store).
     """
-    # Arrival time as an instant, reading the wall clock as UTC so that the
-    # session time zone (and its daylight-saving gaps) plays no part.
-    arrived = stream.withColumn("__arrived", F.timestamp_micros(wall_micros(F.col("logged_at"))))
-    return (
-        arrived.withWatermark("__arrived", lateness)
-        .dropDuplicates(["response_id", "__arrived"])
-        .drop("__arrived")
-    )
+    return stream.dropDuplicates(["response_id"])
 
 
-def record_stream(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def record_stream(stream: DataFrame) -> DataFrame:
     """Typed country records of usable responses, each delivery once."""
-    return payloads.ingest(deliveries_once(stream, lateness), dedupe=False)
+    return payloads.ingest(deliveries_once(stream), dedupe=False)
 
 
 def start_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,

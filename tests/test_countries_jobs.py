@@ -11,6 +11,7 @@ from atlaspark.functions.words import number_to_words
 from atlaspark.operators import analytics as A
 from atlaspark.operators.countries import eligible_records
 from atlaspark.plans import countries as C
+from atlaspark.schema import COUNTRIES_TABLE_SCHEMA
 from tests.reference import normalise, spell
 
 
@@ -184,12 +185,14 @@ def test_name_variants_matches_python(spark, odd):
 def _check_outliers(by, got, factor):
     for r in got:
         assert _rank_ok([p for _, p in by[r.cca3]], 0.5, r.median_population)
-        assert abs(r.ratio - r.population / r.median_population) < 1e-9
-        assert r.ratio > factor or r.ratio < 1 / factor
+        if r.median_population:
+            assert abs(r.ratio - r.population / r.median_population) < 1e-9
+        else:
+            assert r.ratio is None
     flagged = {r.record_id for r in got}
 
     def off(p, m):
-        return m > 0 and (p / m > factor or p / m < 1 / factor)
+        return p > m * factor or p * factor < m
 
     for cca3, items in by.items():
         vals = sorted(p for _, p in items)
@@ -214,7 +217,7 @@ def test_population_outliers_on_tables(spark, sf001):
 
 
 def test_population_outliers_made_up(spark):
-    # Made-up histories: AAA has an extra digit and a dropped digit.
+    # Made-up histories: AAA has an extra digit and a dropped digit, CCC was uninhabited.
     pops = {"AAA": [1000, 1010, 990, 10000, 100, 1005, 995], "BBB": [50, 51, 49], "CCC": [0, 0, 7]}
     rows, rid = [], 0
     for code, values in pops.items():
@@ -226,7 +229,7 @@ def test_population_outliers_made_up(spark):
         "snapshot_at", F.lit(None).cast("timestamp_ntz")
     )
     got = C.population_outliers_of(df).collect()
-    assert sorted(r.population for r in got) == [100, 10000]
+    assert sorted(r.population for r in got) == [7, 100, 10000]
     by = {}
     for r_id, code, v in rows:
         if code is not None:
@@ -267,3 +270,12 @@ def test_name_code_conflicts_made_up(spark):
     )
     got = [tuple(r) for r in C.name_code_conflicts_of(df).collect()]
     assert got == [("avel", 2, "AVL", "AVX")]
+
+
+def test_conflicts_ignore_the_order_of_map_entries(spark, tmp_path):
+    # Made-up snapshots: equal flags written in another order.
+    schema = COUNTRIES_TABLE_SCHEMA
+    entries = [{"png": "a", "svg": "b"}, {"svg": "b", "png": "a"}]
+    rows = [tuple({"record_id": k, "cca3": "AAA", "flags": flags}.get(name) for name in schema.fieldNames()) for k, flags in enumerate(entries)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/countries.parquet")
+    assert [(r.n_rows, r.n_contents) for r in C.snapshot_conflicts(spark, str(tmp_path)).collect()] == [(2, 1)]

@@ -219,3 +219,27 @@ def test_text_behind_an_array_is_not_one_value(spark):
     rows = spark.createDataFrame([(body,) for body in bodies], "body string")
     got = rows.select("body", one_value(F.col("body")).alias("one"), strict_one_value(F.col("body")).alias("strict")).collect()
     assert {r.body: r.one for r in got} == {r.body: r.strict for r in got} == bodies
+
+
+def test_strings_that_quote_objects_are_no_records(spark):
+    """Made-up bodies: the text of a string element looks like a record."""
+    bodies = [
+        (1, 200, '["{\\"cca3\\":\\"AAA\\"}", {"cca3":"BBB"}]'),
+        (2, 200, '["\\u007b\\"cca3\\":\\"AAA\\"}", {"cca3":"CCC"}]'),
+        (3, 200, '[{"cca3":"DDD","status":"{"}]'),
+    ]
+    df = spark.createDataFrame(bodies, "response_id long, http_status int, body string")
+    got = payloads.split_payloads(df, objects_only=True).collect()
+    assert sorted((r.response_id, r.position, json.loads(r.record)["cca3"]) for r in got) == [
+        (1, 1, "BBB"), (2, 1, "CCC"), (3, 0, "DDD"),
+    ]
+
+
+def test_floats_beyond_range_are_null_and_flagged(spark):
+    """Made-up records with numbers that a float can't hold."""
+    recs = ['{"area":1e39}', '{"latlng":[1.5,-1e39]}', '{"capitalInfo":{"latlng":[1e39,2]}}', '{"area":1e38}', "{}"]
+    df = spark.createDataFrame(list(enumerate(recs)), "id int, text string")
+    out = {r.id: r for r in payloads.apply_schema(df, "text").collect()}
+    assert [out[i].corrupt for i in range(5)] == [True, True, True, False, False]
+    assert out[0].area is None and out[1].latlng == [1.5, None] and out[2].capitalInfo == {"latlng": [None, 2.0]}
+    assert out[3].area > 9e37
