@@ -93,7 +93,9 @@ class FactorizationMachine:
 
     def fit(self, documents: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> FactorizationMachine:
         rate = np.clip(labels.mean(), 1e-3, 1 - 1e-3)
-        toxic, clean = (np.bincount(np.concatenate([np.empty(0, np.int32), *(x for x, y in zip(documents, labels) if (y > 0) == which)]), minlength=1 << TERM_BITS) for which in (True, False))
+        toxic, clean = np.zeros((2, 1 << TERM_BITS), np.int64)
+        for terms, label in zip(documents, labels):
+            (toxic if label > 0 else clean)[terms] += 1  # a document has each term once
         among = toxic + clean
         deviation = np.abs(toxic - among * rate) / np.sqrt(np.maximum(among, 1) * rate * (1 - rate))
         self.counted = (among >= MIN_DOCUMENTS) & (deviation >= MIN_DEVIATION)
@@ -146,8 +148,10 @@ def train(labelled: DataFrame, limit: int = MAX_TRAINING) -> FactorizationMachin
     rows = labelled.mapInArrow(terms, "terms binary, toxic int").toArrow().sort_by([("terms", "ascending"), ("toxic", "ascending")])
     if not len(rows):
         return None
-    documents = [np.frombuffer(x, np.int32) for x in rows.column("terms").to_pylist()]
-    return FactorizationMachine().fit(documents, rows.column("toxic").to_numpy().astype(np.float32))
+    labels = rows.column("toxic").to_numpy().astype(np.float32)
+    # views of the table's own memory, not copies
+    documents = [np.frombuffer(x.as_buffer(), np.int32) for x in rows.column("terms")]
+    return FactorizationMachine().fit(documents, labels)
 
 
 def score(docs: DataFrame, model: FactorizationMachine | None, output: str = "score") -> DataFrame:
