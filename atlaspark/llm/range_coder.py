@@ -192,6 +192,12 @@ def _read_blocks(words: np.ndarray, used: np.ndarray, steps: int) -> np.ndarray:
     return columns.T.astype("<u4")
 
 
+def _checksums(rows: np.ndarray, words: np.ndarray, ends: np.ndarray) -> list[int]:
+    """One for each block, over its ids and its words: the last words have bits that no id depends on."""
+    starts = np.concatenate([[0], ends[:-1]])
+    return [zlib.crc32(words[start:end], zlib.crc32(row)) for row, start, end in zip(rows, starts, ends)]
+
+
 def encode(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> bytes:
     """Token ids as bytes: counts, then words and checksum of every block, then the words."""
     if len(ids) and int(ids.max()) >= ID_LIMIT:
@@ -203,13 +209,14 @@ def encode(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> bytes:
     words, used = [], []
     for k in range(0, blocks, BLOCKS_AT_ONCE):
         some, each = _write_blocks(rows[k : k + BLOCKS_AT_ONCE])
-        words.append(some.astype("<u4").tobytes())
+        words.append(some.astype("<u4"))
         used.append(each)
     table = np.empty((blocks, 2), "<u4")
+    coded = np.concatenate(words) if blocks else np.empty(0, "<u4")
     if blocks:
         table[:, 0] = np.concatenate(used)
-        table[:, 1] = [zlib.crc32(row) for row in rows]
-    return struct.pack("<QII", len(ids), block_ids, blocks) + table.tobytes() + b"".join(words)
+        table[:, 1] = _checksums(rows, coded, np.cumsum(table[:, 0], dtype=np.int64))
+    return struct.pack("<QII", len(ids), block_ids, blocks) + table.tobytes() + coded.tobytes()
 
 
 def decode(data: bytes) -> np.ndarray:
@@ -225,7 +232,7 @@ def decode(data: bytes) -> np.ndarray:
     for k in range(0, blocks, BLOCKS_AT_ONCE):
         some = used[k : k + BLOCKS_AT_ONCE]
         ids[k : k + len(some)] = _read_blocks(words[ends[k] : ends[k + len(some)]], some, block_ids)
-    for k, row in enumerate(ids):
-        if zlib.crc32(row) != table[k, 1]:
+    for k, found in enumerate(_checksums(ids, words, ends[1:])):
+        if found != table[k, 1]:
             raise ValueError(f"block {k} doesn't match its checksum")
     return ids.ravel()[:n]

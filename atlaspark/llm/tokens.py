@@ -2,8 +2,8 @@
 
 A byte-level vocabulary never joins characters across a space that stands
 between two words: the space opens the next piece.  Texts are therefore cut
-there, each distinct piece is encoded once, and the ids are put together with
-numpy.  A text whose spaces touch other white space is encoded as a whole.
+there, and the ids of each distinct piece are looked up after the first time.  A
+text whose spaces touch other white space is encoded as a whole.
 """
 
 from __future__ import annotations
@@ -11,15 +11,16 @@ from __future__ import annotations
 import os
 import re
 from functools import cache
-from itertools import chain
 
 import numpy as np
 
 VOCABULARY = "byte_bpe_50k.json"
-KEPT_PIECES = 2_000_000
+KEPT_PIECES = 1_000_000
 # A byte-level vocabulary writes bytes that aren't printable as characters from 256 on, in order.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_CHARACTERS = {byte: 256 + k for k, byte in enumerate(x for x in range(256) if x not in PRINTABLE)}
+# Where a byte-level vocabulary cuts ASCII text before it joins characters to tokens.
+_UNITS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 _UNSAFE = re.compile(r" \s|\s ")
 
 
@@ -28,12 +29,21 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-class PieceEncoder:
-    """Encodes texts to unsigned 32-bit ids.
+class Remembered(dict):
+    """What ``make`` gives for each key; the first ``kept`` keys, which include the frequent ones, are remembered."""
+
+    def __init__(self, make, kept: int):
+        self.make, self.kept = make, kept
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.make(key)
+        if len(self) < self.kept:
+            self[key] = value
+        return value
+
 
-    The ids of the first ``KEPT_PIECES`` distinct pieces are kept; they include
-    the frequent ones.  Others are encoded for each text anew.
-    """
+class PieceEncoder:
+    """Encodes texts to unsigned 32-bit ids."""
 
     def __init__(self, path: str, kept: int = KEPT_PIECES):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -42,59 +52,28 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.model = self.tokenizer.model
-        self.marks = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ",."}
-        self.kept = kept
-        self.codes: dict[str, int] = {}
-        self.ids, self.ends = np.empty(1 << 16, np.uint32), np.zeros(1 << 12, np.int64)
-
-    def _word(self, piece: str) -> list[int] | None:
-        """The ids of a space and a Latin word, with a comma or full stop or without; None for other pieces.
-
-        The vocabulary keeps letters together and apart from other characters,
-        so the model can be asked directly, which takes a third of the time.
-        """
-        mark = piece[-1:] if piece[-1:] in self.marks else ""
-        word = piece[:-1] if mark else piece
-        if not word.isalpha() or max(word) > "\u024f":
-            return None
-        ids = [token.id for token in self.model.tokenize(f" {word}".encode().decode("latin-1").translate(BYTE_CHARACTERS))]
-        return ids + self.marks[mark] if mark else ids
-
-    def _learn(self, pieces: list[str]) -> dict[str, int]:
-        """Encode new pieces, each after a space, and number them behind the kept ones, as far as there is room for good."""
-        code = len(self.codes)
-        found = list(map(self._word, pieces))
-        others = [k for k, ids in enumerate(found) if ids is None]
-        encodings = self.tokenizer.encode_batch_fast([f" {pieces[k]}" for k in others], add_special_tokens=False)
-        for k, encoding in zip(others, encodings):
-            found[k] = encoding.ids
-        ends = self.ends[code] + np.cumsum([len(ids) for ids in found])
-        while ends[-1] > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-        while code + len(found) >= len(self.ends):
-            self.ends = np.concatenate([self.ends, np.empty_like(self.ends)])
-        self.ids[self.ends[code] : ends[-1]] = list(chain.from_iterable(found))
-        self.ends[code + 1 : code + 1 + len(found)] = ends
-        new = dict(zip(pieces, range(code, code + len(pieces))))
-        if code + len(new) <= self.kept:
-            self.codes.update(new)
-        return new
+        self.pieces, self.units = Remembered(self._piece, kept), Remembered(self._unit, kept)
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+
+    def _unit(self, unit: str) -> bytes:
+        ids = [token.id for token in self.model.tokenize(unit.translate(BYTE_CHARACTERS))]
+        return np.array(ids, np.uint32).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        """The ids of a space and a piece.  ASCII text is put together from its units, most of which are known."""
+        text = f" {piece}"
+        return b"".join(map(self.units.__getitem__, _UNITS.findall(text))) if piece.isascii() else self._whole(text)
 
     def encode(self, text: str | None) -> np.ndarray:
         if not text:
             return np.empty(0, np.uint32)
         first, *pieces = text.split(" ")
         if not pieces or _UNSAFE.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        codes = list(map(self.codes.get, pieces))
-        if None in codes:
-            new = self._learn(list(dict.fromkeys(piece for piece, code in zip(pieces, codes) if code is None)))
-            codes = [new[piece] if code is None else code for piece, code in zip(pieces, codes)]
-        codes = np.array(codes)
-        end = self.ends[codes + 1]
-        size = end - self.ends[codes]
-        ids = self.ids[np.arange(size.sum()) + np.repeat(end - np.cumsum(size), size)]
-        return np.concatenate([np.array(self.tokenizer.encode(first, add_special_tokens=False).ids, np.uint32), ids])
+            return np.frombuffer(self._whole(text), np.uint32)
+        start = self._whole(first) if first else b""
+        return np.frombuffer(start + b"".join(map(self.pieces.__getitem__, pieces)), np.uint32)
 
 
 @cache
