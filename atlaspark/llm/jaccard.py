@@ -93,10 +93,31 @@ def frequent_tokens(docs: DataFrame, width: int) -> np.ndarray:
     return found.column("token").to_numpy()[::-1].view(np.uint64)
 
 
+class Ranks:
+    """The place of each token in a list of frequent ones, counted from 1; 0 for all others."""
+
+    BITS = 23
+
+    def __init__(self, frequent: np.ndarray):
+        order = np.argsort(frequent)
+        self.tokens, self.rank = frequent[order], order + 1
+        # most tokens are rare, and few of those have the first bits of a frequent one
+        self.perhaps = np.zeros(1 << self.BITS, bool)
+        self.perhaps[frequent >> np.uint64(64 - self.BITS)] = True
+
+    def of(self, tokens: np.ndarray) -> np.ndarray:
+        rank = np.zeros(len(tokens), np.int64)
+        some = np.flatnonzero(self.perhaps[tokens >> np.uint64(64 - self.BITS)])
+        if len(some):
+            at = np.minimum(np.searchsorted(self.tokens, tokens[some]), len(self.tokens) - 1)
+            rank[some] = np.where(self.tokens[at] == tokens[some], self.rank[at], 0)
+        return rank
+
+
 def prefix_keys(tokens: np.ndarray, rank: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """The keys of a set; ``rank`` is 0 for rare tokens and orders the frequent ones."""
+    """The keys of a set of sorted tokens; ``rank`` is 0 for rare tokens and orders the frequent ones."""
     n = len(tokens)
-    order = np.lexsort((tokens, rank))
+    order = np.argsort(rank, kind="stable")
     prefix = n - -(-percent * n // 100) + 1
     keys = []
     if 100 * n >= percent * SHORT:
@@ -129,8 +150,7 @@ def sketches(docs: DataFrame, frequent: np.ndarray, width: int, percent: int) ->
     held = docs.sparkSession.sparkContext.broadcast(frequent)  # of bounded size
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, by_token = FoldedWords(), np.argsort(held.value)
-        common = held.value[by_token]
+        words, ranks = FoldedWords(), Ranks(held.value)
         for batch in batches:
             rows = []
             for text in batch.column("text").to_pylist():
@@ -138,12 +158,8 @@ def sketches(docs: DataFrame, frequent: np.ndarray, width: int, percent: int) ->
                 if not len(tokens):
                     rows.append((0, None, None))
                     continue
-                rank = np.zeros(len(tokens), np.int64)
-                if len(common):
-                    at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
-                    rank = np.where(common[at] == tokens, by_token[at] + 1, 0)
                 with np.errstate(over="ignore"):
-                    rows.append((len(tokens), xxhash.xxh3_128_digest(tokens), prefix_keys(tokens, rank, percent).view(np.int64)))
+                    rows.append((len(tokens), xxhash.xxh3_128_digest(tokens), prefix_keys(tokens, ranks.of(tokens), percent).view(np.int64)))
             types = [pa.int64(), pa.binary(), pa.list_(pa.int64())]
             if rows:
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
