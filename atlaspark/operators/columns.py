@@ -22,22 +22,6 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(one))
 
 
-def spread_thin_input(df: DataFrame) -> DataFrame:
-    """Spread ``df`` round-robin over the cluster's default parallelism when
-    its plan yields fewer partitions than that.
-
-    A table stored as a few large row groups is read by a few tasks, and a
-    generator-heavy step above it (a generic flatten multiplies rows many
-    times) would then leave most cores idle.  Inputs split over many files,
-    the usual case for large tables, already give enough partitions and pass
-    through unchanged, without an extra shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def sorted_maps(col: Column, dtype: T.DataType) -> Column:
     """``col`` with the entries of every map, at any depth, in key order.
 

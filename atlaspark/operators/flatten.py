@@ -175,21 +175,32 @@ def _union_items(fields) -> Column:
     return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 
+def _free_name(name: str, taken: set[str]) -> str:
+    """``name``, numbered from 2 if another column has it; the result is then taken."""
+    free, k = name, 1
+    while free.lower() in taken:
+        k += 1
+        free = f"{name}_{k}"
+    taken.add(free.lower())
+    return free
+
+
 def _lift_structs(df: DataFrame, sep: str) -> DataFrame:
     """Replace struct columns by ``parent{sep}member`` columns, at any depth."""
     while any(isinstance(f.dataType, T.StructType) for f in df.schema.fields):
         cols = []
+        taken = {f.name.lower() for f in df.schema.fields if not isinstance(f.dataType, T.StructType)}
         for f in df.schema.fields:
             c = F.col(f"`{f.name}`")
             if isinstance(f.dataType, T.StructType):
-                cols += [c.getField(m.name).alias(f"{f.name}{sep}{m.name}") for m in f.dataType.fields]
+                cols += [c.getField(m.name).alias(_free_name(f"{f.name}{sep}{m.name}", taken)) for m in f.dataType.fields]
             else:
                 cols.append(c)
         df = df.select(*cols)
     return df
 
 
-def flatten_any(df: DataFrame, sep: str = "_", max_rounds: int = 64, product: bool = False) -> DataFrame:
+def flatten_any(df: DataFrame, sep: str = "_", product: bool = False) -> DataFrame:
     """Flatten any schema to leaf columns.
 
     Each round first lifts struct members, at any depth, to
@@ -201,16 +212,22 @@ def flatten_any(df: DataFrame, sep: str = "_", max_rounds: int = 64, product: bo
     elements (at least one), and a collection nested in an element only
     multiplies that element's row.  With
     ``product=True`` the collections of a row are expanded into their
-    Cartesian product instead, which multiplies rows quickly.
+    Cartesian product instead, which multiplies rows quickly.  A name that
+    another column already has gets a number: ``a_b_2``.
     """
     out = df
-    for _ in range(max_rounds):
+    while True:
         out = _lift_structs(out, sep)
         fields = out.schema.fields
         collections = [f for f in fields if isinstance(f.dataType, (T.ArrayType, T.MapType))]
         if not collections:
             return out
         scalars = [F.col(f"`{f.name}`") for f in fields if f not in collections]
+        taken = {f.name.lower() for f in fields if not isinstance(f.dataType, T.MapType)}
+        entry = {
+            f.name: [_free_name(f"{f.name}{sep}{part}", taken) for part in ("key", "value")]
+            for f in collections if isinstance(f.dataType, T.MapType)
+        }
         if product:
             for f in collections:
                 rest = [F.col(f"`{x}`") for x in out.columns if x != f.name]
@@ -219,7 +236,7 @@ def flatten_any(df: DataFrame, sep: str = "_", max_rounds: int = 64, product: bo
                 else:
                     out = out.select(
                         *rest,
-                        F.explode_outer(F.col(f"`{f.name}`")).alias(f"{f.name}{sep}key", f"{f.name}{sep}value"),
+                        F.explode_outer(F.col(f"`{f.name}`")).alias(*entry[f.name]),
                     )
             continue
         items = _union_items(collections)
@@ -228,9 +245,8 @@ def flatten_any(df: DataFrame, sep: str = "_", max_rounds: int = 64, product: bo
         for f in collections:
             m = F.col("__item").getField(f.name)
             if isinstance(f.dataType, T.MapType):
-                members.append(m.getField("key").alias(f"{f.name}{sep}key"))
-                members.append(m.getField("value").alias(f"{f.name}{sep}value"))
+                members.append(m.getField("key").alias(entry[f.name][0]))
+                members.append(m.getField("value").alias(entry[f.name][1]))
             else:
                 members.append(m.alias(f.name))
         out = staged.select(*scalars, *members)
-    raise ValueError("schema nests deeper than max_rounds")

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from atlaspark.session import new_work_dir
+
 _SLICE_FIELDS = [
     ("pid", T.IntegerType()),
     ("n", T.LongType()),
@@ -168,7 +170,9 @@ def changed_rows(
     Each task compares consecutive rows of its range slice and emits, besides
     the changes, the first and last row of every key slice; only a slice's
     first row needs the previous slice's last value, found with a window over
-    those edge rows (at most two per task and key).
+edge rows (at most two per task and key).  The marked rows are written to the
+    shared folder once: slices are dealt out by sampling, so both uses of them
+    must see the same ones.
     """
     spark = df.sparkSession
     n_parts = partitions or _default_partitions(spark)
@@ -203,7 +207,9 @@ def changed_rows(
             out.extend([first, last, inner])
         yield pd.concat(out, ignore_index=True)[names]
 
-    marked = ordered.mapInPandas(scan, out_schema)
+    path = new_work_dir(spark, "changed_rows")
+    ordered.mapInPandas(scan, out_schema).write.parquet(path)
+    marked = spark.read.parquet(path)
     inner = marked.where(F.col("__kind") == "change")
     edges = marked.where(F.col("__kind") != "change")
     w = (

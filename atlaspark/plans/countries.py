@@ -17,7 +17,7 @@ from atlaspark.functions.text import normalise_name
 from atlaspark.functions.time import micros_between
 from atlaspark.functions.words import number_to_words
 from atlaspark.operators import analytics as A
-from atlaspark.operators.columns import sorted_maps, spread_thin_input
+from atlaspark.operators.columns import sorted_maps
 from atlaspark.operators.countries import (
     eligible_records,
     first_missing_array,
@@ -97,11 +97,8 @@ def write_json_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_any_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every leaf of the country record as its own column (generic flatten).
-
-    The flatten multiplies each record into one row per collection element,
-    so a thinly split input is spread over all cores first."""
-    return flatten_any(spread_thin_input(_countries(spark, tables_dir)))
+    """Every leaf of the country record as its own column (generic flatten)."""
+    return flatten_any(_countries(spark, tables_dir))
 
 
 # ----------------------------------------------------------- projections
@@ -608,8 +605,8 @@ def snapshot_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     consecutive snapshots of its cca3 (by snapshot_at, then record_id).
 
     A field's value is compared as JSON text with map entries in key order,
-    so maps compare by content (NULL differs from every value).  All 27 field texts of a snapshot travel
-    as one text through :func:`changed_rows`, which range-partitions by
+    so maps compare by content (NULL differs from every value).  A 64-bit
+    hash stands for each text, and the hashes of a snapshot travel together through :func:`changed_rows`, which range-partitions by
     (code, time) so a hot code spans many tasks; the snapshots it reports as
     changed are compared field by field.  Every code gets one row per field
     from a generator, without a join to a field table.
@@ -621,13 +618,13 @@ def snapshot_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     fields = list(COUNTRY_FIELDS)
     df = _countries(spark, tables_dir).where(F.col("cca3").isNotNull())
     schema = df.schema
-    texts = F.to_json(F.array(*[
-        F.to_json(F.struct(sorted_maps(F.col(f), schema[f].dataType).alias("v"))) for f in fields
+    hashes = F.to_json(F.array(*[
+        F.xxhash64(F.to_json(F.struct(sorted_maps(F.col(f), schema[f].dataType).alias("v")))) for f in fields
     ]))
-    changes = changed_rows(df.select("cca3", "snapshot_at", "record_id", texts.alias("__t")),
+    changes = changed_rows(df.select("cca3", "snapshot_at", "record_id", hashes.alias("__t")),
                            "cca3", ["snapshot_at", "record_id"], "__t")
-    prev = F.from_json("previous", "array<string>")
-    cur = F.from_json("value", "array<string>")
+    prev = F.from_json("previous", "array<bigint>")
+    cur = F.from_json("value", "array<bigint>")
     names = F.array(*[F.lit(f) for f in fields])
     per_field = changes.select(
         "cca3",

@@ -7,8 +7,6 @@ tasks as well as within them.  Only URLs that pass validation are fetched.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +23,6 @@ from atlaspark.operators.columns import compute_once
 from atlaspark.operators.current import latest_per_key
 from atlaspark.session import new_work_dir
 from atlaspark.sources import payloads, tables
-from atlaspark.sources.api_source import register as register_api_source
 from atlaspark.sources.http import fetch_urls
 from atlaspark.sources.payloads import TYPED_WITH_CORRUPT, TYPING_OPTIONS
 
@@ -60,17 +57,18 @@ def check_endpoint_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fetch_checked(spark: SparkSession, checked: DataFrame, concurrency: int = 4, timeout: float = 10.0,
-                  transport=None) -> DataFrame:
+                  transport=None, partitions: int | None = None) -> DataFrame:
     """Fetch the allowed rows of a checked URL table, in ``url_index`` order.
 
     The URL table is range-partitioned and sorted by ``url_index`` *before*
     fetching, so the fetched rows come out in order without a sort after the
     fetch (a sort samples its input, which would fetch every URL twice).
+    ``partitions`` is the cluster's default parallelism unless given.
     Rows that are not allowed pass through the same tasks and get the error
     ``url not allowed`` without any request.  One output row per input row.
     """
-    parallelism = spark.sparkContext.defaultParallelism
-    ordered = checked.repartitionByRange(parallelism, "url_index").sortWithinPartitions("url_index")
+    partitions = partitions or spark.sparkContext.defaultParallelism
+    ordered = checked.repartitionByRange(partitions, "url_index").sortWithinPartitions("url_index")
     staged = ordered.select(
         "url_index", "url", "normalized", "allowed",
         F.when(F.col("allowed"), F.col("normalized")).alias("__fetch_url"),
@@ -140,35 +138,18 @@ def fetch_count_records(spark: SparkSession, tables_dir: str, transport=None) ->
     )
 
 
-# Largest URL list planned as one data-source partition per URL; the list
-# travels in the read options, so longer lists are fetched by the
-# distributed fetcher instead.
-MAX_SOURCE_URLS = 10_000
-
+def read_api_endpoints(spark: SparkSession, tables_dir: str, transport=None) -> DataFrame:
+    """Typed records from the distinct allowed endpoint URLs, one partition per URL.
 
-def read_api_endpoints(spark: SparkSession, tables_dir: str, max_source_urls: int = MAX_SOURCE_URLS,
-                       transport=None) -> DataFrame:
-    """Typed records from the distinct allowed endpoint URLs.
-
-    Up to ``max_source_urls`` URLs are read through the ``country_api`` data
-    source, one input partition per URL.  Beyond that the URL list is not
-    gathered on the Spark driver at all: the URLs are fetched by
-    :func:`fetch_checked` on executors.
+    ``url_index`` is the URL's index in the endpoint table, the smallest one of
+    a repeated URL.  The URLs stay on the executors, which also fetch them; only
+    their number is asked for.
     """
     checked = check_urls(tables.endpoints(spark, tables_dir)).where(F.col("allowed"))
-    distinct_urls = checked.select("normalized").distinct()
-    if transport is None and distinct_urls.count() <= max_source_urls:
-        urls = [r.normalized for r in distinct_urls.orderBy("normalized").collect()]
-        register_api_source(spark)
-        raw = spark.read.format("country_api").option("urls", json.dumps(urls)).load()
-        return records_of_fetches(raw.withColumn("content_type", F.lit(None).cast("string")))
-    one_each = distinct_urls.select(
-        F.xxhash64("normalized").alias("url_index"),
-        F.col("normalized").alias("url"),
-        "normalized",
-        F.lit(True).alias("allowed"),
+    one_each = checked.groupBy("normalized").agg(F.min("url_index").alias("url_index")).select(
+        "url_index", F.col("normalized").alias("url"), "normalized", F.lit(True).alias("allowed")
     )
-    return records_of_fetches(fetch_checked(spark, one_each, transport=transport))
+    return records_of_fetches(fetch_checked(spark, one_each, transport=transport, partitions=max(1, one_each.count())))
 
 
 def retry_failed_fetches(spark: SparkSession, tables_dir: str, max_rounds: int = MAX_RETRY_ROUNDS,
@@ -181,7 +162,8 @@ def retry_failed_fetches(spark: SparkSession, tables_dir: str, max_rounds: int =
     checkpoint folder, so later rounds never re-run earlier fetches and the
     lineage stays short; the loop itself only asks whether anything is left.
     Output: one row per retried endpoint row with the number of rounds used
-    and the final outcome.  URLs that are not allowed are never fetched.
+    and the final outcome.  A fetch succeeds by the same rule as a logged one:
+    a damaged body is fetched again.  URLs that are not allowed are never fetched.
     """
     responses = tables.responses(spark, tables_dir).select(
         "url_index", "response_id", "fetched_at",
@@ -193,7 +175,15 @@ def retry_failed_fetches(spark: SparkSession, tables_dir: str, max_rounds: int =
     work = new_work_dir(spark, "retry")
     done = None
     for rnd in range(1, max_rounds + 1):
-        fetched = fetch_checked(spark, todo, transport=transport)
+        fetched = compute_once(
+            fetch_checked(spark, todo, transport=transport),
+            whole=F.coalesce(usable(F.coalesce("status", F.lit(200)), F.col("body")), F.lit(False)),
+        )
+        damaged = F.when(F.col("ok") & ~F.col("whole"), F.lit("body is not one complete JSON array"))
+        fetched = fetched.select(
+            "url_index", "url", "normalized", (F.col("ok") & F.col("whole")).alias("ok"), "status",
+            F.coalesce("error", damaged).alias("error"),
+        )
         path = f"{work}/round={rnd}"
         fetched.withColumn("rounds", F.lit(rnd)).write.mode("errorifexists").parquet(path)
         result = spark.read.parquet(path)
@@ -209,13 +199,13 @@ def retry_failed_fetches(spark: SparkSession, tables_dir: str, max_rounds: int =
 
 
 # A paged endpoint's normalised URL: the region's URL, then exactly one query
-# parameter ``page`` holding a page number of one to nine digits.
-PAGED_URL = r"^([^?#]+)\?page=([0-9]{1,9})$"
+# parameter ``page`` holding a page number.
+PAGED_URL = r"^([^?#]+)\?page=([0-9]+)$"
 
 
 def paged_endpoints(endpoints: DataFrame) -> DataFrame:
     """``url_index, region_url, page`` of the allowed paged endpoint URLs
-    (page numbers from 1)."""
+    (page numbers from 1, up to 38 digits)."""
     n = normalize_url(F.col("url"))
     paged = endpoints.select(
         "url_index",
@@ -225,7 +215,7 @@ def paged_endpoints(endpoints: DataFrame) -> DataFrame:
     return paged.select(
         "url_index",
         F.regexp_extract("__n", PAGED_URL, 1).alias("region_url"),
-        F.regexp_extract("__n", PAGED_URL, 2).cast("int").alias("page"),
+        F.regexp_extract("__n", PAGED_URL, 2).try_cast("decimal(38,0)").alias("page"),
     ).where(F.col("page") >= 1)
 
 
@@ -267,8 +257,8 @@ def page_completeness_of(responses: DataFrame, endpoints: DataFrame) -> DataFram
     pages.write.mode("errorifexists").parquet(path)
     pages = spark.read.parquet(path)
     ok_pages = pages.where("ok").select("region_url", "page")
-    candidates = pages.select("region_url", F.lit(1).alias("page")).unionByName(
-        ok_pages.select("region_url", (F.col("page") + 1).alias("page"))
+    candidates = pages.select("region_url", F.lit(1).cast("decimal(38,0)").alias("page")).unionByName(
+        ok_pages.select("region_url", (F.col("page") + 1).cast("decimal(38,0)").alias("page"))
     )
     first_missing = (
         candidates.join(ok_pages, ["region_url", "page"], "left_anti")

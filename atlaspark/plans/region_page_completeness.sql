@@ -16,10 +16,10 @@ WITH t AS (
   WHERE url IS NOT NULL AND m AND scheme IN ('http', 'https') AND host <> ''
 ), paged AS (
   SELECT url_index,
-         regexp_extract(normalized, '^([^?#]+)\?page=([0-9]{1,9})$', 1) AS region_url,
-         CAST(regexp_extract(normalized, '^([^?#]+)\?page=([0-9]{1,9})$', 2) AS INTEGER) AS page
+         regexp_extract(normalized, '^([^?#]+)\?page=([0-9]+)$', 1) AS region_url,
+         CAST(regexp_extract(normalized, '^([^?#]+)\?page=([0-9]+)$', 2) AS HUGEINT) AS page
   FROM n
-  WHERE regexp_matches(normalized, '^([^?#]+)\?page=([0-9]{1,9})$')
+  WHERE regexp_matches(normalized, '^([^?#]+)\?page=([0-9]+)$')
 ), paged1 AS (
   SELECT * FROM paged WHERE page >= 1
 ), r AS (

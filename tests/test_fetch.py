@@ -191,10 +191,13 @@ def test_fetch_count_records_counts_typed_records(spark, sf001):
     assert (got.n_fetched, got.n_records, got.n_corrupt) == (n_fetched, n_records, n_corrupt)
 
 
-def test_read_api_endpoints_both_paths_agree(spark, sf001, scratch):
+def test_read_api_endpoints_agrees_with_the_data_source(spark, sf001, scratch):
     transport, _ = _body_server(spark, sf001)
-    # Beyond the size check the URLs are fetched on executors.
-    distributed = E.read_api_endpoints(spark, sf001, max_source_urls=0, transport=transport)
+    distributed = E.read_api_endpoints(spark, sf001, transport=transport)
+    first = {}
+    for r in E.check_endpoint_urls(spark, sf001).where("allowed").collect():
+        first[r.normalized] = min(r.url_index, first.get(r.normalized, r.url_index))
+    assert {r.url_index for r in distributed.collect()} <= set(first.values())
     def key(t):
         return tuple((x is None, x if x is not None else 0) for x in t)
 
@@ -243,3 +246,10 @@ def test_fetch_endpoints_fetches_each_url_once_in_order(spark, sf001, scratch):
     assert ids == sorted(ids)
     allowed = sum(1 for r in E.check_endpoint_urls(spark, sf001).collect() if r.allowed)
     assert len(os.listdir(log)) == allowed
+
+
+def test_retries_refetch_damaged_bodies(spark, sf001):
+    # Made-up server that always ends in the middle of an array.
+    got = E.retry_failed_fetches(spark, sf001, max_rounds=2, transport=lambda url, timeout: (200, None, '[{"cca3":'))
+    fetched = got.where("error <> 'url not allowed'").collect()
+    assert fetched and all((r.ok, r.rounds) == (False, 2) for r in fetched)

@@ -202,17 +202,6 @@ def test_flatten_any_rows_per_record(spark, odd):
     assert got == want
 
 
-def test_spread_thin_input_only_widens_narrow_inputs(spark):
-    from atlaspark.operators.columns import spread_thin_input
-
-    target = spark.sparkContext.defaultParallelism
-    thin = spark.range(100).coalesce(1)
-    wide = spark.range(0, 100, 1, target * 2)
-    assert spread_thin_input(thin).rdd.getNumPartitions() == target
-    assert spread_thin_input(wide) is wide
-    assert sorted(r.id for r in spread_thin_input(thin).collect()) == list(range(100))
-
-
 def test_sorted_maps_compares_maps_by_content(spark):
     from pyspark.sql import functions as F
 
@@ -230,3 +219,19 @@ def test_sorted_maps_compares_maps_by_content(spark):
     got = {r.k: r.j for r in out.collect()}
     assert got[1] == got[2] == '{"a":"x","m":{"a":{},"b":{"y":2,"z":1}}}'
     assert got[3] is None and got[4] == '{"a":"x"}'
+
+
+def test_flatten_any_numbers_clashing_names(spark):
+    rows = spark.sql(
+        "SELECT 1 AS a_b, named_struct('b', 2, 'B_key', 3) AS a, map('k', 4) AS m, 5 AS m_key, array(6) AS x_y, named_struct('y', array(7)) AS x"
+    )
+    got = flatten_any(rows)
+    assert got.columns == ["a_b", "a_b_2", "a_B_key", "m_key", "m_key_2", "m_value", "x_y", "x_y_2"]
+    found = {(r.m_key_2, r.m_value, r.x_y, r.x_y_2) for r in got.collect()}
+    assert found == {("k", 4, None, None), (None, None, 6, None), (None, None, None, 7)}
+
+
+def test_flatten_any_has_no_limit_of_depth(spark):
+    kind = "array<" * 70 + "int" + ">" * 70
+    text = "[" * 70 + "1" + "]" * 70
+    assert flatten_any(spark.sql(f"SELECT from_json('{text}', '{kind}') AS v")).columns == ["v"]

@@ -24,7 +24,7 @@ def region_page(url):
     if not m or m.group(1).lower() not in ("http", "https") or not m.group(2):
         return None
     n = f"{m.group(1).lower()}://{m.group(2).lower()}{m.group(3)}"
-    p = re.fullmatch(r"([^?#]+)\?page=([0-9]{1,9})", n)
+    p = re.fullmatch(r"([^?#]+)\?page=([0-9]+)", n)
     if not p or int(p.group(2)) < 1:
         return None
     return p.group(1), int(p.group(2))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from atlaspark.operators.sequences import longest_runs
 from atlaspark.plans import responses as R
 from atlaspark.sources.tables import read_table
@@ -54,7 +56,9 @@ def test_endpoint_failure_streaks_matches_python(spark, odd):
     assert got == brute(rows)
 
 
-def test_changed_rows_random_with_hot_key(spark):
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_changed_rows_random_with_hot_key(spark, reuse):
+    """The result must not depend on whether Spark reads one shuffle twice."""
     from atlaspark.operators.sequences import changed_rows
 
     rnd = random.Random(5)
@@ -63,8 +67,13 @@ def test_changed_rows_random_with_hot_key(spark):
         k = "HOT" if rnd.random() < 0.5 else f"K{rnd.randint(1, 20)}"
         rows.append((k, rnd.randint(0, 10**6), i, rnd.choice(["a", "b", None, "a,b"])))
     df = spark.createDataFrame(rows, "k string, t long, id long, v string")
-    got = sorted((r.k, r.t, r.id, r.previous, r.value)
-                 for r in changed_rows(df, "k", ["t", "id"], "v", partitions=16).collect())
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        got = sorted((r.k, r.t, r.id, r.previous, r.value)
+                     for r in changed_rows(df, "k", ["t", "id"], "v", partitions=16).collect())
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
     by = {}
     for r in rows:
         by.setdefault(r[0], []).append(r)
