@@ -205,7 +205,7 @@ PAGED_URL = r"^([^?#]+)\?page=([0-9]+)$"
 
 def paged_endpoints(endpoints: DataFrame) -> DataFrame:
     """``url_index, region_url, page`` of the allowed paged endpoint URLs
-    (page numbers from 1, up to 38 digits)."""
+    (page numbers from 1, as far as they fit into 64 bits)."""
     n = normalize_url(F.col("url"))
     paged = endpoints.select(
         "url_index",
@@ -215,7 +215,7 @@ def paged_endpoints(endpoints: DataFrame) -> DataFrame:
     return paged.select(
         "url_index",
         F.regexp_extract("__n", PAGED_URL, 1).alias("region_url"),
-        F.regexp_extract("__n", PAGED_URL, 2).try_cast("decimal(38,0)").alias("page"),
+        F.regexp_extract("__n", PAGED_URL, 2).try_cast("bigint").alias("page"),
     ).where(F.col("page") >= 1)
 
 
@@ -257,8 +257,8 @@ def page_completeness_of(responses: DataFrame, endpoints: DataFrame) -> DataFram
     pages.write.mode("errorifexists").parquet(path)
     pages = spark.read.parquet(path)
     ok_pages = pages.where("ok").select("region_url", "page")
-    candidates = pages.select("region_url", F.lit(1).cast("decimal(38,0)").alias("page")).unionByName(
-        ok_pages.select("region_url", (F.col("page") + 1).cast("decimal(38,0)").alias("page"))
+    candidates = pages.select("region_url", F.lit(1).cast("bigint").alias("page")).unionByName(
+        ok_pages.select("region_url", F.try_add("page", F.lit(1)).alias("page"))
     )
     first_missing = (
         candidates.join(ok_pages, ["region_url", "page"], "left_anti")

@@ -17,7 +17,7 @@ WITH t AS (
 ), paged AS (
   SELECT url_index,
          regexp_extract(normalized, '^([^?#]+)\?page=([0-9]+)$', 1) AS region_url,
-         CAST(regexp_extract(normalized, '^([^?#]+)\?page=([0-9]+)$', 2) AS HUGEINT) AS page
+         TRY_CAST(regexp_extract(normalized, '^([^?#]+)\?page=([0-9]+)$', 2) AS BIGINT) AS page
   FROM n
   WHERE regexp_matches(normalized, '^([^?#]+)\?page=([0-9]+)$')
 ), paged1 AS (
@@ -42,14 +42,13 @@ WITH t AS (
          count(*) FILTER (WHERE fetched AND NOT ok) AS n_failed_pages,
          count(*) FILTER (WHERE NOT fetched) AS n_unfetched_pages
   FROM pages GROUP BY region_url
+), ranked AS (
+  SELECT region_url, page, row_number() OVER (PARTITION BY region_url ORDER BY page) AS place
+  FROM pages WHERE ok
 ), first_missing AS (
-  SELECT pr.region_url, min(s.page) AS first_missing_page
-  FROM per_region pr,
-       LATERAL (SELECT CAST(generate_series AS INTEGER) AS page
-                FROM generate_series(1, pr.max_page + 1)) s
-  WHERE NOT EXISTS (
-    SELECT 1 FROM pages q WHERE q.region_url = pr.region_url AND q.page = s.page AND q.ok
-  )
+  -- from page 1 on, ok pages without a gap stand at their own place
+  SELECT pr.region_url, 1 + count(k.page) AS first_missing_page
+  FROM per_region pr LEFT JOIN ranked k ON k.region_url = pr.region_url AND k.page = k.place
   GROUP BY pr.region_url
 )
 SELECT pr.region_url, pr.n_pages, pr.max_page, pr.n_ok_pages, pr.n_failed_pages,

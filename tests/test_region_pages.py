@@ -164,3 +164,9 @@ def test_without_broadcasts(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_long_page_numbers_are_pages(spark):
+    urls = [(1, "http://h/r?page=12345678901"), (2, "http://h/r?page=007"), (3, "http://h/r?page=0"), (4, "http://h/r?page=" + "9" * 50)]
+    got = E.paged_endpoints(spark.createDataFrame(urls, ENDPOINTS)).collect()
+    assert {(r.url_index, r.page) for r in got} == {(1, 12345678901), (2, 7)}
