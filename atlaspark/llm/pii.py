@@ -4,19 +4,23 @@ Everything here is DataFrame expressions and Spark's own gradient-boosted trees.
 
 Four kinds have exact patterns and checks: e-mail and IP addresses, card numbers
 that pass the Luhn check, and phone numbers with a country code.  Such spans are
-always selected.  A generator with high recall also proposes every run of digits
-with separators, which may overlap them.  Trees learn from the format and the
-surroundings of proposals that hold an exact span, or hold none, which of the
-others look like personal numbers.  Proposals over a calibrated threshold that
-touch no exact span are selected as kind ``number``.
+always selected.  Generators with high recall also propose runs of digits with
+separators, national phone numbers, identity and account numbers, and addresses
+that are written out; proposals may overlap each other and exact spans.  Trees
+learn from the format and the words around constructed examples which proposals
+are personal: some formats always are, others only beside a word such as
+"account".  Proposals over a calibrated threshold that touch no exact span are
+selected as kind ``number`` or ``address``.
 
 Spans are counted in code points; their end is exclusive.  Defined results: a
 missing text is an empty one; repeated rows give repeated results; an empty table
-stays empty; without examples of both classes no proposal is added.
+stays empty.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,11 +36,55 @@ PATTERNS = {
     "card": "[0-9](?:[\\x20-]?[0-9])+",
     "phone": "\\+[0-9][\\x20().0-9-]+[0-9]",
 }
-PROPOSAL = "[+(]?[0-9][0-9().\\x20/-]{6,22}[0-9]"
-
-MAX_TRAINING = 20_000  # proposals
+NUMBERS = (
+    "[+(]?[0-9][0-9().\\x20/-]{6,22}[0-9]",
+    # national phone numbers
+    "(?<![0-9(])(?:\\([0-9]{2,5}\\)\\x20?|[0-9]{3}[\\x20.-])[0-9]{3}[\\x20.-]?[0-9]{4}(?![0-9])",
+    "(?<![0-9(])(?:0[0-9](?:[\\x20.-][0-9]{2}){4}|\\(?0[0-9]{2,4}\\)?[\\x20/-]{1,3}[0-9]{5,8})(?![0-9])",
+    # identity numbers, with or without letters
+    "(?<![0-9A-Za-z-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{1,2}[0-9]{6,9}[A-Z]?|[0-9]{8}-?[A-Z]|[A-Z]{2}(?:\\x20?[0-9]{2}){3}\\x20?[A-Z])(?![0-9A-Za-z-])",
+    # international account numbers
+    "(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\\x20?[A-Z0-9]{4}){2,7}(?:\\x20?[A-Z0-9]{1,3})?(?![0-9A-Za-z])",
+)
+ADDRESSES = (
+    # e-mail addresses in words
+    "(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}\\x20?[(\\[{]\\x20?at\\x20?[)\\]}]\\x20?[A-Za-z0-9-]{1,63}(?:(?:\\x20?[(\\[{]\\x20?dot\\x20?[)\\]}]\\x20?|\\x20dot\\x20|\\.)[A-Za-z0-9-]{1,63})+",
+    "(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}\\x20at\\x20[A-Za-z0-9-]{1,63}(?:\\x20dot\\x20[A-Za-z0-9-]{1,63})*\\x20dot\\x20(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es)(?![A-Za-z0-9])",
+    # streets with a house number
+    "(?<![0-9])[0-9]{1,5}[A-Za-z]?,?\\x20(?:\\p{Lu}[\\p{L}'.-]{0,30}\\x20){1,3}(?:Street|St|Road|Rd|Avenue|Ave|Lane|Ln|Drive|Dr|Boulevard|Blvd|Court|Square|Terrace)(?!\\p{L})",
+    "(?<!\\p{L})\\p{Lu}\\p{L}{1,30}(?:straße|strasse|str\\.|weg|platz|gasse|allee)\\x20[0-9]{1,4}[a-z]?(?![\\p{L}0-9])",
+    "(?<![0-9])[0-9]{1,4}(?:\\x20?(?:bis|ter))?,?\\x20(?:rue|avenue|boulevard|place|chemin|allée|quai)\\x20(?:(?:de|du|des|la|le|les)\\x20|l'){0,3}\\p{Lu}\\p{L}{0,30}",
+    "(?<!\\p{L})(?:Calle|Avenida|Plaza|Paseo)\\x20(?:(?:de|del|la|las|los|el)\\x20){0,3}\\p{Lu}\\p{L}{0,30}(?:\\x20\\p{Lu}\\p{L}{0,30}){0,2},?\\x20[0-9]{1,4}(?![0-9])",
+)
+
+# Words near a number that say whether it belongs to a person.
+PERSONAL_WORDS = (
+    "phone", "telephone", "tel", "call", "fax", "mobile", "cell", "ssn", "social security", "passport", "account", "iban", "identity", "driving licence", "tax id",
+    "telefon", "handy", "rufnummer", "konto", "ausweis", "steuernummer", "téléphone", "portable", "compte", "passeport", "teléfono", "móvil", "cuenta", "pasaporte", "dni",
+)
+OTHER_WORDS = (
+    "isbn", "order", "invoice", "page", "pages", "version", "part", "model", "serial", "doi", "price", "total", "date", "years", "build", "article",
+    "seite", "bestellung", "rechnung", "artikel", "datum", "commande", "facture", "prix", "pedido", "factura", "precio", "fecha",
+)
+# Formats of examples, # for any digit: personal ones, those that only a personal word makes so, and others.
+PERSONAL_FORMATS = (
+    "(###) ###-####", "(###)###-####", "###-###-####", "###.###.####", "### ### ####", "###-##-####", "0# ## ## ## ##", "0#.##.##.##.##", "(0##) #######", "0### / ######", "0###-#######",
+    "DE## #### #### #### #### ##", "FR## #### #### #### #### #### ###", "GB##WEST##############", "AB ## ## ## C", "AB######C",
+    "sam.lee (at) mail (dot) org", "kim## [at] post.example", "sam at mail dot com", "## Green Hill Road", "#### Oak Street", "Lindenstraße ##", "Am Rosenweg #", "## rue de la Paix", "Calle del Sol, ##",
+)
+OPEN_FORMATS = ("########", "#########", "##########", "############", "################", "### ### ###", "## ### ###", "##-#######", "######-####", "####-####", "C########", "########-Z", "#### #### ####")
+OTHER_FORMATS = (
+    "19## - 20##", "19##-20##", "20##-0#-1#", "1#/0#/19##", "0#.1#.20##", "20##/20##", "978-#-##-######-#", "978##########", "#.########", "###.######", "1# 000 000", "### 000 000",
+    "3##.#.#.#", "##.#.#####.#", "c#d####a########e", "f########", "x############b", "(19##) ###-###", "20## 20## 20##", "#### ## ##",
+)
+
+EXAMPLES = 12_000
 PRECISION = 0.99
-FEATURES = ("digits", "length", "spaces", "dashes", "dots", "plus", "opens_word", "ends_word")
+CONTEXT = 40  # characters on each side
+FEATURES = (
+    "digits", "length", "letters", "spaces", "dashes", "dots", "brackets", "groups", "first", "last", "plus", "zero", "year", "generator",
+    "opens_word", "ends_word", "personal_word", "other_word",
+)
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -72,25 +120,43 @@ def passes(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def near(words: tuple[str, ...], around: Column) -> Column:
+    """Whether one of the words stands in a piece of text."""
+    return F.regexp_like(around, F.lit(f"(?i)(?<!\\p{{L}})(?:{'|'.join(words)})(?!\\p{{L}})"))
+
+
+def proposals(text: Column) -> Column:
+    """Start, end and ``FEATURES`` of whatever a generator finds in a text."""
+
+    def described(generator: int, span: Column) -> Column:
+        value, start, end = span["value"], span["start"], span["end"]
+        before = F.substring(text, F.greatest(start - CONTEXT + 1, F.lit(1)), F.least(start, F.lit(CONTEXT)))
+        after = F.substring(text, end + 1, F.lit(CONTEXT))
+        count = lambda marks: F.length(F.regexp_replace(value, f"[^{marks}]", ""))
+        runs = F.regexp_extract_all(value, F.lit("[0-9]+"), F.lit(0))
+
+        def features(sides: Column) -> Column:
+            around = F.concat_ws(" ", sides["before"], sides["after"])
+            found = {
+                "digits": count("0-9"), "length": F.length(value), "letters": count("\\p{L}"), "spaces": count(" "), "dashes": count("\\-/"), "dots": count("."), "brackets": count("()"),
+                "groups": F.size(runs), "first": F.coalesce(F.length(F.get(runs, F.lit(0))), F.lit(0)), "last": F.coalesce(F.length(F.get(runs, F.size(runs) - 1)), F.lit(0)),
+                "plus": value.startswith("+"), "zero": F.regexp_like(value, F.lit("^\\(?0")), "year": F.regexp_like(value, F.lit("(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])")), "generator": F.lit(generator),
+                "opens_word": F.regexp_like(sides["before"], F.lit("(?:^|[^\\p{L}0-9])$")), "ends_word": F.regexp_like(sides["after"], F.lit("^(?:$|[^\\p{L}0-9])")),
+                "personal_word": near(PERSONAL_WORDS, around), "other_word": near(OTHER_WORDS, around),
+            }
+            return F.struct(start.alias("start"), end.alias("end"), *(found[name].cast("double").alias(name) for name in FEATURES))
+
+        return bound(F.struct(before.alias("before"), after.alias("after")), features)
+
+    return F.concat(*(F.transform(matches(text, pattern), partial(described, k)) for k, pattern in enumerate(NUMBERS + ADDRESSES)))
+
+
 def with_exact_spans(docs: DataFrame) -> DataFrame:
     """Add the arrays ``email``, ``ip``, ``card``, ``phone`` and ``proposals`` to (doc_id, text)."""
     text = F.coalesce("text", F.lit(""))
     checked = lambda kind: lambda span: passes(kind, span["value"])
     exact = [F.filter(matches(text, pattern), checked(kind)).alias(kind) for kind, pattern in PATTERNS.items()]
-    around = lambda at: F.substring(text, at, F.lit(1))
-    proposals = F.transform(
-        matches(text, PROPOSAL),
-        lambda span: F.struct(
-            span["start"].alias("start"), span["end"].alias("end"),
-            F.length(digits(span["value"])).cast("double").alias("digits"),
-            F.length(span["value"]).cast("double").alias("length"),
-            *(F.length(F.regexp_replace(span["value"], f"[^{mark}]", "")).cast("double").alias(name) for name, mark in (("spaces", " "), ("dashes", "\\-/"), ("dots", "."))),
-            span["value"].startswith("+").cast("double").alias("plus"),
-            F.regexp_like(around(span["start"]), F.lit("\\s|^$")).cast("double").alias("opens_word"),
-            F.regexp_like(around(span["end"] + 1), F.lit("[\\s.,;]|^$")).cast("double").alias("ends_word"),
-        ),
-    )
-    return docs.select("doc_id", *exact, proposals.alias("proposals"))
+    return docs.select("doc_id", *exact, proposals(text).alias("proposals"))
 
 
 def touches(span: Column) -> Column:
@@ -112,39 +178,53 @@ def margin(model: GBTClassificationModel, features: Column) -> Column:
     return sum(trees, F.lit(0.0))
 
 
-def trained(spans: DataFrame) -> tuple[GBTClassificationModel, float] | None:
-    """Trees over a bounded sample of proposals, and the least margin with ``PRECISION`` on a part kept from training."""
-    rows = spans.select("doc_id", F.explode(F.transform("proposals", lambda p: F.struct(p.alias("p"), touches(p).cast("double").alias("label")))).alias("x"))
-    rows = rows.select("x.p.*", "x.label", F.xxhash64("doc_id", "x.p.start").alias("order")).orderBy("order").limit(MAX_TRAINING)
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows).cache()
-    learn, rest = rows.filter("pmod(order, 4) > 0"), rows.filter("pmod(order, 4) = 0")
-    if learn.select("label").distinct().count() < 2:
-        return None
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(learn)
+def examples(spark: SparkSession) -> DataFrame:
+    """(id, label, FEATURES) of the proposals in constructed texts."""
+    chance = lambda salt, n: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n)).cast("int")
+    pick = lambda options, salt: F.get(F.array(*map(F.lit, options)), chance(salt, len(options)))
+    kinds = (PERSONAL_FORMATS, OPEN_FORMATS, OTHER_FORMATS)
+    rows = spark.range(EXAMPLES).select("id", chance("kind", 3).alias("kind"), chance("word", 3).alias("word"))
+    of_kind = F.when(F.col("kind") == 0, pick(kinds[0], "format")).when(F.col("kind") == 1, pick(kinds[1], "format")).otherwise(pick(kinds[2], "format"))
+    digit = lambda mark, at: F.when(mark == "#", F.pmod(F.xxhash64("id", at), F.lit(10)).cast("string")).otherwise(mark)
+    word = F.when(F.col("word") == 0, pick(PERSONAL_WORDS, "personal")).when(F.col("word") == 1, pick(OTHER_WORDS, "other")).otherwise("then")
+    plain = ("it was", "and so", "they said", "we saw", "une fois", "und dann", "por fin", "in all")
+    before = F.concat(pick(plain, "first"), F.lit(" "), word, pick((" ", ": ", " is ", " no. "), "joined"))
+    rows = rows.select("id", "kind", "word", before.alias("before"), F.array_join(F.transform(F.split(of_kind, ""), digit), "").alias("value"))
+    text = F.concat("before", "value", pick((" ", ". ", ", ", "\n"), "end"), pick(plain, "last"))
+    personal = ((F.col("kind") == 0) & (F.col("word") != 1)) | ((F.col("kind") == 1) & (F.col("word") == 0))
+    rows = rows.select("id", "before", "value", personal.alias("personal"), text.alias("text"))
+    rows = rows.select("*", F.explode(proposals(F.col("text"))).alias("p"))
+    whole = (F.col("p.start") == F.length("before")) & (F.col("p.end") == F.length("before") + F.length("value"))
+    return rows.select("id", (F.col("personal") & whole).cast("double").alias("label"), *(f"p.{name}" for name in FEATURES))
+
+
+def trained(spark: SparkSession) -> tuple[GBTClassificationModel, float]:
+    """Trees over constructed examples, and the least margin with ``PRECISION`` on a part kept from training."""
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples(spark).coalesce(1)).cache()
+    learn, rest = rows.filter("id % 4 > 0"), rows.filter("id % 4 = 0")
+    model = GBTClassifier(maxIter=12, maxDepth=5, stepSize=0.3, seed=7).fit(learn)
     features = F.struct(*FEATURES)
     by_margin = rest.select(margin(model, features).alias("margin"), "label").groupBy("margin").agg(F.sum("label").alias("right"), F.count("*").alias("n"))
     right = n = 0
-    least = None
+    least = float("inf")
     for row in by_margin.orderBy(F.desc("margin")).collect():  # one row for each set of leaves in a bounded sample
         right, n = right + row.right, n + row.n
         if right >= PRECISION * n:
             least = row.margin
     rows.unpersist()
-    return None if least is None else (model, least)
+    return model, least
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans) for each row of (doc_id, text)."""
     found = with_exact_spans(docs)
-    model = trained(found)
-    added = F.array().cast("array<struct<start:int,rank:int,name:string>>")
-    entry = lambda span, rank, kind: F.struct(span["start"].alias("start"), F.lit(rank).alias("rank"), F.concat_ws(":", F.lit(kind), span["start"], span["end"]).alias("name"))
-    if model is not None:
-        chosen = F.filter("proposals", lambda p: ~touches(p) & (margin(model[0], p) >= model[1]))
-        added = F.transform(chosen, lambda p: entry(p, len(PATTERNS), "number"))
-    entries = lambda rank, kind: F.transform(kind, lambda span: entry(span, rank, kind))
+    model, least = trained(docs.sparkSession)
+    entry = lambda span, rank, kind: F.struct(span["start"].alias("start"), F.lit(rank).alias("rank"), F.concat_ws(":", kind, span["start"], span["end"]).alias("name"))
+    chosen = F.filter("proposals", lambda p: ~touches(p) & (margin(model, p) >= least))
+    added = F.transform(chosen, lambda p: entry(p, len(PATTERNS), F.when(p["generator"] >= len(NUMBERS), "address").otherwise("number")))
+    entries = lambda rank, kind: F.transform(kind, lambda span: entry(span, rank, F.lit(kind)))
     exact = F.concat(*(entries(rank, kind) for rank, kind in enumerate(PATTERNS)))
-    joined = lambda spans: F.array_join(F.transform(F.array_sort(spans), lambda span: span["name"]), ",")
+    joined = lambda spans: F.array_join(F.array_distinct(F.transform(F.array_sort(spans), lambda span: span["name"])), ",")
     return found.select(
         "doc_id",
         *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in PATTERNS),

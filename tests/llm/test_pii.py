@@ -45,3 +45,16 @@ def test_exact_spans(spark, odd):
 
 def test_empty_table(spark):
     assert pii.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_personal_numbers_without_an_exact_pattern_are_selected(spark):
+    """Neither the numbers nor the sentences are among the examples that the trees learn from."""
+    personal = ["(555) 123-4567", "123-45-6789", "555-867-5309", "01 42 68 53 00", "DE44 5001 0517 5407 3249 31", "jo.doe [at] site [dot] net", "742 Evergreen Terrace", "Goethestraße 12"]
+    rows = [(k, f"Yesterday 2019 {value} stood on a note at the door.", value) for k, value in enumerate(personal)]
+    rows += [(20, "My passport, the new one, has C01234567 on it.", "C01234567"), (21, "Please pay to account 0532013000 today.", "0532013000")]
+    others = ["The war of 1914 - 1918 was long.", "ISBN 978-3-16-148410-0 is out of print.", "On 2021-03-14 it rained.", "Pi is 3.14159265 or so.", "Order 0532013000 was sent.", 'key = "ab12345678cd"']
+    rows += [(40 + k, text, None) for k, text in enumerate(others)]
+    got = {x.doc_id: x.spans for x in pii.find_personal_data(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")).collect()}
+    for doc_id, text, value in rows:
+        found = [text[int(s.split(":")[1]) : int(s.split(":")[2])] for s in got[doc_id].split(",") if s]
+        assert value in found if value else not found, (text, found)
