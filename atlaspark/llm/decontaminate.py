@@ -6,8 +6,9 @@ Everything here is DataFrame expressions:
    of the item's size would have to start.  An alike window shares at least one,
    so no other windows are needed.
 2. Each window gets a SimHash, as each item has.  Fingerprints that differ in at
-   most ``RADIUS`` of 64 bits agree in one of ``RADIUS + 1`` blocks of bits, so an
-   index over the blocks finds every item within the radius.
+   most ``RADIUS`` of 64 bits have a block of ``BLOCK_BITS`` bits in which at most
+   ``BLOCK_CHANGES`` differ, so an index over the blocks of the items with all such
+   changes finds every item within the radius.
 3. For these pairs the exact similarity counts: the weight of common shingles as
    a share of the weight of all of both.  A shingle of several items weighs less.
 
@@ -19,13 +20,16 @@ rows without an id can't be reported; empty tables give an empty result.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
-RADIUS = 15
-BLOCK_BITS = 64 // (RADIUS + 1)
+RADIUS = 23
+BLOCK_BITS = 8
+BLOCK_CHANGES = RADIUS // (64 // BLOCK_BITS)
 
 
 def words(text: str) -> Column:
@@ -64,7 +68,13 @@ def simhash(column: str) -> Column:
 def blocks(fingerprint: str) -> Column:
     """The blocks of a fingerprint, each with its number."""
     part = lambda bits, k: F.shiftrightunsigned(bits, k * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)) + k * (1 << BLOCK_BITS)
-    return bound(F.col(fingerprint), lambda bits: F.array(*(part(bits, k) for k in range(RADIUS + 1))))
+    return bound(F.col(fingerprint), lambda bits: F.array(*(part(bits, k) for k in range(64 // BLOCK_BITS))))
+
+
+def changed_blocks(fingerprint: str) -> Column:
+    """The blocks of a fingerprint with every change of up to ``BLOCK_CHANGES`` bits."""
+    changes = [sum(1 << bit for bit in bits) for n in range(BLOCK_CHANGES + 1) for bits in combinations(range(BLOCK_BITS), n)]
+    return F.flatten(F.transform(blocks(fingerprint), lambda block: F.array(*(block.bitwiseXOR(F.lit(change).cast("long")) for change in changes))))
 
 
 def item_table(items: DataFrame) -> DataFrame:
@@ -95,7 +105,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     items = item_table(benchmark)
     hashed = windows(docs, items).withColumn("window_hash", simhash("window"))
     near = hashed.select("*", F.explode(blocks("window_hash")).alias("block")).join(
-        items.select("*", F.explode(blocks("item_hash")).alias("block")), "block"
+        items.select("*", F.explode(changed_blocks("item_hash")).alias("block")), "block"
     )
     differing = F.bit_count(F.col("window_hash").bitwiseXOR(F.col("item_hash")))
     near = near.filter(differing <= RADIUS)

@@ -23,6 +23,15 @@ def test_passages_are_found_and_clean_documents_are_not(spark):
     assert all(x.start == 50 and x.similarity == 1 for x in got if x.doc_id < 6)
 
 
+def test_windows_at_the_least_similarity_are_found(spark):
+    """One changed word in the middle of 40 leaves 31 of 41 shingles: a similarity of 0.756."""
+    r = random.Random(8)
+    texts = [["".join(r.choices("abcdefghijklmnop", k=5)) for _ in range(40)] for _ in range(400)]
+    docs = spark.createDataFrame([(k, " ".join([*t[:20], "other", *t[21:]])) for k, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "item_id long, text string")
+    assert {(x.doc_id, x.item_id) for x in decontaminate.contaminated(docs, items).collect()} == {(k, k) for k in range(400)}
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string"), spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
     assert decontaminate.contaminated(docs, items).count() == 1
