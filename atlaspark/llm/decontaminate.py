@@ -14,8 +14,10 @@ Everything here is DataFrame expressions:
 
 Defined results: words are compared in lower case; a missing text holds nothing;
 an item with fewer words than a shingle is one shingle of all of its words; items
-without words are left out; rows with an equal doc_id are reported together;
-rows without an id can't be reported; empty tables give an empty result.
+without words are left out; items with equal words are searched for once and
+reported under each of their ids; different items may share an id or have none;
+documents with an equal doc_id are reported together, those without one can't be
+reported; empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -77,14 +79,21 @@ def changed_blocks(fingerprint: str) -> Column:
     return F.flatten(F.transform(blocks(fingerprint), lambda block: F.array(*(block.bitwiseXOR(F.lit(change).cast("long")) for change in changes))))
 
 
+def with_item_key(items: DataFrame) -> DataFrame:
+    """(item_id, item_key, item, item_size) for each item with words; equal words have an equal key."""
+    split = items.select("item_id", F.size(words("text")).alias("item_size"), shingles("text").alias("item")).filter("item IS NOT NULL")
+    return split.withColumn("item_key", F.xxhash64("item"))
+
+
 def item_table(items: DataFrame) -> DataFrame:
-    """(item_id, item, weights, item_hash, item_size) for each item with words."""
-    split = items.select("item_id", F.size(words("text")).alias("item_size"), shingles("text").alias("item"))
-    each = split.filter("item IS NOT NULL")
-    among = each.select("item_id", F.explode(F.array_distinct("item")).alias("shingle"))
+    """(item_key, item, weights, item_hash, item_size) for each distinct item with words."""
+    each = with_item_key(items).drop("item_id").dropDuplicates(["item_key"])
+    among = each.select("item_key", F.explode(F.array_distinct("item")).alias("shingle"))
     weights = among.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
-    weighed = among.join(weights, "shingle").groupBy("item_id").agg(F.map_from_entries(F.collect_set(F.struct("shingle", "weight"))).alias("weights"))
-    return each.dropDuplicates(["item_id"]).join(weighed, "item_id").withColumn("item_hash", simhash("item"))
+    weighed = among.join(weights, "shingle").groupBy("item_key").agg(
+        F.map_from_entries(F.collect_set(F.struct("shingle", "weight"))).alias("weights")
+    )
+    return each.join(weighed, "item_key").withColumn("item_hash", simhash("item"))
 
 
 def windows(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -105,15 +114,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     items = item_table(benchmark)
     hashed = windows(docs, items).withColumn("window_hash", simhash("window"))
     near = hashed.select("*", F.explode(blocks("window_hash")).alias("block")).join(
-        items.select("*", F.explode(changed_blocks("item_hash")).alias("block")), "block"
+        items.select("item_key", "item_hash", F.explode(changed_blocks("item_hash")).alias("block")), "block"
     )
     differing = F.bit_count(F.col("window_hash").bitwiseXOR(F.col("item_hash")))
-    near = near.filter(differing <= RADIUS)
+    near = near.filter(differing <= RADIUS).join(items.select("item_key", "item", "weights"), "item_key")
     weight = lambda shingles_: F.aggregate(shingles_, F.lit(0.0), lambda sum_, x: sum_ + F.coalesce(F.try_element_at("weights", x), F.lit(1.0)))
     alike = weight(F.array_intersect("window", "item")) / weight(F.array_union("window", "item"))
     best = near.withColumn("similarity", alike).filter(F.col("similarity") >= similarity)
     order = F.struct("similarity", (-F.col("start")).alias("start"), (-F.col("size")).alias("size"))
-    return best.groupBy("doc_id", "item_id").agg(F.max(order).alias("best")).select(
+    ids = with_item_key(benchmark).select("item_key", "item_id").distinct()
+    return best.groupBy("doc_id", "item_key").agg(F.max(order).alias("best")).join(ids, "item_key").select(
         "doc_id", "item_id", "best.similarity", (-F.col("best.start")).alias("start"), (-F.col("best.size")).alias("n_words")
     )
 

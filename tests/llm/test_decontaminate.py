@@ -32,6 +32,15 @@ def test_windows_at_the_least_similarity_are_found(spark):
     assert {(x.doc_id, x.item_id) for x in decontaminate.contaminated(docs, items).collect()} == {(k, k) for k in range(400)}
 
 
+def test_items_with_a_shared_or_missing_id(spark):
+    r = random.Random(9)
+    first, second, third = (" ".join("".join(r.choices("abcdefghijklmnop", k=5)) for _ in range(40)) for _ in range(3))
+    docs = spark.createDataFrame([(1, first), (2, second), (3, third)], "doc_id long, text string")
+    items = spark.createDataFrame([(0, first), (1, first), (0, second), (None, third)], "item_id long, text string")
+    got = sorted((x.doc_id, str(x.item_id)) for x in decontaminate.contaminated(docs, items).collect())
+    assert got == [(1, "0"), (1, "1"), (2, "0"), (3, "None")]
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string"), spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
     assert decontaminate.contaminated(docs, items).count() == 1
