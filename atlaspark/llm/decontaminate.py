@@ -10,7 +10,8 @@ Everything here is DataFrame expressions:
    ``BLOCK_CHANGES`` differ, so an index over the blocks of the items with all such
    changes finds every item within the radius.
 3. For these pairs the exact similarity counts: the weight of common shingles as
-   a share of the weight of all of both.  A shingle of several items weighs less.
+   a share of the weight of all of both.  A shingle of several items weighs less;
+   one that no item has weighs as much as the item's own do on average.
 
 Defined results: words are compared in lower case; a missing text holds nothing;
 an item with fewer words than a shingle is one shingle of all of its words; items
@@ -86,12 +87,12 @@ def with_item_key(items: DataFrame) -> DataFrame:
 
 
 def item_table(items: DataFrame) -> DataFrame:
-    """(item_key, item, weights, item_hash, item_size) for each distinct item with words."""
+    """(item_key, item, weights, foreign, item_hash, item_size) for each distinct item with words."""
     each = with_item_key(items).drop("item_id").dropDuplicates(["item_key"])
     among = each.select("item_key", F.explode(F.array_distinct("item")).alias("shingle"))
     weights = among.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
     weighed = among.join(weights, "shingle").groupBy("item_key").agg(
-        F.map_from_entries(F.collect_set(F.struct("shingle", "weight"))).alias("weights")
+        F.map_from_entries(F.collect_set(F.struct("shingle", "weight"))).alias("weights"), F.avg("weight").alias("foreign")
     )
     return each.join(weighed, "item_key").withColumn("item_hash", simhash("item"))
 
@@ -117,8 +118,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
         items.select("item_key", "item_hash", F.explode(changed_blocks("item_hash")).alias("block")), "block"
     )
     differing = F.bit_count(F.col("window_hash").bitwiseXOR(F.col("item_hash")))
-    near = near.filter(differing <= RADIUS).join(items.select("item_key", "item", "weights"), "item_key")
-    weight = lambda shingles_: F.aggregate(shingles_, F.lit(0.0), lambda sum_, x: sum_ + F.coalesce(F.try_element_at("weights", x), F.lit(1.0)))
+    near = near.filter(differing <= RADIUS).join(items.select("item_key", "item", "weights", "foreign"), "item_key")
+    weight = lambda shingles_: F.aggregate(shingles_, F.lit(0.0), lambda sum_, x: sum_ + F.coalesce(F.try_element_at("weights", x), F.col("foreign")))
     alike = weight(F.array_intersect("window", "item")) / weight(F.array_union("window", "item"))
     best = near.withColumn("similarity", alike).filter(F.col("similarity") >= similarity)
     order = F.struct("similarity", (-F.col("start")).alias("start"), (-F.col("size")).alias("size"))

@@ -41,6 +41,14 @@ def test_items_with_a_shared_or_missing_id(spark):
     assert got == [(1, "0"), (1, "1"), (2, "0"), (3, "None")]
 
 
+def test_near_copies_of_an_item_do_not_lower_its_similarity(spark):
+    r = random.Random(9)
+    item = ["".join(r.choices("abcdefghijklmnop", k=5)) for _ in range(40)]
+    docs = spark.createDataFrame([(1, " ".join([*item[:20], "other", *item[21:]]))], "doc_id long, text string")
+    items = spark.createDataFrame([(k, " ".join([*item, *["end"] * k])) for k in range(3)], "item_id long, text string")
+    assert (1, 0) in {(x.doc_id, x.item_id) for x in decontaminate.contaminated(docs, items).collect()}
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string"), spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
     assert decontaminate.contaminated(docs, items).count() == 1
