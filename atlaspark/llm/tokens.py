@@ -3,7 +3,8 @@
 A byte-level vocabulary never joins characters across a space that stands
 between two words: the space opens the next piece.  Texts are therefore cut
 there, and the ids of each distinct piece are looked up after the first time.  A
-text whose spaces touch other white space is encoded as a whole.
+text whose spaces touch other white space is encoded as a whole, as is one that
+holds the string of an added token such as ``<|endoftext|>``.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.pieces, self.units = Remembered(self._piece, kept), Remembered(self._unit, kept)
 
@@ -70,7 +71,7 @@ class PieceEncoder:
         if not text:
             return np.empty(0, np.uint32)
         first, *pieces = text.split(" ")
-        if not pieces or _UNSAFE.search(text):
+        if not pieces or _UNSAFE.search(text) or any(token in text for token in self.added):
             return np.frombuffer(self._whole(text), np.uint32)
         start = self._whole(first) if first else b""
         return np.frombuffer(start + b"".join(map(self.pieces.__getitem__, pieces)), np.uint32)

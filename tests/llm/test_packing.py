@@ -42,6 +42,7 @@ def test_encoder_gives_the_ids_of_whole_texts():
     whole, encoder = Tokenizer.from_file(vocabulary_path()), PieceEncoder(vocabulary_path(), kept=30)
     r = random.Random(3)
     texts = ["a  b", "a 　b", " a", " ", "a b ", "x\n y", "q", "don't 12 ü€ 😀\n\nnew line", "  a b"]
+    texts += ["one <|endoftext|> two", "a b<|endoftext|>c d", "<|endoftext|>"]
     texts += ["".join(r.choices(["ab", "c", " ", " ", "\n", "7", "'s", "é", " "], k=60)) for _ in range(100)]
     for text in texts * 2:
         assert encoder.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
