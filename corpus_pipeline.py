@@ -4,8 +4,9 @@ Each stage takes (spark, docs, sf_dir) and returns a DataFrame; :func:`run` writ
 the result of each as Parquet below the session's shared folder and reads it
 again, so a later stage never depends on the executors of an earlier one.
 
-Rows without a doc_id can't be told apart and are left out by the first stage.
-Other missing values, empty texts and additional columns pass through.
+The stages tell rows apart by doc_id.  :func:`run` therefore gives each row a number
+of its own in the order of the ids, which may be missing or repeated, and returns
+the original ids.  Missing values, empty texts and additional columns pass through.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
-    docs = docs.filter("doc_id IS NOT NULL")
     scored = toxicity.score(docs, toxicity.trained_on_labels(spark, sf_dir), output="_toxicity")
     return scored.filter(F.col("_toxicity") < toxicity.THRESHOLD).select(*docs.columns)
 
@@ -47,8 +47,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest doc_id."""
     groups = jaccard.similar_documents(docs)
-    kept = docs.dropDuplicates(["doc_id"])
-    return _without(kept, groups.filter("doc_id <> component_id"))
+    return _without(docs, groups.filter("doc_id <> component_id"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,7 +72,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table of documents."""
     docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), new_work_dir(spark, "pipeline")
+    # numbers follow the sorted partitions; they are written once, so that they stay
+    ordered = docs.withColumn("_given_id", F.col("doc_id")).orderBy("doc_id", F.xxhash64("text"))
+    ordered.withColumn("doc_id", F.monotonically_increasing_id()).write.parquet(f"{folder}/numbered")
+    docs = numbered = spark.read.parquet(f"{folder}/numbered")
     for k, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{k}")
         docs = spark.read.parquet(f"{folder}/{k}")
-    return docs
+    given = docs.join(numbered.select("doc_id", "_given_id"), "doc_id")
+    return given.select(*(F.col("_given_id").alias(name) if name == "doc_id" else name for name in docs.columns))

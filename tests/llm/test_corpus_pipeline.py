@@ -17,9 +17,12 @@ def test_stages_keep_clean_documents(spark, scratch):
     toxic = [(100 + k, f"{prose(30)} gronk {prose(30)}", "x", 7) for k in range(20)]
     rows = clean + toxic + [(200, " ".join(base), "x", 7), (201, " ".join(near), "x", 7), (202, f"{prose(50)} {item}", "x", 7)]
     rows += [(203, clean[0][1], "x", 7), (204, None, None, None), (205, "", "x", 0), (None, prose(60), "x", 7)]
+    rows += [(None, prose(70), "x", 7), (300, prose(80), "x", 7), (300, prose(90), "x", 7), (300, f"{prose(50)} {item}", "x", 7)]
     spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
     labels = [(100 + k, 1) for k in range(20)] + [(k, 0) for k in range(60)]
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     got = corpus_pipeline.run(spark, scratch)
-    assert {x.doc_id for x in got.collect()} == {*range(60), 200, 204, 205}
+    # each of these is shorter than a sequence and so in one piece; two share the id 300, two have none
+    want = [*range(60), 200, 204, 205, 300, 300, None, None]
+    assert sorted(map(str, (x.doc_id for x in got.collect()))) == sorted(map(str, want))
