@@ -13,6 +13,10 @@ run; the first copy stays, later ones are deleted.  It is enough to look at
 blocks: the shortest runs from, or up to, any line that hold ``min_words``
 words.  Together they cover every longer run that repeats.
 
+Shorter runs count as repeated only if they recur in many documents: blocks of
+``SHORT_WORDS`` words go if at least ``MANY_DOCUMENTS`` documents hold them.  Runs
+with fewer words than that can be alike by chance and stay.
+
 Defined results: lines without a word belong to no run and stay; a missing text
 stays missing; rows that agree in doc_id and text count as one document and get
 the same result; documents without an id come first; an empty table stays empty.
@@ -33,6 +37,7 @@ from atlaspark.llm.ordering import numbered
 from atlaspark.session import new_work_dir
 
 MIN_WORDS = 40
+SHORT_WORDS, MANY_DOCUMENTS = 5, 10
 
 
 def line_words(text: str) -> tuple[list[bytes], np.ndarray]:
@@ -54,7 +59,11 @@ def blocks(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def line_table(docs: DataFrame, min_words: int) -> DataFrame:
-    """For each document the ids of its lines with a word, and its blocks."""
+    """For each document the ids of its lines with a word, and its blocks.
+
+    ``counts`` is -1 for a block of ``min_words`` words; for a short one it is 1 where
+    the document has it first and 0 after that, so that the sum counts documents.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,14 +72,20 @@ def line_table(docs: DataFrame, min_words: int) -> DataFrame:
                 if text:
                     lines, words = line_words(text)
                     ids = np.array([xxhash.xxh3_64_intdigest(line) for line, n in zip(lines, words) if n], np.uint64)
-                    start, length = blocks(words[words > 0], min_words)
+                    long, short = (blocks(words[words > 0], n) for n in (min_words, SHORT_WORDS))
+                    start, length = np.concatenate([long, short], axis=1)
                     if len(start):
-                        rows.append((doc_id, text_key(text), ids.view(np.int64), len(ids) + min_words, start, length))
+                        seen, counts = set(), [-1] * len(long[0])
+                        for at, n in zip(*short):
+                            run = ids[at : at + n].tobytes()
+                            counts.append(int(run not in seen))
+                            seen.add(run)
+                        rows.append((doc_id, text_key(text), ids.view(np.int64), len(ids) + max(min_words, SHORT_WORDS), start, length, counts))
             if rows:
-                types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+                types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    schema = "doc_id long, text_key long, ids array<long>, room long, starts array<long>, lengths array<long>"
+    schema = "doc_id long, text_key long, ids array<long>, room long, starts array<long>, lengths array<long>, counts array<long>"
     names = [field.split()[0] for field in schema.split(", ")]
     return docs.select("doc_id", "text").mapInArrow(read, schema)
 
@@ -107,18 +122,20 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     table = line_table(docs, min_words).dropDuplicates(["doc_id", "text_key"])
     table = numbered(table, ["doc_id", "text_key"], f"{folder}/documents", "before", size="room")
     suffixes = table.select(F.posexplode("ids").alias("line", "id"), "before").select((F.col("before") + F.col("line")).alias("place"), "id")
-    runs = table.select("doc_id", "text_key", "before", F.explode(F.arrays_zip("starts", "lengths")).alias("run")).select(
-        "doc_id", "text_key", F.col("run.starts").alias("start"), F.col("run.lengths").alias("length"), (F.col("before") + F.col("run.starts")).alias("place")
+    runs = table.select("doc_id", "text_key", "before", F.explode(F.arrays_zip("starts", "lengths", "counts")).alias("run")).select(
+        "doc_id", "text_key", F.col("run.starts").alias("start"), F.col("run.lengths").alias("length"), F.col("run.counts").alias("count"), (F.col("run.counts") >= 0).alias("short"), (F.col("before") + F.col("run.starts")).alias("place")
     )
     found, stretch, ranks = [], 1, ranked(suffixes, ["id"], f"{folder}/1")
     while True:
         some = runs.filter((F.col("length") >= stretch) & (F.col("length") < 2 * stretch)).join(ranks.withColumnRenamed("rank", "first"), "place")
         last = ranks.select(F.col("place").alias("last_place"), F.col("rank").alias("last"))
         named = some.join(last, F.col("place") + F.col("length") - stretch == F.col("last_place"))
-        copies = named.groupBy("length", "first", "last").agg(F.min("place").alias("kept"), F.count("*").alias("n")).filter("n > 1").drop("n")
-        named.join(copies, ["length", "first", "last"]).filter("place > kept").select("doc_id", "text_key", "start", "length").write.parquet(f"{folder}/{stretch}/copies")
+        name = ["short", "length", "first", "last"]
+        copies = named.groupBy(*name).agg(F.min("place").alias("kept"), F.count("*").alias("n"), F.sum("count").alias("documents"))
+        copies = copies.filter((F.col("n") > 1) & (~F.col("short") | (F.col("documents") >= MANY_DOCUMENTS))).drop("n", "documents")
+        named.join(copies, name).filter("place > kept").select("doc_id", "text_key", "start", "length").write.parquet(f"{folder}/{stretch}/copies")
         found.append(f"{folder}/{stretch}/copies")
-        if 2 * stretch > min_words or ranks.isEmpty():  # every line of a block has a word
+        if 2 * stretch > max(min_words, SHORT_WORDS) or ranks.isEmpty():  # every line of a block has a word
             return spark.read.parquet(*found)
         after = ranks.select((F.col("place") - stretch).alias("place"), F.col("rank").alias("next"))
         stretch *= 2
