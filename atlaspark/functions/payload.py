@@ -92,19 +92,32 @@ def is_json_object_text(text: Column) -> Column:
     return F.coalesce(text.startswith("{"), F.lit(False))
 
 
-def string_elements(body: Column) -> Column:
-    """For each element of an array body, whether it is a JSON string.
+# A string element loses its quotes when a body is split, so that "12" and 12, or
+# a quoted object and an object, would look alike.  Strings that begin like another
+# JSON value therefore get a mark in front before the body is split.  A string that
+# begins with marks already gets one more, so taking one away restores any text.
+MARK = "\ue000"
+OBJECT_START = (r"\{", r"\\u007[bB]")
+VALUE_START = (r"[\[{tfn0-9-]", r"\\u(?:00[57][bB]|0074|0066|006[eE]|003[0-9]|002[dD])")
 
-    NULL if the body has no variant view, as when an object repeats a key.
-    """
-    return F.transform(
-        F.from_json(body, "array<variant>", STRICT_JSON), lambda v: F.schema_of_variant(v) == F.lit("STRING")
-    )
+
+def mark_strings(body: Column, start: tuple[str, str] = VALUE_START) -> Column:
+    """Mark the strings in JSON text that begin with ``start`` (plain and escaped form)."""
+    plain, escaped = start
+    opening = rf'(?<!\\)"(?={MARK}|\\u[eE]000|{plain}|{escaped})'
+    return F.regexp_replace(body, opening, f'"{MARK}')
+
+
+def unmark_strings(text: Column, start: tuple[str, str] = VALUE_START) -> Column:
+    """Undo :func:`mark_strings` on the text of an element."""
+    return F.when(text.contains(MARK), F.regexp_replace(text, rf'(?<!\\)"{MARK}(?={MARK}|{start[0]})', '"')).otherwise(text)
 
 
-def may_quote_objects(body: Column) -> Column:
-    """False when no string in ``body`` starts with ``{``, plain or escaped."""
-    return body.contains('"{') | F.regexp_like(body, F.lit(r'"\\u007[bB]'))
+def object_elements(body: Column) -> Column:
+    """As :func:`array_elements`, with NULL for every element that isn't an object."""
+    may_quote = body.contains('"{') | body.contains(MARK) | F.regexp_like(body, F.lit(r'"\\u(?:007[bB]|[eE]000)'))
+    marked = F.when(may_quote, mark_strings(body, OBJECT_START)).otherwise(body)
+    return F.transform(array_elements(marked), lambda e: F.when(is_json_object_text(e), unmark_strings(e, OBJECT_START)))
 
 
 def json_object_line(line: Column) -> Column:

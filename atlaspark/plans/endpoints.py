@@ -7,16 +7,10 @@ tasks as well as within them.  Only URLs that pass validation are fetched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atlaspark.functions.payload import (
-    CORRUPT_FIELD,
-    array_elements,
-    is_json_object_text,
-    status_ok,
-    usable,
-)
+from atlaspark.functions.payload import array_elements, record_count, status_ok, usable
 from atlaspark.functions.time import hour_start
 from atlaspark.functions.urls import normalize_url, url_allowed, url_parts
 from atlaspark.operators.columns import compute_once
@@ -24,7 +18,6 @@ from atlaspark.operators.current import latest_per_key
 from atlaspark.session import new_work_dir
 from atlaspark.sources import payloads, tables
 from atlaspark.sources.http import fetch_urls
-from atlaspark.sources.payloads import TYPED_WITH_CORRUPT, TYPING_OPTIONS
 
 MAX_RETRY_ROUNDS = 3
 
@@ -114,28 +107,22 @@ def records_of_fetches(fetched: DataFrame) -> DataFrame:
 def fetch_count_records(spark: SparkSession, tables_dir: str, transport=None) -> DataFrame:
     """Fetch all endpoints in parallel, type the returned records, count.
 
-    Records are typed inside each fetched row (a ``transform`` over the body's
-    object elements), so counting needs no expansion, shuffle or join:
-    ``n_urls``, ``n_fetched`` (responses received), ``n_records`` (typed
-    records) and ``n_corrupt`` (records with values that do not fit).
+    The fetched responses are written to the shared folder, so that each URL is
+    fetched once.  Records are those of :func:`records_of_fetches`: ``n_urls``,
+    ``n_fetched`` (responses received), ``n_records`` (typed records) and
+    ``n_corrupt`` (records with values that do not fit).
     """
-    fetched = fetch_checked(spark, check_urls(tables.endpoints(spark, tables_dir)), transport=transport)
-    status = F.when(F.col("ok"), F.coalesce(F.col("status"), F.lit(200))).otherwise(F.col("status"))
-    elems = F.when(status_ok(status), array_elements(F.col("body")))
-    objects = F.filter(elems, is_json_object_text)
-    typed = F.transform(objects, lambda e: F.from_json(e, TYPED_WITH_CORRUPT, TYPING_OPTIONS))
-    n_corrupt = F.size(F.filter(typed, lambda r: r.getField(CORRUPT_FIELD).isNotNull()))
-    per_url = fetched.select(
-        F.col("ok"),
-        F.coalesce(F.size(objects), F.lit(0)).alias("n"),
-        F.coalesce(n_corrupt, F.lit(0)).alias("c"),
-    )
-    return per_url.agg(
-        F.count(F.lit(1)).alias("n_urls"),
-        F.coalesce(F.sum(F.when(F.col("ok"), 1).otherwise(0)), F.lit(0)).cast("bigint").alias("n_fetched"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_records"),
-        F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("n_corrupt"),
-    )
+    path = new_work_dir(spark, "counted_fetches")
+    fetch_checked(spark, check_urls(tables.endpoints(spark, tables_dir)), transport=transport).write.parquet(path)
+    fetched = spark.read.parquet(path)
+
+    def n(flag: str) -> Column:
+        return F.count(F.when(F.col(flag), 1))
+
+    records = records_of_fetches(fetched).agg(F.count("*").alias("n_records"), n("corrupt").alias("n_corrupt"))
+    fetches = fetched.agg(F.count("*").alias("n_urls"), n("ok").alias("n_fetched"))
+    both = fetches.unionByName(records, allowMissingColumns=True)
+    return both.agg(*(F.max(name).alias(name) for name in both.columns))
 
 
 def read_api_endpoints(spark: SparkSession, tables_dir: str, transport=None) -> DataFrame:

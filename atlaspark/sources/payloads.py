@@ -26,27 +26,25 @@ from pyspark.sql import types as T
 
 from atlaspark.functions.payload import (
     CORRUPT_FIELD,
+    MARK,
     STRICT_JSON,
+    VALUE_START,
     array_elements,
     blank,
-    is_json_object_text,
     json_object_line,
-    may_quote_objects,
+    mark_strings,
+    object_elements,
     quarantine_reason,
     quote_json_string,
     record_count,
     status_ok,
-    string_elements,
+    unmark_strings,
 )
 from atlaspark.operators.columns import compute_once
 from atlaspark.schema import COUNTRY_SCHEMA
 
 
-# The declared schema plus the column Spark fills with the text of a record
-# whose values do not all fit, and the options used to type records.
-TYPED_WITH_CORRUPT = T.StructType(
-    list(COUNTRY_SCHEMA.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())]
-)
+# How records are typed: a value that does not fit leaves its text in the corrupt column.
 TYPING_OPTIONS = {**STRICT_JSON, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
 
@@ -81,43 +79,27 @@ def split_payloads(
     Unusable responses give no rows.  With ``objects_only`` elements that
     are not JSON objects are skipped (used before typing).  Otherwise each
     element is returned as JSON text that parses back to the element: a JSON
-    null becomes the text ``null`` and string elements are re-quoted (their
-    type is read from a variant view of the body).
+    null becomes the text ``null`` and string elements are re-quoted.
     """
     keep = list(keep)
-    elems = F.when(status_ok(F.col("http_status")), array_elements(F.col("body")))
+    body = F.col("body")
+    elements = object_elements(body) if objects_only else array_elements(mark_strings(body))
     # The outer expansion keeps Catalyst from inferring filters that would
     # parse each body again; the rows it adds for unusable bodies have no
     # position and are dropped after the generator.
+    exploded = responses.select(
+        *keep, F.posexplode_outer(F.when(status_ok(F.col("http_status")), elements)).alias("position", "__e")
+    ).where(F.col("position").isNotNull())
+    e = F.col("__e")
     if objects_only:
-        # A string that quotes an object reads like one; only bodies that may
-        # hold such strings are looked at a second time.
-        quoted = F.when(may_quote_objects(F.col("body")), string_elements(F.col("body")))
-        staged = responses.select(*keep, elems.alias("__elems"), quoted.alias("__quoted"))
-        unquoted = F.zip_with("__elems", "__quoted", lambda e, text: F.when(~F.coalesce(text, F.lit(False)), e))
-        exploded = staged.select(
-            *keep, F.posexplode_outer(F.coalesce(unquoted, F.col("__elems"))).alias("position", out)
-        )
-        return exploded.where(F.col("position").isNotNull() & is_json_object_text(F.col(out))).select(
-            *keep, F.col("position").cast("int").alias("position"), out
+        exploded, record = exploded.where(e.isNotNull()), e
+    else:
+        record = (
+            F.when(e.isNull(), F.lit("null"))
+            .when(e.startswith(MARK), quote_json_string(F.substring(e, 2, 1 << 30)))
+            .when(F.regexp_like(e, F.lit(f"^{VALUE_START[0]}")), unmark_strings(e))
+            .otherwise(quote_json_string(e))
         )
-    base = responses.select(*keep, elems.alias("__elems"), F.col("body"))
-    is_text = string_elements(F.col("body"))
-    staged = base.select(*keep, "__elems", F.when(F.col("__elems").isNotNull(), is_text).alias("__is_text"))
-    exploded = staged.select(
-        *keep, F.posexplode_outer("__elems").alias("position", "__e"), "__is_text"
-    ).where(F.col("position").isNotNull())
-    string_elem = F.coalesce(
-        F.try_element_at(F.col("__is_text"), F.col("position") + 1),
-        # Without a variant view (e.g. duplicate keys elsewhere in the body),
-        # any element text that is not another JSON value was a string.
-        ~F.regexp_like(F.col("__e"), F.lit(r"^([\[{].*|true|false|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?)$")),
-    )
-    record = (
-        F.when(F.col("__e").isNull(), F.lit("null"))
-        .when(string_elem, quote_json_string(F.col("__e")))
-        .otherwise(F.col("__e"))
-    )
     return exploded.select(*keep, F.col("position").cast("int").alias("position"), record.alias(out))
 
 

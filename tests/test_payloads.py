@@ -243,3 +243,16 @@ def test_floats_beyond_range_are_null_and_flagged(spark):
     assert [out[i].corrupt for i in range(5)] == [True, True, True, False, False]
     assert out[0].area is None and out[1].latlng == [1.5, None] and out[2].capitalInfo == {"latlng": [None, 2.0]}
     assert out[3].area > 9e37
+
+
+def test_strings_stay_strings_whatever_else_a_body_holds(spark):
+    """Bodies made up for the test: objects that repeat a key beside strings that read like other values."""
+    elements = [
+        '{"cca3":"BBB","cca3":"CCC"}', '"{\\"cca3\\":\\"AAA\\"}"', '"\\u007b\\"cca3\\":\\"AAA\\"}"', '"12"', "12", "-1.5", '"-1.5"', '"true"', "true",
+        "null", '"null"', '"[1]"', "[1]", '""', '" {"', '"text"', '"\ue000{"', '"\ue000"', '{"flag":"{x","status":"\ue000{","cca2":"12","ccn3":"a\\"{b"}',
+    ]
+    df = spark.createDataFrame([(1, 200, "[" + ", ".join(elements) + "]")], "response_id long, http_status int, body string")
+    split = payloads.split_payloads(df).orderBy("position").collect()
+    assert [json.loads(r["record"]) for r in split] == [json.loads(e) for e in elements]
+    records = payloads.split_payloads(df, objects_only=True).orderBy("position").collect()
+    assert [(r["position"], json.loads(r["record"])) for r in records] == [(0, json.loads(elements[0])), (18, json.loads(elements[18]))]
