@@ -16,7 +16,7 @@ from functools import cache
 import numpy as np
 
 VOCABULARY = "byte_bpe_50k.json"
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 150_000  # about 30 MB in each of two memories of a Python worker
 # A byte-level vocabulary writes bytes that aren't printable as characters from 256 on, in order.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_CHARACTERS = {byte: 256 + k for k, byte in enumerate(x for x in range(256) if x not in PRINTABLE)}
