@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from atlaspark.functions.text import normalise_name
 from atlaspark.operators.comparison import content_key
-from atlaspark.operators.ranking import dense_rank
+from atlaspark.operators.ranking import dense_ranks
 from atlaspark.operators.slices import linked_changes
 from atlaspark.schema import COUNTRY_FIELDS, COUNTRY_SCHEMA
 from atlaspark.session import new_work_dir
@@ -96,9 +96,8 @@ def country_name_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_snapshots_of(countries: DataFrame) -> DataFrame:
     """Ranks of every snapshot by age (latest first), area (largest first) and official name."""
-    ranked = countries.select("record_id", "snapshot_at", "area", F.col("name.official").alias("official"))
-    for value, out, descending in (("snapshot_at", "time_rank", True), ("area", "area_rank", True), ("official", "name_rank", False)):
-        ranked = dense_rank(ranked, value, out, descending)
+    values = countries.select("record_id", "snapshot_at", "area", F.col("name.official").alias("official"))
+    ranked = dense_ranks(values, [("snapshot_at", "time_rank", True), ("area", "area_rank", True), ("official", "name_rank", False)])
     return ranked.select("record_id", "time_rank", "area_rank", "name_rank")
 
 

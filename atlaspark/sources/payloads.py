@@ -122,18 +122,18 @@ def _overflows(value: Column, kind: T.DataType) -> Column | None:
     return None
 
 
-def _finite(value: Column, kind: T.DataType) -> Column:
-    """The value with NULL in place of infinite floats, at any depth."""
+def finite(value: Column, kind: T.DataType) -> Column:
+    """The value with NULL in place of floats that JSON cannot hold, at any depth."""
     if _overflows(F.lit(None), kind) is None:
         return value
     if isinstance(kind, T.ArrayType):
-        return F.transform(value, lambda v: _finite(v, kind.elementType))
+        return F.transform(value, lambda v: finite(v, kind.elementType))
     if isinstance(kind, T.MapType):
-        return F.transform_values(value, lambda _, v: _finite(v, kind.valueType))
+        return F.transform_values(value, lambda _, v: finite(v, kind.valueType))
     if isinstance(kind, T.StructType):
-        fields = [_finite(value.getField(f.name), f.dataType).alias(f.name) for f in kind.fields]
+        fields = [finite(value.getField(f.name), f.dataType).alias(f.name) for f in kind.fields]
         return F.when(value.isNotNull(), F.struct(*fields))
-    return F.when(F.abs(value) != float("inf"), value)
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def apply_schema(
@@ -165,7 +165,7 @@ def apply_schema(
         df.select(*others, F.col(text_col).alias("__text")),
         __rec=F.from_json(F.col("__text"), with_corrupt, TYPING_OPTIONS),
     )
-    typed = {f.name: _finite(F.col("__rec").getField(f.name), f.dataType) for f in schema.fields}
+    typed = {f.name: finite(F.col("__rec").getField(f.name), f.dataType) for f in schema.fields}
     overflows = [_overflows(F.col("__rec").getField(f.name), f.dataType) for f in schema.fields]
     corrupt = F.col("__rec").getField(CORRUPT_FIELD).isNotNull()
     corrupt = reduce(operator.or_, [o for o in overflows if o is not None], corrupt)

@@ -3,32 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from atlaspark.functions.text import normalise_text
-from atlaspark.operators.ranking import dense_rank
+from atlaspark.operators.ranking import dense_ranks
 from atlaspark.operators.slices import as_of, linked_changes
 from atlaspark.plans import history
 from atlaspark.schema import COUNTRIES_TABLE_SCHEMA, COUNTRY_FIELDS
 from atlaspark.sources import tables
+from tests.content import plain
 from tests.oracle import assert_same, duckdb_rows, reference_sql
 
 
-def plain(value):
-    """A nested value that compares by content."""
-    if hasattr(value, "asDict"):
-        return tuple((k, plain(v)) for k, v in value.asDict().items())
-    if isinstance(value, dict):
-        return tuple(sorted((k, plain(v)) for k, v in value.items()))
-    if isinstance(value, list):
-        return tuple(map(plain, value))
-    return "nan" if isinstance(value, float) and math.isnan(value) else value
-
-
 @pytest.fixture(params=["sf0.01", "odd"])
 def tables_dir(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
@@ -108,13 +97,13 @@ def test_ranks_match_reference_sql(spark, tables_dir):
 
 
 @pytest.mark.parametrize("kind", ["string", "decimal(20,3)", "bigint", "double", "date", "binary"])
-def test_dense_rank_of_any_type(spark, kind):
+def test_dense_ranks_of_any_type(spark, kind):
     df = spark.range(3000).select("id", F.when(F.col("id") % 3 > 0, F.pmod(F.hash("id"), F.lit(700))).alias("n"))
     value = F.date_add(F.lit("2026-01-01").cast("date"), F.col("n")) if kind == "date" else F.col("n").cast("string").cast(kind)
     df = df.select("id", value.alias("v")).persist()
     df.createOrReplaceTempView("ranked_values")
     want = spark.sql("SELECT id, v, dense_rank() OVER (ORDER BY v DESC NULLS LAST) AS r FROM ranked_values")
-    assert sorted(map(tuple, dense_rank(df, "v", "r", True).select("id", "r").collect())) == sorted((r.id, r.r) for r in want.collect())
+    assert sorted(map(tuple, dense_ranks(df, [("v", "r", True)]).select("id", "r").collect())) == sorted((r.id, r.r) for r in want.collect())
 
 
 def test_no_snapshots(spark):
