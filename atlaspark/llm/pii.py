@@ -29,11 +29,12 @@ from pyspark.sql import functions as F
 from atlaspark.llm.decontaminate import bound
 
 # An address can only begin where its run of characters does, or right after the address before.
-EMAIL = "(?:\\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\\.[A-Za-z0-9-]+)+"
+EMAIL = "(?:\\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\\.[A-Za-z0-9-]++)++"
+# Possessive repetitions (++) keep nothing to go back to, so a run may have any length.
 PATTERNS = {
     "email": EMAIL,
-    "ip": "[0-9]+(?:\\.[0-9]+)(?:\\.[0-9]+)(?:\\.[0-9]+)",
-    "card": "[0-9](?:[\\x20-]?[0-9])+",
+    "ip": "(?<![0-9])[0-9]++(?:\\.[0-9]++){3}",
+    "card": "[0-9](?:[\\x20-]?[0-9])++",
     "phone": "\\+[0-9][\\x20().0-9-]+[0-9]",
 }
 NUMBERS = (
@@ -48,8 +49,8 @@ NUMBERS = (
 )
 ADDRESSES = (
     # e-mail addresses in words
-    "(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}\\x20?[(\\[{]\\x20?at\\x20?[)\\]}]\\x20?[A-Za-z0-9-]{1,63}(?:(?:\\x20?[(\\[{]\\x20?dot\\x20?[)\\]}]\\x20?|\\x20dot\\x20|\\.)[A-Za-z0-9-]{1,63})+",
-    "(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}\\x20at\\x20[A-Za-z0-9-]{1,63}(?:\\x20dot\\x20[A-Za-z0-9-]{1,63})*\\x20dot\\x20(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es)(?![A-Za-z0-9])",
+    "(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}\\x20?[(\\[{]\\x20?at\\x20?[)\\]}]\\x20?[A-Za-z0-9-]{1,63}(?:(?:\\x20?[(\\[{]\\x20?dot\\x20?[)\\]}]\\x20?|\\x20dot\\x20|\\.)[A-Za-z0-9-]{1,63})++",
+    "(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}\\x20at\\x20[A-Za-z0-9-]{1,63}(?:\\x20dot\\x20[A-Za-z0-9-]{1,63}){0,125}\\x20dot\\x20(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es)(?![A-Za-z0-9])",
     # streets with a house number
     "(?<![0-9])[0-9]{1,5}[A-Za-z]?,?\\x20(?:\\p{Lu}[\\p{L}'.-]{0,30}\\x20){1,3}(?:Street|St|Road|Rd|Avenue|Ave|Lane|Ln|Drive|Dr|Boulevard|Blvd|Court|Square|Terrace)(?!\\p{L})",
     "(?<!\\p{L})\\p{Lu}\\p{L}{1,30}(?:straße|strasse|str\\.|weg|platz|gasse|allee)\\x20[0-9]{1,4}[a-z]?(?![\\p{L}0-9])",
@@ -81,6 +82,7 @@ OTHER_FORMATS = (
 EXAMPLES = 12_000
 PRECISION = 0.99
 CONTEXT = 40  # characters on each side
+PART = 200  # matches that are listed together
 FEATURES = (
     "digits", "length", "letters", "spaces", "dashes", "dots", "brackets", "groups", "first", "last", "plus", "zero", "year", "generator",
     "opens_word", "ends_word", "personal_word", "other_word",
@@ -88,18 +90,23 @@ FEATURES = (
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Structs (start, end, value) of the leftmost matches of a pattern that don't overlap."""
+    """Structs (start, end, value) of the leftmost matches of a pattern that don't overlap.
+
+    Each step copies the list that it adds to.  Full lists of ``PART`` matches are set aside.
+    """
     span = "struct<start:int,end:int,value:string>"
-    state = f"struct<at:int,spans:array<{span}>>"
+    state = f"struct<at:int,parts:array<array<{span}>>,spans:array<{span}>>"
 
     def step(seen: Column, pair: Column) -> Column:
         start = seen["at"] + F.length(pair["before"])
         end = start + F.length(pair["value"])
-        return F.struct(end, F.concat(seen["spans"], F.array(F.struct(start, end, pair["value"]).cast(span)))).cast(state)
+        new, full = F.array(F.struct(start, end, pair["value"]).cast(span)), F.size(seen["spans"]) >= PART
+        parts = F.when(full, F.concat(seen["parts"], F.array(seen["spans"]))).otherwise(seen["parts"])
+        return F.struct(end, parts, F.when(full, new).otherwise(F.concat(seen["spans"], new))).cast(state)
 
     def located(found: Column) -> Column:
         pairs = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(found)), found, lambda before, value: F.struct(before.alias("before"), value.alias("value")))
-        return F.aggregate(pairs, F.struct(F.lit(0), F.array().cast(f"array<{span}>")).cast(state), step, lambda seen: seen["spans"])
+        return F.aggregate(pairs, F.struct(F.lit(0), F.array(), F.array()).cast(state), step, lambda seen: F.flatten(F.concat(seen["parts"], F.array(seen["spans"]))))
 
     none = F.array().cast(f"array<{span}>")
     return F.when(F.regexp_like(text, F.lit(pattern)), bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)).otherwise(none)

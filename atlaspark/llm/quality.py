@@ -66,12 +66,14 @@ def repeated_lines(text: str) -> int:
 def ratios(data: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float, float, float]:
     """Compressed share of the whole text, and its least and greatest over full chunks.
 
+    The last chunk ends where the text does, so it may overlap the one before.
     A text shorter than two chunks has no chunks of its own: the whole counts.
     """
     whole = len(compressor.compress(data)) / max(1, len(data))
     if len(data) < 2 * CHUNK_BYTES:
         return whole, whole, whole
-    chunks = [len(compressor.compress(data[k : k + CHUNK_BYTES])) / CHUNK_BYTES for k in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    last = len(data) - CHUNK_BYTES
+    chunks = [len(compressor.compress(data[k : k + CHUNK_BYTES])) / CHUNK_BYTES for k in (*range(0, last, CHUNK_BYTES), last)]
     return whole, min(chunks), max(chunks)
 
 

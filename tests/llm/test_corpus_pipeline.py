@@ -26,3 +26,12 @@ def test_stages_keep_clean_documents(spark, scratch):
     # each of these is shorter than a sequence and so in one piece; two share the id 300, two have none
     want = [*range(60), 200, 204, 205, 300, 300, None, None]
     assert sorted(map(str, (x.doc_id for x in got.collect()))) == sorted(map(str, want))
+
+
+def test_columns_named_like_helpers_pass_through(spark):
+    """The words are invented."""
+    line = "dalo remi tusa " * 15
+    rows = [(k, f"{line}\nend {k}", 7, "a", "b", "c") for k in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id long, _Text string, _key string, __text_key string")
+    got = {r.doc_id: tuple(r)[1:] for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert got == {0: (f"{line}\nend 0", 7, "a", "b", "c"), 1: ("end 1", 7, "a", "b", "c")}

@@ -43,6 +43,13 @@ def test_exact_spans(spark, odd):
     assert sorted(str(tuple(r)[:6]) for r in got) == sorted(str((d, *plain(t))) for d, t in rows)
 
 
+def test_very_long_runs(spark):
+    texts = ["7" * 100_000, "a@b" + ".c" * 100_000, "." * 100_000, "+1" + "(" * 100_000, "4 " * 100_000, "a at b" + " dot c" * 20_000, "x (at) y" + " (dot) z" * 20_000]
+    found = pii.with_exact_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8))
+    got = found.selectExpr("doc_id", "transform(email, x -> x.end)", "size(ip) + size(card) + size(phone)").collect()
+    assert sorted(map(tuple, got)) == [(k, [200_003] if k == 1 else [], 0) for k in range(len(texts))]
+
+
 def test_empty_table(spark):
     assert pii.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

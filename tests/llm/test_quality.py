@@ -51,6 +51,15 @@ def test_bands_reject_repetition_and_noise(spark):
     assert not got[1].kept and not got[2].kept
 
 
+def test_noise_at_the_end_of_a_text_is_seen(spark):
+    r = random.Random(3)
+    noise, text = "".join(chr(r.randint(33, 126)) for _ in range(2000)), prose(2000)
+    text = text[: len(text) // quality.CHUNK_BYTES * quality.CHUNK_BYTES]
+    rows = [(0, text), (1, f"{text}{noise}"), (2, f"{noise}{text}")]
+    clean, end, start = (x.highest_chunk_ratio for x in sorted(quality.assess_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    assert end > clean + 0.2 and start > clean + 0.2
+
+
 def test_labelled_documents(spark, sf001):
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
     got = quality.document_quality(spark, sf001).join(labels, "doc_id").filter("NOT base_failed").groupBy("quality").agg({"*": "count", "kept": "count"})
