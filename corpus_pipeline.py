@@ -19,14 +19,22 @@ from atlaspark.llm.tokens import vocabulary_path
 from atlaspark.session import new_work_dir
 
 
+def _free(docs: DataFrame, *names: str) -> list[str]:
+    """The names, with underscores in front where ``docs`` has such a column."""
+    taken = {name.lower() for name in docs.columns}
+    depth = next(k for k in range(len(taken) + 1) if not any("_" * k + name in taken for name in names))
+    return ["_" * depth + name for name in names]
+
+
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*(f"`{name}`" for name in docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
-    scored = toxicity.score(docs, toxicity.trained_on_labels(spark, sf_dir), output="_toxicity")
-    return scored.filter(F.col("_toxicity") < toxicity.THRESHOLD).select(*docs.columns)
+    (score,) = _free(docs, "_toxicity")
+    scored = toxicity.score(docs, toxicity.trained_on_labels(spark, sf_dir), output=score)
+    return scored.filter(F.col(score) < toxicity.THRESHOLD).select(*(f"`{name}`" for name in docs.columns))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,12 +43,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     A document of which no word is left was a copy and goes; one that had no word
     before stays.  ``n_chars`` follows the text.
     """
+    changed_id, changed_key, text, text_key = _free(docs, "_id", "_key", "_text", "_text_key")
     kept = lines.drop_repeated_lines(docs).filter("n_removed > 0").dropDuplicates(["doc_id", "text_key"])
-    kept = kept.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("text").alias("_text"))
-    keyed = lines.with_text_key(docs, "_text_key")
-    joined = keyed.join(kept, (F.col("doc_id") == F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left")
-    joined = joined.filter("_id IS NULL OR _text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'")
-    changed = {"text": F.coalesce("_text", "text"), "n_chars": F.when(F.col("_id").isNull(), F.col("n_chars")).otherwise(F.length("_text"))}
+    kept = kept.select(F.col("doc_id").alias(changed_id), F.col("text_key").alias(changed_key), F.col("text").alias(text))
+    keyed = lines.with_text_key(docs, text_key)
+    joined = keyed.join(kept, (F.col("doc_id") == F.col(changed_id)) & (F.col(text_key) == F.col(changed_key)), "left")
+    same = F.col(changed_id).isNull()
+    joined = joined.filter(same | F.col(text).rlike("[^\\x20\\x09-\\x0D]"))
+    changed = {"text": F.coalesce(text, "text"), "n_chars": F.when(same, F.col("n_chars")).otherwise(F.length(text))}
     return joined.select(*(changed[name].alias(name) if name in changed else F.col(f"`{name}`") for name in docs.columns))
 
 
@@ -73,11 +83,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table of documents."""
     docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), new_work_dir(spark, "pipeline")
     # numbers follow the sorted partitions; they are written once, so that they stay
-    ordered = docs.withColumn("_given_id", F.col("doc_id")).orderBy("doc_id", F.xxhash64("text"))
+    (given_id,) = _free(docs, "_given_id")
+    ordered = docs.withColumn(given_id, F.col("doc_id")).orderBy("doc_id", F.xxhash64("text"))
     ordered.withColumn("doc_id", F.monotonically_increasing_id()).write.parquet(f"{folder}/numbered")
     docs = numbered = spark.read.parquet(f"{folder}/numbered")
     for k, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{k}")
         docs = spark.read.parquet(f"{folder}/{k}")
-    given = docs.join(numbered.select("doc_id", "_given_id"), "doc_id")
-    return given.select(*(F.col("_given_id").alias(name) if name == "doc_id" else name for name in docs.columns))
+    given = docs.drop(given_id).join(numbered.select("doc_id", given_id), "doc_id")
+    return given.select(*(F.col(given_id).alias(name) if name == "doc_id" else F.col(f"`{name}`") for name in docs.columns if name != given_id))
