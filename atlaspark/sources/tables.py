@@ -30,6 +30,10 @@ def snapshot_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "snapshot_lines")
 
 
+def served_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "served_pages")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
