@@ -23,18 +23,20 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from atlaspark.llm.tokens import BYTE_CHARACTERS, PieceEncoder, vocabulary_path
+from atlaspark.llm.tokens import BYTE_CHARACTERS, PieceEncoder, WordMemory, vocabulary_path
 from atlaspark.session import new_work_dir
 
 PIECES = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 KEPT_WINDOWS = 150_000
+MARKS = ",|;\n"  # after a token, A's last and B's last one of a group, and the last one of a window
 
 ALIGNED = "doc_id long, n_a long, n_b long, groups string, pairs array<long>, times array<long>"
 
@@ -64,7 +66,17 @@ class Aligner:
         self.tokens_a = Vocabulary([spelled(self.a.tokenizer.id_to_token(k)) for k in range(self.a.tokenizer.get_vocab_size())])
         pieces = [(k, self.b.id_to_piece(k)) for k in range(self.b.get_piece_size())]
         self.tokens_b = Vocabulary([bytes([int(piece[3:5], 16)]) if self.b.is_byte(k) else piece.replace(SPACE_MARK, " ").encode() for k, piece in pieces])
+        self.words_b = WordMemory(self.b.encode, self.tokens_b.spaced)
         self.windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
+        # ids as text, each followed by every mark that may come next
+        self.size = max(len(self.tokens_a.bytes), len(self.tokens_b.bytes))
+        self.written = [f"{token}{mark}" for mark in MARKS for token in range(self.size)]
+
+    def encode_b(self, text: str) -> np.ndarray:
+        """B's ids of a text.  Its pieces hold spaces at their start only, so words are looked up one by one."""
+        words = text.split(" ")
+        ids = None if "" in words or SPACE_MARK in text else self.words_b.ids(words)
+        return np.array(self.b.encode(text), np.uint32) if ids is None else np.frombuffer(ids, np.uint32)
 
     def shared_ends(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many tokens of each kind come before each common end."""
@@ -73,33 +85,44 @@ class Aligner:
         shared = ends_b[at] == ends_a
         return np.flatnonzero(shared) + 1, at[shared] + 1
 
-    def window(self, key: tuple[bytes, bytes]) -> tuple[str, bytes]:
-        """The groups of a window as text, and its links."""
-        a, b = (np.frombuffer(ids, np.uint32) for ids in key)
+    def new_windows(self, keys: list[tuple[bytes, bytes]]) -> list[tuple[str, bytes]]:
+        """The groups of each window as text, and its links.  Windows end together, so they are aligned as one text."""
+        a, b = (np.frombuffer(b"".join(ids), np.uint32) for ids in zip(*keys))
         ends_a, ends_b = self.shared_ends(a, b)
-        listed = lambda ids, ends: [",".join(map(str, part.tolist())) for part in np.split(ids, ends[:-1])]
-        links = a[ends_a - 1].astype(np.int64) << 32 | b[ends_b - 1]
-        return ";".join(map("|".join, zip(listed(a, ends_a), listed(b, ends_b)))), links.tobytes()
+        last = np.searchsorted(ends_b, np.cumsum([len(ids) // 4 for _, ids in keys]))  # groups that end a window
+        size_a, size_b = np.diff(ends_a, prepend=0), np.diff(ends_b, prepend=0)
+        # each group lists A's tokens, then B's
+        place_a = np.arange(len(a)) + np.repeat(ends_b - size_b, size_a)
+        place_b = np.arange(len(b)) + np.repeat(ends_a, size_b)
+        listed = np.empty(len(a) + len(b), np.int64)
+        listed[place_a], listed[place_b] = a, b
+        listed[place_a[ends_a - 1]] += self.size
+        listed[place_b[ends_b - 1]] += 2 * self.size
+        listed[place_b[ends_b[last] - 1]] += self.size
+        groups = "".join(map(self.written.__getitem__, listed.tolist())).split("\n")
+        links = (a[ends_a - 1].astype(np.int64) << 32 | b[ends_b - 1]).tobytes()
+        cuts = [0, *(8 * last + 8).tolist()]
+        return list(zip(groups, map(links.__getitem__, map(slice, cuts, cuts[1:]))))
 
     def align(self, text: str | None) -> tuple[int, int, str, np.ndarray]:
         """Numbers of tokens, groups and links of a text."""
         nothing = 0, 0, "", np.empty(0, np.int64)
         if not text:
             return nothing
-        a, b, data = self.a.encode(f" {text}"), np.array(self.b.encode(text), np.uint32), f" {text}".encode("utf-8", "surrogatepass")
+        a, b, data = self.a.encode(f" {text}"), self.encode_b(text), f" {text}".encode("utf-8", "surrogatepass")
         if not (self.tokens_a.gives(a, data) and self.tokens_b.gives(b, data)):
             return nothing
         ends_a, ends_b = self.shared_ends(a, b)
         anchors = np.append(self.tokens_a.spaced[a[ends_a[:-1]]] & self.tokens_b.spaced[b[ends_b[:-1]]], True)
         cuts_a, cuts_b = ([0, *(4 * ends[anchors]).tolist()] for ends in (ends_a, ends_b))
-        ids_a, ids_b, windows, found = a.tobytes(), b.tobytes(), self.windows, []
-        for key in zip(map(ids_a.__getitem__, map(slice, cuts_a, cuts_a[1:])), map(ids_b.__getitem__, map(slice, cuts_b, cuts_b[1:]))):
-            aligned = windows.get(key)
-            if aligned is None:
-                aligned = self.window(key)
-                if len(windows) < KEPT_WINDOWS:  # the frequent ones come early
-                    windows[key] = aligned
-            found.append(aligned)
+        ids_a, ids_b = a.tobytes(), b.tobytes()
+        keys = list(zip(map(ids_a.__getitem__, map(slice, cuts_a, cuts_a[1:])), map(ids_b.__getitem__, map(slice, cuts_b, cuts_b[1:]))))
+        found = list(map(self.windows.get, keys))
+        if None in found:
+            new = list(dict.fromkeys(key for key, window in zip(keys, found) if window is None))
+            met = dict(zip(new, self.new_windows(new)))
+            self.windows.update(islice(met.items(), max(0, KEPT_WINDOWS - len(self.windows))))  # the frequent ones come early
+            found = [met[key] if window is None else window for key, window in zip(keys, found)]
         groups, links = zip(*found)
         return len(a), len(b), ";".join(groups), np.frombuffer(b"".join(links), np.int64)
 
