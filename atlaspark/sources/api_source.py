@@ -15,6 +15,7 @@ tables of any size are fetched with :func:`atlaspark.sources.http.fetch_urls`.
 from __future__ import annotations
 
 import json
+from functools import partial
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql import types as T
@@ -51,7 +52,7 @@ class CountryApiReader(DataSourceReader):
         return [UrlPartition(i, u) for i, u in enumerate(self.urls)]
 
     def read(self, partition: UrlPartition):
-        r = fetch_one(partition.url, urllib_transport, self.timeout, self.schemes)
+        r = fetch_one(partition.url, partial(urllib_transport, schemes=self.schemes), self.timeout, self.schemes)
         yield (partition.index, partition.url, r["ok"], r["status"], r["body"], r["error"])
 
 

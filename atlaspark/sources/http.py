@@ -9,7 +9,8 @@ files (``file``) must be allowed explicitly.
 
 The transport is injectable: a callable ``(url, timeout) -> (status,
 content_type, body)`` that raises on transport failure.  The default one
-uses ``urllib`` and reads ``http``, ``https`` and ``file`` URLs.
+uses ``urllib`` and reads ``http``, ``https`` and ``file`` URLs.  It follows
+redirects only to allowed schemes, and never to local files.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import time
 import urllib.error
 import urllib.request
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Callable, Iterator, Optional, Tuple
 
 import pandas as pd
@@ -36,24 +38,44 @@ RESULT_FIELDS = [
 ]
 
 
-def urllib_transport(url: str, timeout: float):
+class _AllowedRedirects(urllib.request.HTTPRedirectHandler):
+    """Follows redirects to the given schemes; any other one is left as the response."""
+
+    def __init__(self, schemes):
+        self.schemes = schemes
+
+    def redirect_request(self, req, fp, code, msg, headers, newurl):
+        if _scheme(newurl) in self.schemes:
+            return super().redirect_request(req, fp, code, msg, headers, newurl)
+
+
+def _decoded(raw: bytes, headers) -> str:
+    """The text of a body in its declared charset; in UTF-8 if none, or no known one, is declared."""
+    charset = headers.get_content_charset() if headers else None
+    try:
+        return raw.decode(charset or "utf-8", errors="replace")
+    except (LookupError, ValueError):
+        return raw.decode("utf-8", errors="replace")
+
+
+def urllib_transport(url: str, timeout: float, schemes=("http", "https"), handlers=()):
     """GET ``url``; returns ``(status, content_type, body)``.
 
-    HTTP error statuses are returned, not raised; transport failures raise.
-    Local files have no status (``None``).
+    HTTP error statuses are returned, not raised, and so are those of redirects
+    to other than the given ``schemes``; transport failures raise.  Local files
+    have no status (``None``).  ``handlers`` are further ``urllib`` handlers,
+    such as one for a proxy.
     """
     req = urllib.request.Request(url, method="GET", headers={"Accept": "application/json"})
+    opener = urllib.request.build_opener(_AllowedRedirects(schemes), *handlers)
     try:
-        with urllib.request.urlopen(req, timeout=timeout) as resp:
-            raw = resp.read()
-            status = getattr(resp, "status", None)
-            ctype = resp.headers.get("Content-Type") if resp.headers else None
+        with opener.open(req, timeout=timeout) as resp:
+            raw, status, headers = resp.read(), getattr(resp, "status", None), resp.headers
     except urllib.error.HTTPError as err:
-        raw = err.read() if err.fp is not None else b""
-        status, ctype = err.code, err.headers.get("Content-Type") if err.headers else None
+        raw, status, headers = err.read() if err.fp is not None else b"", err.code, err.headers
     if url.lower().startswith("file:"):
         status = None
-    return status, ctype, raw.decode("utf-8", errors="replace")
+    return status, headers.get("Content-Type") if headers else None, _decoded(raw, headers)
 
 
 def _scheme(url: str) -> str:
@@ -106,8 +128,8 @@ def fetch_urls(
     if on_error not in ("keep", "raise"):
         raise ValueError("on_error must be 'keep' or 'raise'")
     schema = T.StructType(list(df.schema.fields) + RESULT_FIELDS)
-    transport = transport or urllib_transport
     schemes = tuple(s.lower() for s in allowed_schemes)
+    transport = transport or partial(urllib_transport, schemes=schemes)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
