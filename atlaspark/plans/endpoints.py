@@ -15,6 +15,7 @@ from atlaspark.functions.time import hour_start
 from atlaspark.functions.urls import normalize_url, url_allowed, url_parts
 from atlaspark.operators.columns import compute_once
 from atlaspark.operators.current import latest_per_key
+from atlaspark.operators.ranking import dense_ranks
 from atlaspark.session import new_work_dir
 from atlaspark.sources import payloads, tables
 from atlaspark.sources.http import fetch_urls
@@ -50,18 +51,22 @@ def check_endpoint_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fetch_checked(spark: SparkSession, checked: DataFrame, concurrency: int = 4, timeout: float = 10.0,
-                  transport=None, partitions: int | None = None) -> DataFrame:
+                  transport=None, one_per_task: bool = False) -> DataFrame:
     """Fetch the allowed rows of a checked URL table, in ``url_index`` order.
 
     The URL table is range-partitioned and sorted by ``url_index`` *before*
     fetching, so the fetched rows come out in order without a sort after the
     fetch (a sort samples its input, which would fetch every URL twice).
-    ``partitions`` is the cluster's default parallelism unless given.
+    With ``one_per_task`` the rows are numbered and each gets a partition of its
+    own; otherwise there are as many as the cluster's default parallelism.
     Rows that are not allowed pass through the same tasks and get the error
     ``url not allowed`` without any request.  One output row per input row.
     """
-    partitions = partitions or spark.sparkContext.defaultParallelism
-    ordered = checked.repartitionByRange(partitions, "url_index").sortWithinPartitions("url_index")
+    if one_per_task:
+        numbered = dense_ranks(checked, [("url_index", "__number", False)])
+        ordered = numbered.repartitionById(max(1, numbered.count()), F.col("__number").cast("int") - 1)
+    else:
+        ordered = checked.repartitionByRange(spark.sparkContext.defaultParallelism, "url_index").sortWithinPartitions("url_index")
     staged = ordered.select(
         "url_index", "url", "normalized", "allowed",
         F.when(F.col("allowed"), F.col("normalized")).alias("__fetch_url"),
@@ -136,7 +141,7 @@ def read_api_endpoints(spark: SparkSession, tables_dir: str, transport=None) ->
     one_each = checked.groupBy("normalized").agg(F.min("url_index").alias("url_index")).select(
         "url_index", F.col("normalized").alias("url"), "normalized", F.lit(True).alias("allowed")
     )
-    return records_of_fetches(fetch_checked(spark, one_each, transport=transport, partitions=max(1, one_each.count())))
+    return records_of_fetches(fetch_checked(spark, one_each, transport=transport, one_per_task=True))
 
 
 def retry_failed_fetches(spark: SparkSession, tables_dir: str, max_rounds: int = MAX_RETRY_ROUNDS,

@@ -191,6 +191,18 @@ def test_fetch_count_records_counts_typed_records(spark, sf001):
     assert (got.n_fetched, got.n_records, got.n_corrupt) == (n_fetched, n_records, n_corrupt)
 
 
+def test_each_url_of_a_long_list_gets_a_partition_of_its_own(spark):
+    """Made-up URLs with gaps between their numbers."""
+    urls = spark.range(0, 900, 3).select(
+        F.col("id").alias("url_index"), F.format_string("http://a.test/%d", "id").alias("url"),
+        F.format_string("http://a.test/%d", "id").alias("normalized"), F.lit(True).alias("allowed"),
+    )
+    fetched = E.fetch_checked(spark, urls, transport=lambda url, timeout: (200, None, "[]"), one_per_task=True)
+    tasks = fetched.select("url_index", F.spark_partition_id().alias("task")).collect()
+    assert [tuple(row) for row in tasks] == [(3 * k, k) for k in range(300)]
+    assert E.fetch_checked(spark, urls.limit(0), one_per_task=True).collect() == []
+
+
 def test_read_api_endpoints_agrees_with_the_data_source(spark, sf001, scratch):
     transport, _ = _body_server(spark, sf001)
     distributed = E.read_api_endpoints(spark, sf001, transport=transport)
