@@ -20,16 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from atlaspark.sources.http import RESULT_FIELDS, fetch_one, urllib_transport
+from atlaspark.sources.http import RESULT_FIELDS, UrllibTransport, fetch_one
 
 PER_HOST = 8
 THREADS = 32  # lanes that one task serves at a time
 BATCH_ROWS = 256  # responses held at once by a task
 TIMES = [T.StructField("started_at", T.TimestampNTZType()), T.StructField("ended_at", T.TimestampNTZType())]
+TRANSPORT = UrllibTransport()
 
 
 def get(url: str) -> dict:
-    return fetch_one(url, urllib_transport, 10.0, ("http", "https"))
+    return fetch_one(url, TRANSPORT, 10.0, ("http", "https"))
 
 
 def fetch_in_lanes(requests: DataFrame, send: Callable[[str], dict] = get, result: Sequence[T.StructField] = RESULT_FIELDS,

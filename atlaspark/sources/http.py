@@ -19,7 +19,6 @@ import time
 import urllib.error
 import urllib.request
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 from typing import Callable, Iterator, Optional, Tuple
 
 import pandas as pd
@@ -58,16 +57,21 @@ def _decoded(raw: bytes, headers) -> str:
         return raw.decode("utf-8", errors="replace")
 
 
-def urllib_transport(url: str, timeout: float, schemes=("http", "https"), handlers=()):
+def url_opener(schemes=("http", "https"), handlers=()) -> urllib.request.OpenerDirector:
+    """An opener for any number of requests; making one loads the trusted certificates."""
+    return urllib.request.build_opener(_AllowedRedirects(schemes), *handlers)
+
+
+def urllib_transport(url: str, timeout: float, schemes=("http", "https"), handlers=(), opener=None):
     """GET ``url``; returns ``(status, content_type, body)``.
 
     HTTP error statuses are returned, not raised, and so are those of redirects
     to other than the given ``schemes``; transport failures raise.  Local files
     have no status (``None``).  ``handlers`` are further ``urllib`` handlers,
-    such as one for a proxy.
+    such as one for a proxy.  An ``opener`` made before takes the place of both.
     """
     req = urllib.request.Request(url, method="GET", headers={"Accept": "application/json"})
-    opener = urllib.request.build_opener(_AllowedRedirects(schemes), *handlers)
+    opener = opener or url_opener(schemes, handlers)
     try:
         with opener.open(req, timeout=timeout) as resp:
             raw, status, headers = resp.read(), getattr(resp, "status", None), resp.headers
@@ -78,6 +82,23 @@ def urllib_transport(url: str, timeout: float, schemes=("http", "https"), handle
     return status, headers.get("Content-Type") if headers else None, _decoded(raw, headers)
 
 
+class UrllibTransport:
+    """:func:`urllib_transport` with one opener for all its requests.
+
+    The opener is made at the first request and stays behind when this is pickled.
+    """
+
+    def __init__(self, schemes=("http", "https")):
+        self.schemes, self.opener = schemes, None
+
+    def __call__(self, url: str, timeout: float):
+        self.opener = self.opener or url_opener(self.schemes)
+        return urllib_transport(url, timeout, opener=self.opener)
+
+    def __getstate__(self) -> dict:
+        return {"schemes": self.schemes, "opener": None}
+
+
 def _scheme(url: str) -> str:
     head, sep, _ = url.partition("://")
     if not sep:
@@ -129,7 +150,7 @@ def fetch_urls(
         raise ValueError("on_error must be 'keep' or 'raise'")
     schema = T.StructType(list(df.schema.fields) + RESULT_FIELDS)
     schemes = tuple(s.lower() for s in allowed_schemes)
-    transport = transport or partial(urllib_transport, schemes=schemes)
+    transport = transport or UrllibTransport(schemes)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:

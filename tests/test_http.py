@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import io
+import pickle
 import urllib.request
 from email.message import Message
 from urllib.response import addinfourl
 
 import pytest
 
-from atlaspark.sources.http import fetch_one, urllib_transport
+from atlaspark.sources.http import UrllibTransport, fetch_one, urllib_transport
 
 
 class MadeUpHost(urllib.request.HTTPHandler):
@@ -60,3 +61,14 @@ def test_bodies_are_read_in_their_declared_charset(content_type, body, text):
     host = MadeUpHost({"http://a.test/": (200, {"Content-Type": content_type}, body), "http://a.test/bad": (404, {"Content-Type": content_type}, body)})
     assert urllib_transport("http://a.test/", 1, handlers=[host]) == (200, content_type, text)
     assert urllib_transport("http://a.test/bad", 1, handlers=[host]) == (404, content_type, text)
+
+
+def test_one_opener_serves_all_requests(tmp_path, monkeypatch):
+    made, build = [], urllib.request.build_opener
+    monkeypatch.setattr(urllib.request, "build_opener", lambda *handlers: made.append(build(*handlers)) or made[-1])
+    transport = UrllibTransport(("file",))
+    for k in range(3):
+        (tmp_path / f"{k}.json").write_text(f"[{k}]")
+        assert transport(f"file://{tmp_path}/{k}.json", 1)[::2] == (None, f"[{k}]")
+    assert len(made) == 1
+    assert pickle.loads(pickle.dumps(transport)).opener is None
