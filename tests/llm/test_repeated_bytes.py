@@ -48,3 +48,9 @@ def test_every_document_has_a_row(spark, odd):
     assert got.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
     texts = [r.text for r in spark.read.parquet(f"{odd}/documents.parquet").collect()]
     assert Counter((r.n_bytes, r.n_removed, r.n_spans) for r in got.collect()) == Counter(row[:3] for row in expected(texts, 400))
+
+
+def test_texts_are_parsed_once(spark, odd):
+    """What is left to do once the repeats are known reads each text once, to cut it."""
+    plan = deduplicated_bytes(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
