@@ -21,6 +21,11 @@ how many they need follows from their sizes, and only pairs that have them are
 compared.  If the smallest document isn't the same for all their keys, the pair
 waits for the second step, which counts all of them.
 
+Under a key that many documents share, most pairs are less alike than that.  There
+each document carries the parities of its shingles in a few hundred bits.  Two
+documents differ in at least as many shingles as in parities, so the join on the
+key itself leaves out pairs with too many different ones, and only those.
+
 Every comparison counts the common shingles of both whole texts.
 
 Defined results: a document with fewer words than a shingle has its whole word
@@ -52,6 +57,8 @@ PERCENT = 75
 FREQUENT_DOCUMENTS, FREQUENT_TOKENS = 4, 1_000_000
 BROADCAST_IDS = 2_000_000  # up to so many documents are picked where their texts are read, more by a shuffle
 SHORT = 64  # shingles of a document that has pairs of frequent tokens as keys
+PARITY_WORDS = 8  # of 64 bits each
+CROWD = 16  # documents with a common key, above which they carry parities
 
 
 def shingles(text: str | None, words: FoldedWords, width: int) -> np.ndarray:
@@ -145,8 +152,23 @@ def least_common(percent: int) -> str:
     return f"NOT ({counted}) OR {100 + percent} * (common + {behind}) >= {percent} * (n_a + n_b)"
 
 
+def parities(tokens: np.ndarray) -> np.ndarray:
+    """For each residue of the tokens, whether an odd number of them has it, as bits of 64-bit numbers."""
+    counts = np.bincount((tokens % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits((counts & 1).astype(bool)).view(np.int64)
+
+
+def perhaps_alike(percent: int) -> str:
+    """Whether documents of n_shingles and n_shingles_b shingles differ in few enough parities, if both have some.
+
+    Alike sets differ in at most (100 - percent) / (100 + percent) of both sizes together.
+    """
+    different = " + ".join(f"bit_count(parities[{k}] ^ parities_b[{k}])" for k in range(PARITY_WORDS))
+    return f"coalesce({100 + percent} * ({different}) <= {100 - percent} * (n_shingles + n_shingles_b), true)"
+
+
 def sketches(docs: DataFrame, frequent: np.ndarray, width: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, set_key, keys) of each document; set_key is missing for empty sets."""
+    """(doc_id, n_shingles, set_key, keys, parities) of each document; set_key is missing for empty sets."""
     held = docs.sparkSession.sparkContext.broadcast(frequent)  # of bounded size
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,16 +178,17 @@ def sketches(docs: DataFrame, frequent: np.ndarray, width: int, percent: int) ->
             for text in batch.column("text").to_pylist():
                 tokens = shingles(text, words, width)
                 if not len(tokens):
-                    rows.append((0, None, None))
+                    rows.append((0, None, None, None))
                     continue
                 with np.errstate(over="ignore"):
-                    rows.append((len(tokens), xxhash.xxh3_128_digest(tokens), prefix_keys(tokens, ranks.of(tokens), percent).view(np.int64)))
-            types = [pa.int64(), pa.binary(), pa.list_(pa.int64())]
+                    keys = prefix_keys(tokens, ranks.of(tokens), percent).view(np.int64)
+                rows.append((len(tokens), xxhash.xxh3_128_digest(tokens), keys, parities(tokens)))
+            types = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             if rows:
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_shingles", "set_key", "keys"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_shingles", "set_key", "keys", "parities"])
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, set_key binary, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, set_key binary, keys array<long>, parities array<long>")
 
 
 def linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -227,10 +250,14 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
     groups = components(found)
     # documents of different components that share a key
     at = met.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
-    open_keys = at.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most").select("key")
-    at = saved(at.join(open_keys, "key"), "open")
-    other = at.select("key", *(F.col(name).alias(f"{name}_b") for name in ("doc_id", "n_shingles", "component")))
-    pairs = at.join(other, "key").filter("doc_id < doc_id_b AND component <> component_b")
+    open_keys = at.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("sharing")).filter("least < most")
+    at = at.join(open_keys.select("key", "sharing"), "key")
+    # an id with several texts has no parities, as any of them may be the one that is alike
+    marks = sets.join(several, "doc_id", "left_anti").select("doc_id", "parities").dropDuplicates(["doc_id"])
+    at = at.join(marks, "doc_id", "left").withColumn("parities", F.when(F.col("sharing") > CROWD, F.col("parities"))).drop("sharing")
+    at = saved(at, "open")
+    other = at.select("key", *(F.col(name).alias(f"{name}_b") for name in ("doc_id", "n_shingles", "component", "parities")))
+    pairs = at.join(other, "key").filter("doc_id < doc_id_b AND component <> component_b").filter(perhaps_alike(percent))
     pairs = pairs.filter(f"100 * least(n_shingles, n_shingles_b) >= {percent} * greatest(n_shingles, n_shingles_b)")
     pairs = enough(pairs.select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"))).select("a", "b").join(stars, ["a", "b"], "left_anti")
     found = found.union(saved(linked(saved(pairs, "pairs"), texts, width, percent), "others"))

@@ -57,5 +57,22 @@ def test_matches_all_pairs(spark, monkeypatch):
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
 
 
+def test_a_shared_passage_doesnt_pair_all_that_hold_it(spark, monkeypatch):
+    """Made-up documents: most are 62 % alike by a passage that all have, each fifth has a near copy."""
+    monkeypatch.setattr(jaccard, "FREQUENT_DOCUMENTS", 1000)  # the passage stays in the prefixes
+    compared, linked = [], jaccard.linked
+    monkeypatch.setattr(jaccard, "linked", lambda pairs, *rest: compared.append(pairs.count()) or linked(pairs, *rest))
+    r = random.Random(11)
+    passage = [f"p{k}" for k in range(100)]
+    texts = [" ".join(passage + [f"d{k}w{n}" for n in range(30)]) for k in range(60)]
+    texts += [f"{text} {r.choice(passage)}" for text in texts[::5]]
+    got = jaccard.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    sets = [plain_set(t) for t in texts]
+    links = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert len(links) == 12
+    assert {x.doc_id: x.component_id for x in got} == least_reachable(range(len(texts)), links)
+    assert compared[1] <= 2 * len(links)
+
+
 def test_empty_table(spark):
     assert jaccard.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
