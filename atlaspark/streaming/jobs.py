@@ -9,7 +9,7 @@ after others: the ids seen so far are kept in the query's state, without bodies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -279,17 +279,34 @@ def read_top_five(spark: SparkSession, table_dir: str, k: int = 5) -> DataFrame:
     return top_ranks(cur, ["common_name"], "population", k=k, out="rank")
 
 
-def snapshot_file_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """One row per JSON-lines file landing under ``source_dir`` (any depth):
-    ``file_name`` (path relative to ``source_dir``) and its text."""
-    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+def snapshot_line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One row per line of the JSON-lines files landing under ``source_dir``
+    (any depth): ``file_name`` (path relative to ``source_dir``), ``part``
+    (where the part of the file starts that the task reads) and ``line``.  A
+    byte order mark at the start of a file isn't part of its first line."""
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(source_dir)
+    lines = reader.load(source_dir)
     root = source_dir.rstrip("/")
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     rel = F.regexp_replace(path, r"^(file:)?(//)?" + _regex_quote(_strip_scheme(root)) + "/", "")
-    return files.select(rel.alias("file_name"), F.col("value").alias("text"))
+    return lines.select(rel.alias("file_name"), F.col("_metadata.file_block_start").alias("part"), F.col("value").alias("line"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no, line) of one batch of :func:`snapshot_line_stream`.
+
+    A large file is read in parts by several tasks.  Each knows the order of its
+    own lines, so only the lines of each part are counted and summed up.
+    """
+    rows = lines.withColumn("row", F.monotonically_increasing_id())
+    parts = rows.groupBy("file_name", "part").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file_name").orderBy("part")) - F.col("n")
+    parts = parts.select("file_name", "part", (before - F.col("first") + 1).alias("shift"))
+    return rows.join(F.broadcast(parts), ["file_name", "part"]).select(
+        "file_name", (F.col("row") + F.col("shift")).cast("int").alias("line_no"), "line"
+    )
 
 
 def _strip_scheme(path: str) -> str:
@@ -312,17 +329,24 @@ def start_snapshot_lines(spark: SparkSession, source_dir: str, out_dir: str, che
 
     Line numbers count from 1; blank lines give no row; damaged lines are
     kept as flagged rows.  The file source remembers processed files in the
-    checkpoint, so each file is typed exactly once across restarts.
+    checkpoint, and a batch replayed after a failure replaces its own
+    unfinished output, so each file is typed exactly once across restarts.
     """
-    files = snapshot_file_stream(spark, source_dir, max_files_per_trigger)
-    lines = files.select(
-        "file_name", F.posexplode(F.split(F.col("text"), "\n", -1)).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-    typed = payloads.parse_json_lines(lines, "line")
+    lines = snapshot_line_stream(spark, source_dir, max_files_per_trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(payloads.parse_json_lines(number_lines(batch), "line"), out_dir, batch_id)
+
     return _trigger(
-        typed.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append"),
+        lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir),
         available_now, interval,
-    ).start(out_dir)
+    ).start()
+
+
+def read_snapshot_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Typed lines committed by :func:`start_snapshot_lines`."""
+    no_lines = spark.createDataFrame([], "file_name string, line_no int, line string")
+    return read_batches(spark, out_dir, payloads.parse_json_lines(no_lines, "line").schema)
 
 
 def await_all(queries) -> None:
